@@ -11,3 +11,19 @@ The library is a set of plain functions from DataFrames to DataFrames:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_code_by_value() -> None:
+    """Send this package's functions to Python workers inside the task closures.
+
+    Pandas UDFs and grouped maps defined here then run on executors that do not
+    have the package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_code_by_value()

@@ -1,4 +1,4 @@
-"""Polynomial string hashes computed JVM-side as column expressions.
+"""Polynomial string hashes computed JVM-side, as columns and as SQL functions.
 
 Both hashes walk a string's UTF-16 code units left to right with
 ``h = h * base + unit`` and wrap to 32 bits, the way a JVM ``String`` hash
@@ -6,56 +6,69 @@ does.  The text is encoded as UTF-16BE and read four hex digits per unit, so
 characters outside the basic plane contribute their two surrogate units.
 Arithmetic stays in ``long`` modulo 2^32, which keeps ANSI mode from raising
 on overflow; the signed result is recovered at the end.
+
+The expressions are plain Spark SQL, so they can be registered as SQL
+functions (``register_hash_functions``) that stay inside the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_TWO_32 = 1 << 32
-_TWO_31 = 1 << 31
+TWO_32 = 4294967296
+TWO_31 = 2147483648
 # Mask of the bitmap visitor job's bit offsets: the low 29 bits (2^29 - 1).
 BITMAP_OFFSET_MASK = 536870911
 
 
-def _units(s: Column) -> tuple[Column, Column]:
-    hexed = F.hex(F.encode(s, "UTF-16BE"))
-    n = (F.length(hexed) / 4).cast("int")
-    return hexed, n
+def unsigned_hash_sql(s: str, base: int) -> str:
+    """SQL text of the 32-bit polynomial hash of expression ``s``, unsigned, as bigint."""
+    hx = f"hex(encode({s}, 'UTF-16BE'))"
+    return (f"(CASE WHEN length({hx}) = 0 THEN 0L ELSE aggregate(sequence(0, length({hx}) div 4 - 1), 0L, "
+            f"(h, i) -> pmod(h * {base} + CAST(conv(substring({hx}, i * 4 + 1, 4), 16, 10) AS BIGINT), "
+            f"{TWO_32}L)) END)")
 
 
-def poly_hash_unsigned(s: Column, base: int) -> Column:
-    """The 32-bit polynomial hash of ``s`` as an unsigned value in [0, 2^32)."""
-    hexed, n = _units(s)
-    idx = F.sequence(F.lit(0), n - 1)
-    return F.when(n == 0, F.lit(0).cast("long")).otherwise(
-        F.aggregate(
-            idx, F.lit(0).cast("long"),
-            lambda h, i: F.pmod(h * base + F.conv(F.substring(hexed, i * 4 + 1, 4), 16, 10).cast("long"),
-                                F.lit(_TWO_32))))
+def signed_sql(u: str) -> str:
+    return f"CAST(CASE WHEN {u} >= {TWO_31}L THEN {u} - {TWO_32}L ELSE {u} END AS INT)"
 
 
-def to_signed32(u: Column) -> Column:
-    """Reinterpret an unsigned 32-bit value held in a long as a signed int."""
-    return F.when(u >= _TWO_31, u - _TWO_32).otherwise(u).cast("int")
+def scaled_hash_sql(s: str, factor: str) -> str:
+    """SQL text: base-31 string hash times ``factor``, wrapped to a signed 32-bit int."""
+    u = unsigned_hash_sql(s, 31)
+    return signed_sql(f"pmod({u} * pmod(CAST({factor} AS BIGINT), {TWO_32}L), {TWO_32}L)")
 
 
-def java_string_hash(s: Column) -> Column:
+def java_string_hash(s: Column | str) -> Column:
     """Base-31 string hash wrapped to a signed 32-bit int (``String.hashCode`` semantics)."""
-    return to_signed32(poly_hash_unsigned(s, 31))
+    return F.expr(signed_sql(unsigned_hash_sql(_sql(s), 31)))
 
 
-def scaled_string_hash(s: Column, factor: int) -> Column:
+def scaled_string_hash(s: Column | str, factor: int) -> Column:
     """Base-31 string hash times ``factor``, wrapped to a signed 32-bit int."""
-    u = poly_hash_unsigned(s, 31)
-    return to_signed32(F.pmod(u * F.lit(factor % _TWO_32), F.lit(_TWO_32)))
+    return F.expr(scaled_hash_sql(_sql(s), str(int(factor))))
 
 
-def bitmap_offset(s: Column, mask: int = BITMAP_OFFSET_MASK) -> Column:
+def bitmap_offset(s: Column | str, mask: int = BITMAP_OFFSET_MASK) -> Column:
     """Bit offset of the visitor bitmap: the base-61 hash of ``s`` AND ``mask``.
 
     Masking the signed 32-bit hash keeps only low bits, which equal the low bits
     of the unsigned value, so the mask applies to the unsigned form directly.
     """
-    return poly_hash_unsigned(s, 61).bitwiseAND(F.lit(mask))
+    return F.expr(f"({unsigned_hash_sql(_sql(s), 61)}) & {int(mask)}")
+
+
+def register_hash_functions(spark: SparkSession, scaled_name: str = "scaled_hash",
+                            offset_name: str = "bitmap_offset") -> None:
+    """Register ``scaled_hash(s, factor)`` and ``bitmap_offset(s)`` as temporary SQL functions."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {scaled_name}(s STRING, factor INT) RETURNS INT "
+              f"RETURN {scaled_hash_sql('s', 'factor')}")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {offset_name}(s STRING) RETURNS BIGINT "
+              f"RETURN ({unsigned_hash_sql('s', 61)}) & {BITMAP_OFFSET_MASK}")
+
+
+def _sql(s: Column | str) -> str:
+    if isinstance(s, str):
+        return f"`{s}`"
+    raise TypeError("pass a column name; the hash is built as SQL text")

@@ -1,17 +1,19 @@
-"""Running aggregates over an ordered sequence, split into chunks.
-
-A running maximum or sum along an order is a prefix scan.  Putting a whole
-sequence (one key, or a whole feed with no key) into one ``OVER`` partition
-sends it to a single task.  Here the sequence is cut into chunks by a column
-that rises with the order (a time bucket or an id range):
-
-1. inside each chunk the scan is an ordinary window, partitioned by
-   ``(keys, chunk)``, so chunks run in parallel;
-2. each chunk is reduced to one total row, a table whose size is the number of
-   chunks, not the number of rows;
-3. the totals are scanned per key in chunk order to give each chunk its
+"""Running aggregates and neighbour lookups over an ordered sequence, split into chunks.
+
+A running maximum or sum along an order is a prefix scan, and "the previous
+row" is a shift.  Putting a whole sequence (one key, or a whole feed with no
+key) into one ``OVER`` partition sends it to a single task, so a key holding a
+third of the data would stall the job.  Here each sequence is cut into chunks
+by a column that never decreases along the order (a time bucket or an id
+range):
+
+1. inside each chunk the scan or shift is an ordinary window partitioned by
+   ``(keys, chunk)``, so the chunks of one hot key run in parallel;
+2. each chunk is reduced to one summary row (its total, or its last row),
+   giving a table whose size is the number of chunks, not of rows;
+3. the summaries are scanned per key in chunk order to give each chunk its
    carry-in, and joined back on ``(keys, chunk)``.  The big side is already
-   partitioned that way by step 1, so the join adds no shuffle of it.
+   hash-partitioned that way by step 1, so the join shuffles only summaries.
 """
 
 from __future__ import annotations
@@ -31,19 +33,29 @@ def _combine(kind: str, a: Column, b: Column) -> Column:
         F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
 
 
+def _join_keys(keys: list[str]) -> list[str]:
+    return [*keys, "_chunk"]
+
+
 def chunked_running(df: DataFrame, keys: list[str], order: list[Column], chunk: Column,
-                    value: Column, kind: str, out: str, frame: str = "rows_inclusive") -> DataFrame:
-    """Add column ``out``: the running ``kind`` (max, min or sum) of ``value``.
-
-    ``order`` fixes the sequence within ``keys``; ``chunk`` must never decrease
-    along it.  ``frame`` is ``rows_inclusive`` (up to and including the row),
-    ``rows_exclusive`` (strictly earlier rows) or ``range_inclusive`` (every row
-    whose first order column is at most this row's; ``order`` must then be one
-    column).  Nulls in ``value`` are ignored, and ``out`` is null when no value
-    has been seen yet.
+                    value: Column | None = None, kind: str | None = None, out: str | None = None,
+                    frame: str = "rows_inclusive",
+                    aggs: dict[str, tuple[Column, str]] | None = None) -> DataFrame:
+    """Add running aggregates along ``order`` within ``keys``.
+
+    Give one aggregate as ``value``/``kind``/``out`` or several as
+    ``aggs = {out: (value, kind)}``; ``kind`` is max, min or sum.  ``chunk``
+    must never decrease along ``order``.  ``frame`` is ``rows_inclusive`` (up to
+    and including the row), ``rows_exclusive`` (strictly earlier rows) or
+    ``range_inclusive`` (every row whose single order value is at most this
+    row's).  Nulls in a value are ignored; a result is null until a value is seen.
     """
-    agg = _AGG[kind]
-    d = df.withColumn("_chunk", chunk).withColumn("_v", value)
+    specs = dict(aggs or {})
+    if value is not None:
+        specs[out] = (value, kind)
+    d = df.withColumn("_chunk", chunk)
+    for i, (name, (v, _)) in enumerate(specs.items()):
+        d = d.withColumn(f"_v{i}", v)
     w_local = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     if frame == "rows_inclusive":
         w_local = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -55,17 +67,69 @@ def chunked_running(df: DataFrame, keys: list[str], order: list[Column], chunk:
         w_local = w_local.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     else:
         raise ValueError(f"unknown frame {frame!r}")
-    local = d.withColumn("_local", agg("_v").over(w_local))
-    totals = d.groupBy(*keys, "_chunk").agg(agg("_v").alias("_total"))
-    w_chunks = (Window.partitionBy(*keys).orderBy("_chunk")
-                .rowsBetween(Window.unboundedPreceding, -1))
-    carry = totals.select(*keys, "_chunk", agg("_total").over(w_chunks).alias("_carry"))
-    joined = local.join(carry, on=[*keys, "_chunk"], how="left") if keys else \
-        local.join(carry, on=["_chunk"], how="left")
-    return joined.withColumn(out, _combine(kind, F.col("_carry"), F.col("_local"))) \
-                 .drop("_chunk", "_v", "_local", "_carry")
+    local = d
+    for i, (name, (_, k)) in enumerate(specs.items()):
+        local = local.withColumn(f"_l{i}", _AGG[k](f"_v{i}").over(w_local))
+    totals = d.groupBy(*keys, "_chunk").agg(
+        *[_AGG[k](f"_v{i}").alias(f"_t{i}") for i, (_, (_, k)) in enumerate(specs.items())])
+    w_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*keys, "_chunk", *[
+        _AGG[k](f"_t{i}").over(w_chunks).alias(f"_c{i}") for i, (_, (_, k)) in enumerate(specs.items())])
+    joined = local.join(carry, on=_join_keys(keys), how="left")
+    for i, (name, (_, k)) in enumerate(specs.items()):
+        joined = joined.withColumn(name, _combine(k, F.col(f"_c{i}"), F.col(f"_l{i}")))
+    drop = ["_chunk"] + [f"_{p}{i}" for i in range(len(specs)) for p in "vlc"]
+    return joined.drop(*drop)
+
+
+def chunked_shift(df: DataFrame, keys: list[str], order: list[Column], chunk: Column,
+                  value: Column, out: str, direction: str = "previous") -> DataFrame:
+    """Add ``out``: ``value`` of the previous (or next) row along ``order`` within ``keys``.
+
+    Null where there is no such row.  ``value`` may be a struct to carry
+    several fields at once.  ``chunk`` must never decrease along ``order``.
+    """
+    d = df.withColumn("_chunk", chunk).withColumn("_sv", value)
+    w_local = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    ordkey = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)])
+    if direction == "previous":
+        local = d.withColumn("_sl", F.lag("_sv").over(w_local)) \
+                 .withColumn("_edge", F.row_number().over(w_local) == 1)
+        summary = d.groupBy(*keys, "_chunk").agg(F.max_by("_sv", ordkey).alias("_se"))
+        w_chunks = Window.partitionBy(*keys).orderBy("_chunk")
+        carry = summary.select(*keys, "_chunk", F.lag("_se").over(w_chunks).alias("_sc"))
+    elif direction == "next":
+        local = d.withColumn("_sl", F.lead("_sv").over(w_local)) \
+                 .withColumn("_edge", F.lead(F.lit(1)).over(w_local).isNull())
+        summary = d.groupBy(*keys, "_chunk").agg(F.min_by("_sv", ordkey).alias("_se"))
+        w_chunks = Window.partitionBy(*keys).orderBy("_chunk")
+        carry = summary.select(*keys, "_chunk", F.lead("_se").over(w_chunks).alias("_sc"))
+    else:
+        raise ValueError(f"unknown direction {direction!r}")
+    joined = local.join(carry, on=_join_keys(keys), how="left")
+    return joined.withColumn(out, F.when(F.col("_edge"), F.col("_sc")).otherwise(F.col("_sl"))) \
+                 .drop("_chunk", "_sv", "_sl", "_edge", "_sc")
 
 
 def id_chunk(col: Column, width: int) -> Column:
     """Chunk of an integer order column: consecutive ranges of ``width`` values."""
     return F.floor(col / F.lit(width)).cast("long")
+
+
+def time_chunk(ts: Column, width_us: int) -> Column:
+    """Chunk of a timestamp order column: epoch-aligned buckets of ``width_us``."""
+    us = F.unix_micros(ts)
+    return ((us - F.pmod(us, F.lit(width_us))) / F.lit(width_us)).cast("long")
+
+
+def id_chunk_width(df: DataFrame, col: str, rows_per_chunk: int = 500_000) -> int:
+    """Width of id ranges so that a chunk holds about ``rows_per_chunk`` rows on average.
+
+    Runs one small aggregate (count, min, max) over ``col``.
+    """
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(col).alias("lo"), F.max(col).alias("hi")).first()
+    if not stats or not stats.n:
+        return 1
+    span = int(stats.hi) - int(stats.lo) + 1
+    chunks = max(1, -(-int(stats.n) // rows_per_chunk))
+    return max(1, -(-span // chunks))

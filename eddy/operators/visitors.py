@@ -38,7 +38,7 @@ def bitmap_visitors(df: DataFrame, ts: str, visitor: str, size: str = "1 hour")
     the window's count is the sum of the bucket bitmaps' bit counts.
     """
     size_us = duration_us(size)
-    d = _with_window(df, ts, size_us).withColumn("_off", bitmap_offset(F.col(visitor).cast("string")))
+    d = _with_window(df, ts, size_us).withColumn("_vs", F.col(visitor).cast("string")).withColumn("_off", bitmap_offset("_vs"))
     per_bucket = (d.groupBy("_w", F.bitmap_bucket_number("_off").alias("_b"))
                    .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_off")).alias("_bits")))
     g = per_bucket.groupBy("_w").agg(F.sum(F.bitmap_count("_bits")).alias("visitors"))
@@ -55,7 +55,7 @@ def running_bitmap_visitors(df: DataFrame, ts: str, visitor: str, size: str = "1
     times up to each row is a running sum split into chunks of ``chunk``.
     """
     size_us, chunk_us = duration_us(size), duration_us(chunk)
-    d = _with_window(df, ts, size_us).withColumn("_off", bitmap_offset(F.col(visitor).cast("string")))
+    d = _with_window(df, ts, size_us).withColumn("_vs", F.col(visitor).cast("string")).withColumn("_off", bitmap_offset("_vs"))
     firsts = (d.groupBy("_w", "_off").agg(F.min(micros(ts)).alias("_t"))
                .groupBy("_w", "_t").agg(F.count(F.lit(1)).alias("_new")))
     rows = d.select("_w", F.col(visitor), F.col(ts), micros(ts).alias("_t"), F.lit(0).cast("long").alias("_new"),
@@ -64,7 +64,8 @@ def running_bitmap_visitors(df: DataFrame, ts: str, visitor: str, size: str = "1
                           F.lit(None).cast("timestamp").alias(ts), "_t", "_new", F.lit(False).alias("_row"))
     both = rows.unionByName(steps)
     scanned = chunked_running(both, ["_w"], [F.col("_t")], F.floor(F.col("_t") / chunk_us).cast("long"),
-                              F.col("_new"), "sum", "visitors_so_far", frame="range_inclusive")
+                              value=F.col("_new"), kind="sum", out="visitors_so_far",
+                              frame="range_inclusive")
     return scanned.where("_row").select(_end(size_us), visitor, ts,
                                         F.col("visitors_so_far").cast("long"))
 

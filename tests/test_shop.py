@@ -41,7 +41,7 @@ def test_sketch_within_five_percent(spark, sf001):
 
 
 def test_bitmap_offset_of_known_user(spark):
-    got = spark.range(1).select(bitmap_offset(F.lit("543462")).alias("o")).first().o
+    got = spark.range(1).select(F.lit("543462").alias("u")).select(bitmap_offset("u").alias("o")).first().o
     assert got == 398203944
 
 
