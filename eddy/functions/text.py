@@ -40,7 +40,7 @@ def fits_long(s: Column) -> Column:
 
 def fits_int(s: Column) -> Column:
     """True when ``s`` is an optional '-' and ASCII digits whose value fits an int."""
-    return fits_long(s) & F.try_cast(s, "long").between(-2147483648, 2147483647)
+    return fits_long(s) & s.try_cast("long").between(-2147483648, 2147483647)
 
 
 def double_text(x: Column) -> Column:
