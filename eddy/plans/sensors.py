@@ -18,6 +18,10 @@ from eddy.operators import gating, sensors, windows
 from eddy.operators.ordered import chunked_running, id_chunk, id_chunk_width
 from eddy.operators.ranking import top_n
 from eddy.operators.udf import map_with_task_setup
+from eddy.functions.text import double_text
+from eddy.session import scratch_path
+from eddy.sinks.stores import (FolderHashClient, FolderIndexClient, FolderUpsertTarget, UpsertTarget, index_documents,
+                               json_field, latest_per_key, read_folder_hash, read_folder_index, write_hash)
 from eddy.sinks.tables import write_table
 from eddy.sources.ingest import SENSOR_CSV_TOPIC, parse_sensor_csv, topic_values
 from eddy.sources.tables import read_table
@@ -378,6 +382,77 @@ def union_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.unionByName(queue.select(F.lit("queue").alias("source"), "sensor_id", "ts", "temperature"))
 
 
+
+# ---------------------------------------------------------------- external stores
+
+def _latest_valued(readings: DataFrame) -> DataFrame:
+    return latest_per_key(sensors.valued(readings), "sensor_id", ["ts", "seq"], ["temperature"])
+
+
+def sensor_latest_upsert(spark: SparkSession, data_dir: str, target: UpsertTarget | None = None) -> DataFrame:
+    """Keep the latest temperature per sensor in an external keyed table, update-or-insert.
+
+    ``target`` is a :class:`~eddy.sinks.stores.JdbcUpsertTarget` for a database
+    (endpoint and credentials from the caller) or, by default, a keyed Parquet
+    table in the session's shared folder.  A stored row is replaced only by a
+    reading with a greater (ts, seq), so replays leave the table unchanged.
+    Returns the table's final content: sensor_id, temperature.
+    """
+    target = target or FolderUpsertTarget(scratch_path(spark, "temperatures"), "sensor_id", ["ts", "seq"])
+    target.upsert(_latest_valued(_readings(spark, data_dir)))
+    return target.read(spark).select("sensor_id", "temperature")
+
+
+HASH_NAME = "sensor_temperature"
+
+
+def sensor_latest_hash(spark: SparkSession, data_dir: str, client_factory=None,
+                       read_back=None) -> DataFrame:
+    """Write each sensor's latest temperature as text into the hash ``sensor_temperature``.
+
+    ``client_factory`` makes one key-value client per task (a pipelined client
+    for a real store); by default a folder store in the session's shared
+    folder is used and read back.  Returns hash_name, field, value.
+    """
+    latest = _latest_valued(_readings(spark, data_dir)).select(
+        F.col("sensor_id").alias("field"), double_text(F.col("temperature")).alias("value"))
+    if client_factory is None:
+        root = scratch_path(spark, "sensor-hash")
+        client_factory, read_back = (lambda: FolderHashClient(root)), (lambda: read_folder_hash(spark, root))
+    write_hash(latest, HASH_NAME, "field", "value", client_factory)
+    if read_back is None:
+        return latest.select(F.lit(HASH_NAME).alias("hash_name"), "field", "value")
+    return read_back()
+
+
+SEARCH_INDEX = "sensor"
+
+
+def reading_documents(readings: DataFrame, index: str = SEARCH_INDEX) -> DataFrame:
+    """Readings as index documents: doc_id = seq, source = {"data": "SensorReading(id,ms,temp)"}."""
+    text = F.concat(F.lit("SensorReading("), F.col("sensor_id"), F.lit(","),
+                    F.unix_millis(F.col("ts")).cast("string"), F.lit(","),
+                    F.coalesce(double_text(F.col("temperature")), F.lit("null")), F.lit(")"))
+    return readings.select(F.lit(index).alias("index"), F.col("seq").cast("string").alias("doc_id"),
+                           json_field(text, "data").alias("source"))
+
+
+def sensor_search_index(spark: SparkSession, data_dir: str, client_factory=None, read_back=None,
+                        bulk_size: int = 10) -> DataFrame:
+    """Index every reading into the search index 'sensor', at most ``bulk_size`` actions per request.
+
+    Documents carry their seq as id, so retries replace instead of
+    duplicating.  By default a folder index in the session's shared folder is
+    used and read back.  Returns index, doc_id, source.
+    """
+    docs = reading_documents(_readings(spark, data_dir))
+    if client_factory is None:
+        root = scratch_path(spark, "sensor-index")
+        client_factory, read_back = (lambda: FolderIndexClient(root)), (lambda: read_folder_index(spark, root))
+    index_documents(docs, SEARCH_INDEX, client_factory, bulk_size)
+    return docs if read_back is None else read_back()
+
+
 # Independent statements of the results above in DuckDB's dialect, over views
 # named like the raw tables; the test suite checks the jobs against them.
 _TS = "TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_microseconds"
@@ -581,3 +656,26 @@ SELECT 'queue', f[1], TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_milliseconds(f[2
 WHERE len(f) = 3 AND length(f[1]) > 0 AND regexp_full_match(f[2], '-?[0-9]+')
   AND regexp_full_match(f[3], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
 """
+
+_LATEST_DUCKDB = """
+SELECT sensor_id, arg_max(temperature, (ts, seq)) AS temperature FROM sensor_readings
+WHERE temperature IS NOT NULL GROUP BY sensor_id
+"""
+
+LATEST_UPSERT_DUCKDB = _LATEST_DUCKDB
+
+# Temperatures as the shortest round-trip decimal with a fractional digit (the
+# readings hold at most one or two decimals, where DuckDB's text agrees).
+LATEST_HASH_DUCKDB = """
+SELECT 'sensor_temperature' AS hash_name, sensor_id AS field,
+       CASE WHEN temperature = floor(temperature) THEN printf('%.1f', temperature) ELSE temperature::VARCHAR END AS value
+FROM (""" + _LATEST_DUCKDB + """)
+"""
+
+SEARCH_INDEX_DUCKDB = """
+SELECT 'sensor' AS index, seq::VARCHAR AS doc_id,
+       '{"data":"SensorReading(' || sensor_id || ',' || epoch_ms(ts) || ',' ||
+       coalesce(CASE WHEN temperature = floor(temperature) THEN printf('%.1f', temperature) ELSE temperature::VARCHAR END, 'null')
+       || ')"}' AS source
+FROM sensor_readings
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,18 +48,28 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return current
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder name under the shared checkpoint folder for one run of a job.
+def scratch_root(spark: SparkSession) -> str:
+    """The shared folder for this session's job output: ``spark.checkpoint.dir``.
 
-    Jobs write intermediate tables, stream checkpoints and sink output here; the
-    folder lives on the storage the cluster names in ``spark.checkpoint.dir`` so
-    every executor can read it, and a new name per run keeps runs apart.
+    On a cluster the setting must name storage every executor can reach.  A
+    local-mode session without the setting gets a new temporary folder, which
+    is shared by construction there, and the setting is filled in with it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError("spark.checkpoint.dir is not set; set it to a shared folder")
-    root = root.removeprefix("file:")
-    return os.path.join(root, "eddy", f"{name}-{uuid.uuid4().hex[:12]}")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; set it to a folder shared by all executors")
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="eddy-"))
+    return root.removeprefix("file:")
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder name under the shared checkpoint folder for one run of a job.
+
+    Jobs write stream checkpoints, intermediate tables and sink output here; a
+    new name per run keeps runs apart.
+    """
+    return os.path.join(scratch_root(spark), "eddy", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def session_time_zone(spark: SparkSession) -> str:
