@@ -19,13 +19,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eddy.functions.time import duration_us, micros
-from eddy.operators.ordered import chunked_running, chunked_shift, time_chunk
+from eddy.operators.ordered import chunked_running, chunked_shift, hot_key_time_width, time_chunk
 
-DEFAULT_CHUNK = "1 hour"
+DEFAULT_CHUNK = "auto"
 
 
-def _tchunk(ts: str, chunk: str) -> Column:
-    return time_chunk(F.col(ts), duration_us(chunk))
+def _width(df: DataFrame, key: str, ts: str, chunk: str) -> int:
+    """Chunk width in microseconds; ``auto`` sizes it from the busiest key."""
+    return hot_key_time_width(df, [key], ts) if chunk == "auto" else duration_us(chunk)
+
+
+def _tchunk(ts: str, chunk: str, df: DataFrame | None = None, key: str | None = None) -> Column:
+    return time_chunk(F.col(ts), _width(df, key, ts, chunk) if chunk == "auto" else duration_us(chunk))
 
 
 def consecutive(events: DataFrame, key: str, ts: str, seq: str, predicate: Column, n: int,
@@ -39,8 +44,9 @@ def consecutive(events: DataFrame, key: str, ts: str, seq: str, predicate: Colum
     order = [F.col(ts), F.col(seq)]
     step = F.struct(predicate.alias("ok"), *[F.col(c).alias(c) for c in {ts, seq, *carry}])
     d = events.withColumn("_s1", step)
+    ch = _tchunk(ts, chunk, events, key)
     for i in range(2, n + 1):
-        d = chunked_shift(d, [key], order, _tchunk(ts, chunk), F.col(f"_s{i - 1}"), f"_s{i}", direction="next")
+        d = chunked_shift(d, [key], order, ch, F.col(f"_s{i - 1}"), f"_s{i}", direction="next")
     cond = F.lit(True)
     for i in range(1, n + 1):
         cond = cond & F.coalesce(F.col(f"_s{i}.ok"), F.lit(False))
@@ -65,7 +71,7 @@ def burst_after_first(events: DataFrame, key: str, ts: str, seq: str, is_fail: C
     wait_us = duration_us(wait)
     d = events.where(is_fail | is_success).withColumn("_fail", is_fail) \
               .withColumn("_succ", F.when(is_success & ~is_fail, 1).otherwise(0))
-    seg = chunked_running(d, [key], [F.col(ts), F.col(seq)], _tchunk(ts, chunk),
+    seg = chunked_running(d, [key], [F.col(ts), F.col(seq)], _tchunk(ts, chunk, d, key),
                           value=F.col("_succ"), kind="sum", out="_seg", frame="rows_exclusive") \
         .withColumn("_seg", F.coalesce("_seg", F.lit(0)))
     first = seg.groupBy(key, "_seg").agg(
@@ -92,7 +98,7 @@ def next_event_outcome(events: DataFrame, key: str, ts: str, seq: str, is_start:
     """
     w_us = duration_us(within)
     d = events.withColumn("_done", is_done).withColumn("_start", is_start)
-    n = chunked_shift(d, [key], [F.col(ts), F.col(seq)], _tchunk(ts, chunk),
+    n = chunked_shift(d, [key], [F.col(ts), F.col(seq)], _tchunk(ts, chunk, d, key),
                       F.struct(F.col(ts).alias("ts"), F.col("_done").alias("done")), "_next", direction="next")
     s = n.where("_start")
     gap = micros("_next.ts") - micros(ts)
@@ -122,7 +128,7 @@ def settled_checks(events: DataFrame, key: str, ts: str, seq: str, is_open: Colu
     checks = events.select(F.col(key), (micros(ts) + d_us).alias("_t")).distinct() \
                    .select(key, "_t", F.lit(0).alias("_e"), F.lit(0).alias("_x"), F.lit(True).alias("_check"))
     both = ev.unionByName(checks)
-    chunk_us = duration_us(chunk)
+    chunk_us = _width(events, key, ts, chunk)
     ch = F.floor(F.col("_t") / chunk_us).cast("long")
     run = chunked_running(both, [key], [F.col("_t")], ch, frame="range_inclusive",
                           aggs={"_ce": (F.col("_e"), "sum"), "_cx": (F.col("_x"), "sum")})
@@ -151,7 +157,7 @@ def pair_one_to_one(left: DataFrame, right: DataFrame, key: str, within: str,
     merged = left.select(key, "ts", "seq", F.lit(0).alias("_side"), "p") \
                  .unionByName(right.select(key, "ts", "seq", F.lit(1).alias("_side"), "p"))
     order = [F.col("ts"), F.col("_side"), F.col("seq")]
-    ch = _tchunk("ts", chunk)
+    ch = _tchunk("ts", chunk, merged, key)
     prev = chunked_shift(merged, [key], order, ch,
                          F.struct(F.col("ts").alias("ts"), F.col("_side").alias("side")), "_prev")
     start = (F.col("_prev").isNull() | (F.col("_prev.side") == F.col("_side")) |

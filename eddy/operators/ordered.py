@@ -133,3 +133,21 @@ def id_chunk_width(df: DataFrame, col: str, rows_per_chunk: int = 500_000) -> in
     span = int(stats.hi) - int(stats.lo) + 1
     chunks = max(1, -(-int(stats.n) // rows_per_chunk))
     return max(1, -(-span // chunks))
+
+
+def hot_key_time_width(df: DataFrame, keys: list[str], ts: str, rows_per_chunk: int = 500_000,
+                       min_us: int = 1_000_000, max_us: int = 86_400_000_000) -> int:
+    """Time-chunk width that gives the busiest key about ``rows_per_chunk`` rows per chunk.
+
+    One small aggregate finds the key with most rows and its time span; the
+    width is that span divided into ``count / rows_per_chunk`` chunks, kept
+    between ``min_us`` and ``max_us``.  Quieter keys get fewer rows per chunk.
+    """
+    us = F.unix_micros(F.col(ts))
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min(us).alias("lo"), F.max(us).alias("hi"))
+    top = per_key.orderBy(F.desc("n")).select("n", "lo", "hi").first()
+    if not top or not top.n:
+        return max_us
+    chunks = max(1, -(-int(top.n) // rows_per_chunk))
+    width = (int(top.hi) - int(top.lo) + 1) // chunks
+    return int(min(max_us, max(min_us, width)))

@@ -12,18 +12,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eddy.functions.time import duration_us
-from eddy.operators.ordered import chunked_running, chunked_shift, time_chunk
+from eddy.operators.ordered import chunked_running, chunked_shift, hot_key_time_width, time_chunk
 
 KEY = "sensor_id"
-DEFAULT_CHUNK = "1 minute"
+DEFAULT_CHUNK = "auto"
 
 
 def _order() -> list[Column]:
     return [F.col("ts"), F.col("seq")]
 
 
-def _chunk(chunk: str) -> Column:
-    return time_chunk(F.col("ts"), duration_us(chunk))
+def _chunk(chunk: str, readings: DataFrame) -> Column:
+    """Time chunks of ``chunk`` width; ``auto`` sizes them from the busiest sensor."""
+    width = hot_key_time_width(readings, [KEY], "ts") if chunk == "auto" else duration_us(chunk)
+    return time_chunk(F.col("ts"), width)
 
 
 def valued(readings: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ def valued(readings: DataFrame) -> DataFrame:
 def running_fold(readings: DataFrame, aggs: dict[str, tuple[Column, str]],
                  chunk: str = DEFAULT_CHUNK) -> DataFrame:
     """Running aggregates per sensor over (ts, seq), one output row per reading."""
-    return chunked_running(readings, [KEY], _order(), _chunk(chunk), aggs=aggs)
+    return chunked_running(readings, [KEY], _order(), _chunk(chunk, readings), aggs=aggs)
 
 
 def running_sum(readings: DataFrame, chunk: str = DEFAULT_CHUNK) -> DataFrame:
@@ -60,7 +62,7 @@ def running_reduce(readings: DataFrame, chunk: str = DEFAULT_CHUNK) -> DataFrame
 
 def with_previous(readings: DataFrame, chunk: str = DEFAULT_CHUNK) -> DataFrame:
     """Add ``prev``: struct(ts, temperature) of the sensor's previous reading, or null."""
-    return chunked_shift(readings, [KEY], _order(), _chunk(chunk),
+    return chunked_shift(readings, [KEY], _order(), _chunk(chunk, readings),
                          F.struct(F.col("ts").alias("ts"), F.col("temperature").alias("temperature")),
                          "prev")
 
@@ -97,7 +99,7 @@ def rising_alerts(readings: DataFrame, hold: str = "1 second", chunk: str = DEFA
     t = F.col("temperature")
     marked = p.withColumn("_cancel", ((prev_t == 0.0) | (t < prev_t)).cast("long")) \
               .withColumn("_rise", (prev_t != 0.0) & (t > prev_t))
-    runs = chunked_running(marked, [KEY], _order(), _chunk(chunk), aggs={"_run": (F.col("_cancel"), "sum")})
+    runs = chunked_running(marked, [KEY], _order(), _chunk(chunk, readings), aggs={"_run": (F.col("_cancel"), "sum")})
     per_run = runs.groupBy(KEY, "_run").agg(
         F.min("ts").alias("_start"),
         F.min(F.when(F.col("_rise"), F.col("ts"))).alias("_rise_ts"))
@@ -116,7 +118,7 @@ def min_max_changelog(readings: DataFrame, chunk: str = DEFAULT_CHUNK) -> DataFr
     """
     r = running_fold(valued(readings), {"_lo": (F.col("temperature"), "min"),
                                         "_hi": (F.col("temperature"), "max")}, chunk)
-    s = chunked_shift(r, [KEY], _order(), _chunk(chunk), F.struct(F.col("_lo").alias("lo"), F.col("_hi").alias("hi")),
+    s = chunked_shift(r, [KEY], _order(), _chunk(chunk, readings), F.struct(F.col("_lo").alias("lo"), F.col("_hi").alias("hi")),
                       "_prev")
     new = F.struct(F.lit("+").alias("op"), F.col("_lo").alias("lo"), F.col("_hi").alias("hi"))
     old = F.struct(F.lit("-").alias("op"), F.col("_prev.lo").alias("lo"), F.col("_prev.hi").alias("hi"))
