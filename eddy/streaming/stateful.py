@@ -32,8 +32,15 @@ def _rows(frames: Iterator[pd.DataFrame], kind_col: str) -> list[tuple[int, int,
     return out
 
 
+# Timers are set on whole seconds: a firing applies every buffered row up to
+# its time in order, so a coarser timer changes when results appear, not what
+# they are, and keeps the number of timers per key small.
+TIMER_STEP_MS = 1000
+
+
 def _ms_ceil(us: int) -> int:
-    return -(-us // 1000)
+    ms = -(-us // 1000)
+    return -(-ms // TIMER_STEP_MS) * TIMER_STEP_MS
 
 
 def _ts(us: int) -> pd.Timestamp:
