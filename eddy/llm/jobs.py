@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import decontamination, exact_dedup, packing, page_text, quality, secrets, sharding, simhash, toxicity, url_filters
+from eddy.llm import decontamination, exact_dedup, packing, page_text, quality, secret_scan, sharding, simhash, toxicity, url_filters
 
 #: Sections of the web that the crawl takes or leaves: host and start of the path.
 URL_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block"))
@@ -86,5 +86,5 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document; each document is a repository, owned by its source."""
-    found = secrets.scan_secrets(table(spark, data_dir, "documents"), repository="doc_id", owner="source")
+    found = secret_scan.scan_secrets(table(spark, data_dir, "documents"), repository="doc_id", owner="source")
     return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base", 256).alias("base_sha256"), "spans", "n_live", "n_copied")

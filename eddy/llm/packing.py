@@ -34,42 +34,43 @@ def _fits(counts: np.ndarray, lengths: list[int]) -> int:
 def fillings(counts: np.ndarray, longest: int, capacity: int, branches: int) -> list[list[int]]:
     """The best undominated ways to fill a sequence around ``longest``, least waste first.
 
-    One, two or three more pieces, then whatever still fits, longest first.  A
-    filling that another covers piece by piece with longer ones is left out.
+    Each begins with the longest piece that fits, or with one or two pieces
+    that leave least room, and goes on with whatever still fits, longest first.
+    A filling that another covers piece by piece with longer ones is left out.
     """
     room = capacity - longest
-    below = np.maximum.accumulate(np.where(counts[:room + 1] > 0, np.arange(room + 1), 0))
-    if room == 0 or below[room] == 0:
+    lengths = np.flatnonzero(counts[:room + 1])
+
+    def filled(begin: tuple[int, ...]) -> list[int]:
+        own, left, k = [longest], room, len(lengths) - 1
+        for x in begin:
+            if own.count(x) < counts[x]:
+                own.append(x)
+                left -= x
+        while left > 0:
+            k = min(k, int(np.searchsorted(lengths, left, "right")) - 1)
+            while k >= 0 and own.count(int(lengths[k])) >= counts[lengths[k]]:
+                k -= 1
+            if k < 0:
+                break
+            own.append(int(lengths[k]))
+            left -= own[-1]
+        return own
+
+    if not len(lengths):
         return [[longest]]
-    firsts = np.unique(below[1:])[::-1]
-    firsts = firsts[firsts > 0]
-    second = below[room - firsts]
-    seconds = np.minimum(second, firsts)
-    options = {(room - int(a) - int(b), (int(a), int(b))) for a, b in
-               zip(*(x[np.argsort(room - firsts - seconds, kind="stable")[:2 * branches]] for x in (firsts, seconds)), strict=True)}
-    if min(options)[0] > 0:
-        for a in firsts[:4 * branches].tolist():
-            rest = room - a
-            b = firsts[firsts <= min(a, rest)]
-            if len(b):
-                c = np.minimum(below[rest - b], b)
-                k = int(np.argmin(rest - b - c))
-                options.add((rest - int(b[k]) - int(c[k]), (a, int(b[k]), int(c[k]))))
+    options = [filled(())]
+    if sum(options[0]) < capacity:
+        first = lengths[lengths * 2 >= room - lengths[0]]
+        second = lengths[np.maximum(np.searchsorted(lengths, room - first, "right") - 1, 0)]
+        gap = np.where(first + second <= room, room - first - second, room - first)
+        options += [filled((int(first[k]), int(second[k])) if first[k] + second[k] <= room else (int(first[k]),))
+                    for k in np.argsort(gap[::-1], kind="stable")[:2 * branches].tolist() for k in [len(first) - 1 - k]]
     result: list[list[int]] = []
-    for _, pieces in sorted(options, key=lambda o: (o[0], [-x for x in o[1]])):
-        own = [longest, *(x for x in pieces if x)]
-        left = capacity - sum(own)
-        while left > 0 and (x := int(below[min(left, room)])):  # what is left takes more
-            own.append(x)
-            left -= x
-        while _fits(counts, own) == 0:  # a length is used more often than it is there
-            own = own[:-1]
-        covered = any(len(o) >= len(own) and all(x >= y for x, y in zip(o, own, strict=False)) for o in result)
-        if not covered:
+    for own in sorted(options, key=lambda o: (capacity - sum(o), [-x for x in o])):
+        if not any(len(o) >= len(own) and all(x >= y for x, y in zip(o, own, strict=False)) for o in result):
             result.append(own)
-        if len(result) == branches:
-            break
-    return result
+    return result[:branches]
 
 
 def least_sequences(counts: np.ndarray, capacity: int) -> int:

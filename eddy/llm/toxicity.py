@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from eddy.llm import labelled, ngrams
 
-BITS = 22
+BITS = 20
 MAX_ROWS = 16_000
 
 
@@ -49,7 +49,7 @@ class ToxicityModel:
         return labelled.scored(docs, margin, features, threshold, carry)
 
 
-def fit_ftrl(rows: list[np.ndarray], y: np.ndarray, alpha: float = 0.3, beta: float = 1.0, l1: float = 1.5,
+def fit_ftrl(rows: list[np.ndarray], y: np.ndarray, alpha: float = 0.3, beta: float = 1.0, l1: float = 20.0,
              l2: float = 0.1, epochs: int = 3) -> tuple[np.ndarray, float]:
     """Weights by feature number, and the bias, after ``epochs`` passes in random order.
 
