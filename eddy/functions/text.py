@@ -8,9 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional minus sign and ASCII digits only: the accepted form of integer fields.
-INTEGER_TEXT = r"^-?[0-9]+$"
+# The end is written \z, since $ also matches before a final line terminator.
+INTEGER_TEXT = r"^-?[0-9]+\z"
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 LONG_MIN_TEXT = "9223372036854775808"
 LONG_MAX_TEXT = "9223372036854775807"
@@ -23,7 +24,7 @@ def java_split(s: Column, sep: str) -> Column:
     string; an input made only of separators gives an empty array; null gives null.
     """
     rx = re.escape(sep)
-    stripped = F.regexp_replace(s, f"({rx})+$", "")
+    stripped = F.regexp_replace(s, f"({rx})+\\z", "")
     return (F.when(s.isNull(), F.lit(None))
              .when(s == "", F.array(F.lit("")))
              .when(stripped == "", F.array().cast("array<string>"))
@@ -43,6 +44,12 @@ def fits_int(s: Column) -> Column:
     return fits_long(s) & s.try_cast("long").between(-2147483648, 2147483647)
 
 
+def fits_timestamp(s: Column, per_second: int) -> Column:
+    """True when ``s`` is a whole number of 1/``per_second`` seconds since 1970 that a timestamp can hold."""
+    most = (2**63 - 1) // 1_000_000 * per_second
+    return fits_long(s) & s.try_cast("long").between(-most, most)
+
+
 def double_text(x: Column) -> Column:
     """Shortest decimal text of a double that reads back as the same value, e.g. 65.0, 61.37.
 

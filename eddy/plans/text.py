@@ -39,8 +39,8 @@ def register_split_words(spark: SparkSession, name: str = "split_words", sep: st
         f"RETURNS ARRAY<STRUCT<word: STRING, length: INT>> RETURN "
         f"transform(CASE WHEN s IS NULL THEN CAST(array() AS ARRAY<STRING>) "
         f"WHEN s = '' THEN array('') "
-        f"WHEN regexp_replace(s, '({rx})+$', '') = '' THEN CAST(array() AS ARRAY<STRING>) "
-        f"ELSE split(regexp_replace(s, '({rx})+$', ''), '{rx}', -1) END, "
+        f"WHEN regexp_replace(s, '({rx})+\\\\z', '') = '' THEN CAST(array() AS ARRAY<STRING>) "
+        f"ELSE split(regexp_replace(s, '({rx})+\\\\z', ''), '{rx}', -1) END, "
         f"w -> named_struct('word', w, 'length', length(w)))")
 
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eddy.functions.text import DECIMAL_TEXT, fits_int, fits_long, java_split
+from eddy.functions.text import DECIMAL_TEXT, fits_int, fits_long, fits_timestamp, java_split
 
 USER_BEHAVIOR_TOPIC = "user-behavior"
 SENSOR_CSV_TOPIC = "sensor-csv"
@@ -56,11 +56,11 @@ def parse_user_behavior(records: DataFrame, strict: bool = False) -> Parsed:
 
     Trailing empty fields are dropped before counting; exactly five must
     remain, and the numeric fields must be an optional '-' and ASCII digits
-    that fit bigint, bigint, int and bigint.  Behaviour is kept as written.
+    that fit bigint, bigint, int and a timestamp.  Behaviour is kept as written.
     """
     f = records.withColumn("_f", java_split(F.col("record_value"), ","))
     g = [F.get(F.col("_f"), i) for i in range(5)]
-    ok = ((F.size("_f") == 5) & fits_long(g[0]) & fits_long(g[1]) & fits_int(g[2]) & fits_long(g[4]))
+    ok = ((F.size("_f") == 5) & fits_long(g[0]) & fits_long(g[1]) & fits_int(g[2]) & fits_timestamp(g[4], 1))
     accepted = [F.col("kafka_partition"), F.col("kafka_offset"),
                 g[0].cast("long").alias("user_id"), g[1].cast("long").alias("item_id"),
                 g[2].cast("int").alias("category_id"), g[3].alias("behavior"),
@@ -74,11 +74,11 @@ def parse_keyed_times(records: DataFrame, strict: bool = False) -> Parsed:
     """``key epoch_seconds`` records to (kafka_partition, kafka_offset, key, ts).
 
     Split on single blanks with trailing empty fields dropped; at least two
-    fields, the second an optional '-' and digits fitting bigint.  The key is
+    fields, the second an optional '-' and digits fitting a timestamp.  The key is
     the first field exactly as written, possibly empty.
     """
     f = records.withColumn("_f", java_split(F.col("record_value"), " "))
-    ok = (F.size("_f") >= 2) & fits_long(F.get(F.col("_f"), 1))
+    ok = (F.size("_f") >= 2) & fits_timestamp(F.get(F.col("_f"), 1), 1)
     accepted = [F.col("kafka_partition"), F.col("kafka_offset"), F.get(F.col("_f"), 0).alias("key"),
                 F.timestamp_seconds(F.get(F.col("_f"), 1).cast("long")).alias("ts")]
     rejected = [F.col("kafka_partition"), F.col("kafka_offset"), F.col("record_value")]
@@ -90,12 +90,12 @@ def parse_sensor_csv(records: DataFrame, strict: bool = False) -> Parsed:
     """``sensor_id,epoch_millis,temperature`` records with no header and no quoting.
 
     Exactly three fields: a non-empty id, an optional '-' and digits fitting
-    bigint, and a decimal number.  Accepted rows keep the milliseconds as
+    a timestamp, and a decimal number.  Accepted rows keep the milliseconds as
     ``ts_ms`` and carry ``ts`` and ``temperature`` as well.
     """
     f = records.withColumn("_f", F.split(F.col("record_value"), ",", -1))
     g = [F.get(F.col("_f"), i) for i in range(3)]
-    ok = (F.size("_f") == 3) & (F.length(g[0]) > 0) & fits_long(g[1]) & g[2].rlike(DECIMAL_TEXT)
+    ok = (F.size("_f") == 3) & (F.length(g[0]) > 0) & fits_timestamp(g[1], 1000) & g[2].rlike(DECIMAL_TEXT)
     accepted = [F.col("kafka_partition"), F.col("kafka_offset"), g[0].alias("sensor_id"),
                 g[1].cast("long").alias("ts_ms"), F.timestamp_millis(g[1].cast("long")).alias("ts"),
                 g[2].cast("double").alias("temperature")]
@@ -116,7 +116,7 @@ def parse_access_log(lines: DataFrame, strict: bool = False) -> Parsed:
     parsed_ts = F.try_to_timestamp(F.concat(F.get(F.col("_f"), 3), F.lit(" +0000")),
                                    F.lit(ACCESS_LOG_TIME_FORMAT + " xx"))
     t = f.withColumn("_ts", F.when(F.size("_f") >= 7, parsed_ts)) \
-         .withColumn("_ts", F.when(F.get(F.col("_f"), 3).rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+         .withColumn("_ts", F.when(F.get(F.col("_f"), 3).rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
                                    F.col("_ts")))
     ok = F.col("_ts").isNotNull()
     accepted = [F.col("line_no"), F.get(F.col("_f"), 0).alias("ip"), F.get(F.col("_f"), 2).alias("user_id"),

@@ -11,19 +11,39 @@ failure replaces its own earlier attempt and nothing is counted twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _state_store(spark: SparkSession) -> Iterator[None]:
+    """Start queries with the state store that per-key timers need; the session's own setting is put back."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
+
+
 def start(stream: DataFrame, sink: str, checkpoint: str, output_mode: str = "append",
           available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start ``stream`` into a Parquet folder ``sink`` with its checkpoint."""
     w = stream.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint) \
               .outputMode(output_mode)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "10 seconds")
-    return w.start()
+    with _state_store(stream.sparkSession):
+        return w.start()
 
 
 def run(stream: DataFrame, sink: str, checkpoint: str, output_mode: str = "append") -> None:
@@ -39,7 +59,8 @@ def start_batches(stream: DataFrame, finish: Callable[[DataFrame], DataFrame], s
 
     w = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).outputMode(output_mode)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    with _state_store(stream.sparkSession):
+        return w.start()
 
 
 def run_batches(stream: DataFrame, finish: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str,
