@@ -6,12 +6,25 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Features = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
+STEP = 4 << 20
+
+
+def in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of some 4 MB of ``text``, or of one row where that is longer."""
+    for batch in batches:
+        size = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+        cuts = [0, *(np.flatnonzero(np.diff(size // STEP)) + 1).tolist(), len(batch)]
+        for low, high in zip(cuts, cuts[1:], strict=False):
+            yield batch.slice(low, high - low)
+
+
 def held_out(doc_id: Column, folds: int = 5) -> Column:
     """Whether a document belongs to the fold that no model learns from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == 0, F.lit(False))
@@ -31,7 +44,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     rows = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_steps(batches):
             found, at = features(batch["text"])
             cuts = np.searchsorted(at, np.arange(len(batch) + 1)).astype(np.int32)
             yield pa.record_batch({"doc_id": batch["doc_id"], "label": batch["label"],
@@ -53,7 +66,7 @@ def scored(docs: DataFrame, margin: Callable[[np.ndarray, np.ndarray, int], np.n
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_steps(batches):
             found, at = features(batch["text"].fill_null(""))
             p = 1 / (1 + np.exp(-np.clip(margin(found, at, len(batch)), -500, 500)))
             if carry:
