@@ -24,10 +24,10 @@ BITMAP_OFFSET_MASK = 536870911
 
 def unsigned_hash_sql(s: str, base: int) -> str:
     """SQL text of the 32-bit polynomial hash of expression ``s``, unsigned, as bigint."""
-    hx = f"hex(encode({s}, 'UTF-16BE'))"
-    return (f"(CASE WHEN length({hx}) = 0 THEN 0L ELSE aggregate(sequence(0, length({hx}) div 4 - 1), 0L, "
-            f"(h, i) -> pmod(h * {base} + CAST(conv(substring({hx}, i * 4 + 1, 4), 16, 10) AS BIGINT), "
-            f"{TWO_32}L)) END)")
+    step = f"pmod(h * {base} + CAST(conv(substring(hx, i * 4 + 1, 4), 16, 10) AS BIGINT), {TWO_32}L)"
+    # The one-element array binds the encoded text to hx, so it is encoded once and not per character.
+    return (f"transform(array(hex(encode({s}, 'UTF-16BE'))), hx -> CASE WHEN length(hx) = 0 THEN 0L "
+            f"ELSE aggregate(sequence(0, length(hx) div 4 - 1), 0L, (h, i) -> {step}) END)[0]")
 
 
 def signed_sql(u: str) -> str:

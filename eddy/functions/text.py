@@ -50,6 +50,11 @@ def fits_timestamp(s: Column, per_second: int) -> Column:
     return fits_long(s) & s.try_cast("long").between(-most, most)
 
 
+def fits_calendar(s: Column) -> Column:
+    """True when ``s`` is a whole number of seconds since 1970 within the years 1 to 9999."""
+    return fits_long(s) & s.try_cast("long").between(-62135596800, 253402300799)
+
+
 def double_text(x: Column) -> Column:
     """Shortest decimal text of a double that reads back as the same value, e.g. 65.0, 61.37.
 

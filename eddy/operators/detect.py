@@ -3,7 +3,9 @@
 Each detector orders a key's events and turns the step-by-step state machine
 of its streaming form into neighbour lookups and running counts, computed
 with the chunked scans of :mod:`eddy.operators.ordered`: a key holding a large
-share of the events is still processed in many time chunks.
+share of the events is still processed in many time chunks.  ``chunk`` is
+the width of these, ``auto`` to size them from the busiest key, or None where
+every key has few events.
 
 * :func:`consecutive` finds runs of n directly adjacent events passing a
   predicate within a time bound (overlapping matches all count).
@@ -15,7 +17,7 @@ share of the events is still processed in many time chunks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.time import duration_us, micros
@@ -29,8 +31,8 @@ def _width(df: DataFrame, key: str, ts: str, chunk: str) -> int:
     return hot_key_time_width(df, [key], ts) if chunk == "auto" else duration_us(chunk)
 
 
-def _tchunk(ts: str, chunk: str, df: DataFrame | None = None, key: str | None = None) -> Column:
-    return time_chunk(F.col(ts), _width(df, key, ts, chunk) if chunk == "auto" else duration_us(chunk))
+def _tchunk(ts: str, chunk: str | None, df: DataFrame, key: str) -> Column | None:
+    return None if chunk is None else time_chunk(F.col(ts), _width(df, key, ts, chunk))
 
 
 def consecutive(events: DataFrame, key: str, ts: str, seq: str, predicate: Column, n: int,
@@ -40,14 +42,19 @@ def consecutive(events: DataFrame, key: str, ts: str, seq: str, predicate: Colum
     All of the key's events take part in the order (others break a run).  One
     row per match: key, ``first_<seq>``, and ``<c><i>`` for each carried column
     c and step i = 1..n.
+
+    A match ends less than ``within`` after its first event, so each time chunk
+    also gets the events up to ``within`` past its end, and all matches that
+    start in it are found in one window pass.
     """
-    order = [F.col(ts), F.col(seq)]
-    step = F.struct(predicate.alias("ok"), *[F.col(c).alias(c) for c in {ts, seq, *carry}])
-    d = events.withColumn("_s1", step)
-    ch = _tchunk(ts, chunk, events, key)
-    for i in range(2, n + 1):
-        d = chunked_shift(d, [key], order, ch, F.col(f"_s{i - 1}"), f"_s{i}", direction="next")
-    cond = F.lit(True)
+    width = _width(events, key, ts, chunk)
+    step = F.struct(predicate.alias("ok"), *[F.col(c).alias(c) for c in sorted({ts, seq, *carry})])
+    own = time_chunk(F.col(ts), width)
+    first = time_chunk(F.timestamp_micros(micros(ts) - duration_us(within)), width)
+    d = events.select(key, step.alias("_s1"), own.alias("_own"), F.explode(F.sequence(first, own)).alias("_chunk"))
+    w = Window.partitionBy(key, "_chunk").orderBy(f"_s1.{ts}", f"_s1.{seq}")
+    d = d.select("*", *[F.lead("_s1", i - 1).over(w).alias(f"_s{i}") for i in range(2, n + 1)])
+    cond = F.col("_own") == F.col("_chunk")
     for i in range(1, n + 1):
         cond = cond & F.coalesce(F.col(f"_s{i}.ok"), F.lit(False))
     cond = cond & ((micros(f"_s{n}.{ts}") - micros(f"_s1.{ts}")) < duration_us(within))
@@ -60,7 +67,7 @@ def consecutive(events: DataFrame, key: str, ts: str, seq: str, predicate: Colum
 
 def burst_after_first(events: DataFrame, key: str, ts: str, seq: str, is_fail: Column,
                       is_success: Column, wait: str, min_failures: int,
-                      chunk: str = DEFAULT_CHUNK) -> DataFrame:
+                      chunk: str | None = DEFAULT_CHUNK) -> DataFrame:
     """Alert per segment when failures within ``wait`` of its first failure reach ``min_failures``.
 
     Only fail and success events take part.  A success closes the current
@@ -88,7 +95,7 @@ def burst_after_first(events: DataFrame, key: str, ts: str, seq: str, is_fail: C
 
 
 def next_event_outcome(events: DataFrame, key: str, ts: str, seq: str, is_start: Column,
-                       is_done: Column, within: str, chunk: str = DEFAULT_CHUNK) -> DataFrame:
+                       is_done: Column, within: str, chunk: str | None = DEFAULT_CHUNK) -> DataFrame:
     """Classify each start event by the key's very next event.
 
     'paid' when the next event passes ``is_done`` less than ``within`` later;
@@ -112,7 +119,7 @@ def next_event_outcome(events: DataFrame, key: str, ts: str, seq: str, is_start:
 
 
 def settled_checks(events: DataFrame, key: str, ts: str, seq: str, is_open: Column, delay: str,
-                   chunk: str = DEFAULT_CHUNK) -> DataFrame:
+                   chunk: str | None = DEFAULT_CHUNK) -> DataFrame:
     """Report (key, check time) where a key is still only opened at a check.
 
     Every event sets a check at ts + delay (equal checks of a key are one).  At
@@ -128,8 +135,7 @@ def settled_checks(events: DataFrame, key: str, ts: str, seq: str, is_open: Colu
     checks = events.select(F.col(key), (micros(ts) + d_us).alias("_t")).distinct() \
                    .select(key, "_t", F.lit(0).alias("_e"), F.lit(0).alias("_x"), F.lit(True).alias("_check"))
     both = ev.unionByName(checks)
-    chunk_us = _width(events, key, ts, chunk)
-    ch = F.floor(F.col("_t") / chunk_us).cast("long")
+    ch = None if chunk is None else F.floor(F.col("_t") / _width(events, key, ts, chunk)).cast("long")
     run = chunked_running(both, [key], [F.col("_t")], ch, frame="range_inclusive",
                           aggs={"_ce": (F.col("_e"), "sum"), "_cx": (F.col("_x"), "sum")})
     at_checks = run.where("_check")
@@ -141,7 +147,7 @@ def settled_checks(events: DataFrame, key: str, ts: str, seq: str, is_open: Colu
 
 
 def pair_one_to_one(left: DataFrame, right: DataFrame, key: str, within: str,
-                    chunk: str = DEFAULT_CHUNK) -> DataFrame:
+                    chunk: str | None = DEFAULT_CHUNK) -> DataFrame:
     """Pair left and right rows of a key one to one with a single waiting slot.
 
     Both inputs have (key, ts, seq, p) with ``p`` a struct of the same type on

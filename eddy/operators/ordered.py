@@ -14,6 +14,9 @@ range):
 3. the summaries are scanned per key in chunk order to give each chunk its
    carry-in, and joined back on ``(keys, chunk)``.  The big side is already
    hash-partitioned that way by step 1, so the join shuffles only summaries.
+
+Keys that are known to have few rows each (an order's events) need no chunks:
+without one, the scan is a plain window per key, and consecutive scans share one shuffle.
 """
 
 from __future__ import annotations
@@ -37,7 +40,7 @@ def _join_keys(keys: list[str]) -> list[str]:
     return [*keys, "_chunk"]
 
 
-def chunked_running(df: DataFrame, keys: list[str], order: list[Column], chunk: Column,
+def chunked_running(df: DataFrame, keys: list[str], order: list[Column], chunk: Column | None,
                     value: Column | None = None, kind: str | None = None, out: str | None = None,
                     frame: str = "rows_inclusive",
                     aggs: dict[str, tuple[Column, str]] | None = None) -> DataFrame:
@@ -49,14 +52,12 @@ def chunked_running(df: DataFrame, keys: list[str], order: list[Column], chunk:
     and including the row), ``rows_exclusive`` (strictly earlier rows) or
     ``range_inclusive`` (every row whose single order value is at most this
     row's).  Nulls in a value are ignored; a result is null until a value is seen.
+    ``chunk`` may be None if every key has few rows.
     """
     specs = dict(aggs or {})
     if value is not None:
         specs[out] = (value, kind)
-    d = df.withColumn("_chunk", chunk)
-    for i, (name, (v, _)) in enumerate(specs.items()):
-        d = d.withColumn(f"_v{i}", v)
-    w_local = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    w_local = Window.partitionBy(*keys, *([] if chunk is None else ["_chunk"])).orderBy(*order)
     if frame == "rows_inclusive":
         w_local = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     elif frame == "rows_exclusive":
@@ -67,6 +68,11 @@ def chunked_running(df: DataFrame, keys: list[str], order: list[Column], chunk:
         w_local = w_local.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     else:
         raise ValueError(f"unknown frame {frame!r}")
+    if chunk is None:
+        return df.select("*", *[_AGG[k](v).over(w_local).alias(name) for name, (v, k) in specs.items()])
+    d = df.withColumn("_chunk", chunk)
+    for i, (name, (v, _)) in enumerate(specs.items()):
+        d = d.withColumn(f"_v{i}", v)
     local = d
     for i, (name, (_, k)) in enumerate(specs.items()):
         local = local.withColumn(f"_l{i}", _AGG[k](f"_v{i}").over(w_local))
@@ -82,13 +88,17 @@ def chunked_running(df: DataFrame, keys: list[str], order: list[Column], chunk:
     return joined.drop(*drop)
 
 
-def chunked_shift(df: DataFrame, keys: list[str], order: list[Column], chunk: Column,
+def chunked_shift(df: DataFrame, keys: list[str], order: list[Column], chunk: Column | None,
                   value: Column, out: str, direction: str = "previous") -> DataFrame:
     """Add ``out``: ``value`` of the previous (or next) row along ``order`` within ``keys``.
 
     Null where there is no such row.  ``value`` may be a struct to carry
-    several fields at once.  ``chunk`` must never decrease along ``order``.
+    several fields at once.  ``chunk`` must never decrease along ``order``; it may
+    be None if every key has few rows.
     """
+    if chunk is None:
+        shift = {"previous": F.lag, "next": F.lead}[direction]
+        return df.withColumn(out, shift(value).over(Window.partitionBy(*keys).orderBy(*order)))
     d = df.withColumn("_chunk", chunk).withColumn("_sv", value)
     w_local = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     ordkey = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)])

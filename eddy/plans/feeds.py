@@ -10,17 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.functions.time import duration_us
 from eddy.operators import lateness
-from eddy.operators.ordered import time_chunk
+from eddy.operators.ordered import hot_key_time_width, time_chunk
 from eddy.plans.shop import page_views, rank_items
 from eddy.sinks.tables import write_table
 from eddy.sources.ingest import (KEYED_TIMES_TOPIC, SENSOR_CSV_TOPIC, USER_BEHAVIOR_TOPIC, parse_keyed_times,
                                  parse_sensor_csv, parse_user_behavior, topic_values)
 from eddy.sources.tables import read_table
 
-ARRIVAL_CHUNK = "1 minute"
-
 
 def _topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     return topic_values(read_table(spark, data_dir, "topic_records"), topic)
@@ -67,11 +64,10 @@ def sensor_csv_table(spark: SparkSession, data_dir: str, quarantine: str | None
 
 def _keyed_with_watermark(spark: SparkSession, data_dir: str, bound: str) -> DataFrame:
     records = _topic(spark, data_dir, KEYED_TIMES_TOPIC)
-    accepted = parse_keyed_times(records).accepted.join(
-        records.select("kafka_partition", "kafka_offset", "broker_ts"), ["kafka_partition", "kafka_offset"])
+    width = hot_key_time_width(records, [], "broker_ts", min_us=1)
+    accepted = parse_keyed_times(records, keep=("broker_ts",)).accepted
     arrival = [F.col("broker_ts"), F.col("kafka_partition"), F.col("kafka_offset")]
-    return lateness.with_watermark(accepted, "ts", arrival, time_chunk(F.col("broker_ts"), duration_us(ARRIVAL_CHUNK)),
-                                   bound)
+    return lateness.with_watermark(accepted, "ts", arrival, time_chunk(F.col("broker_ts"), width), bound)
 
 
 def keyed_time_counts(spark: SparkSession, data_dir: str, size: str = "10 seconds",

@@ -35,7 +35,7 @@ def order_timeout_pattern(spark: SparkSession, data_dir: str, within: str = "5 s
     ``status`` parts of one table.
     """
     r = detect.next_event_outcome(_orders(spark, data_dir), "order_id", "ts", "seq",
-                                  F.col("event_type") == "create", F.col("event_type") == "pay", within)
+                                  F.col("event_type") == "create", F.col("event_type") == "pay", within, chunk=None)
     out = r.select("order_id", F.col("start_seq").alias("create_seq"), "status",
                    F.col("start_ts").alias("create_ts"), F.col("done_ts").alias("pay_ts"), "event_ts")
     if output:
@@ -46,7 +46,7 @@ def order_timeout_pattern(spark: SparkSession, data_dir: str, within: str = "5 s
 def order_timeout(spark: SparkSession, data_dir: str, delay: str = "5 seconds") -> DataFrame:
     """Orders still only created at a check ``delay`` after one of their events."""
     r = detect.settled_checks(_orders(spark, data_dir), "order_id", "ts", "seq",
-                              F.col("event_type") == "create", delay)
+                              F.col("event_type") == "create", delay, chunk=None)
     return r.select("order_id", F.col("check_ts").alias("timeout_ts"))
 
 
@@ -64,7 +64,7 @@ def reconcile(pays: DataFrame, receipts: DataFrame, within: str = "5 seconds") -
         F.lit(None).cast("long").alias("order_seq"), F.col("seq").alias("payment_seq"),
         F.lit(None).cast("timestamp").alias("order_ts"), F.col("ts").alias("payment_ts"),
         F.col("provider").alias("provider")).alias("p"))
-    paired = detect.pair_one_to_one(left, right, "order_id", within)
+    paired = detect.pair_one_to_one(left, right, "order_id", within, chunk=None)
     status = (F.when(F.col("status") == "unmatched_left", "unmatched_order")
                .when(F.col("status") == "unmatched_right", "unmatched_payment").otherwise(F.col("status")))
     return paired.select("order_id", status.alias("status"), "p.*")

@@ -6,7 +6,7 @@ their fixed schemas.  Ordered jobs order a sensor's readings by ``(ts, seq)``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -118,22 +118,46 @@ def window_apply(readings: DataFrame, fn: Callable[[dict, pd.DataFrame], dict],
     """Run ``fn(bounds, rows)`` over every buffered (sensor, tumbling window) group.
 
     ``bounds`` holds sensor_id, window_start and window_end; ``fn`` returns a
-    dict of the extra output columns.  Groups are (sensor, window), so each
-    call sees one window's rows.
+    dict of the extra output columns.  Rows are partitioned and sorted by
+    (sensor, window) and read in batches that hold many windows; a window
+    that a batch cuts off is kept until the rest of it arrives.
     """
     size_us = duration_us(size)
+    keys = ["sensor_id", "_w"]
     keyed = readings.withColumn("_w", bucket_index(micros("ts"), size_us))
-
-    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        w = int(pdf["_w"].iloc[0])
-        bounds = {"sensor_id": pdf["sensor_id"].iloc[0],
-                  "window_start": pd.Timestamp(w * size_us, unit="us", tz="UTC"),
-                  "window_end": pd.Timestamp((w + 1) * size_us, unit="us", tz="UTC")}
-        out = fn(bounds, pdf.drop(columns=["_w"]))
-        return pd.DataFrame([{**bounds, **out}])
-
     schema = "sensor_id string, window_start timestamp, window_end timestamp, " + output_schema
-    return keyed.groupBy("sensor_id", "_w").applyInPandas(per_group, schema=schema)
+    names = [f.split()[0] for f in schema.split(",")]
+
+    def results(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        new = (pdf[keys] != pdf[keys].shift()).any(axis=1).to_numpy().nonzero()[0].tolist()
+        values = pdf.drop(columns=["_w"])
+        for i, j in zip(new, [*new[1:], len(pdf)]):
+            w = int(pdf["_w"].iat[i])
+            bounds = {"sensor_id": pdf["sensor_id"].iat[i],
+                      "window_start": pd.Timestamp(w * size_us, unit="us", tz="UTC"),
+                      "window_end": pd.Timestamp((w + 1) * size_us, unit="us", tz="UTC")}
+            rows.append({**bounds, **fn(bounds, values.iloc[i:j])})
+        return pd.DataFrame(rows, columns=names)
+
+    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        open_window: list[pd.DataFrame] = []
+        for batch in batches:
+            if batch.empty:
+                continue
+            if open_window and (batch[keys].iloc[0] != open_window[0][keys].iloc[0]).any():
+                yield results(pd.concat(open_window))
+                open_window = []
+            last = (batch[keys] == batch[keys].iloc[-1]).all(axis=1)
+            if last.all():
+                open_window.append(batch)
+                continue
+            yield results(pd.concat([*open_window, batch[~last]]))
+            open_window = [batch[last]]
+        if open_window:
+            yield results(pd.concat(open_window))
+
+    return keyed.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(per_partition, schema=schema)
 
 
 def window_apply_avg(spark: SparkSession, data_dir: str, size: str = "5 seconds") -> DataFrame:

@@ -25,30 +25,24 @@ def ingest_access_log(spark: SparkSession, data_dir: str, quarantine: str | None
     return p.accepted
 
 
-def url_counts(requests: DataFrame, size: str, slide: str, disorder: str,
-               rows_per_chunk: int = 200_000) -> DataFrame:
+def url_counts(requests: DataFrame, size: str, slide: str, disorder: str, lines_per_chunk: int) -> DataFrame:
     """Requests per (url, sliding window), counting a line only in windows ending after its watermark.
 
-    Most lines are not behind their watermark, so every window holding them
-    counts them: those are aggregated per slide-sized pane first and the pane
-    totals fanned out.  The few lines behind the watermark are fanned out row
-    by row to the windows that still accept them.
+    ``lines_per_chunk`` is the width of the ``line_no`` ranges in which the
+    watermark is scanned.  Lines of one URL that count in the same run of
+    windows are added up first, and only the totals are fanned out: lines ahead
+    of their watermark share one run per slide-sized pane.
     """
     size_us, slide_us = duration_us(size), duration_us(slide)
-    k = size_us // slide_us
-    width = id_chunk_width(requests, "line_no", rows_per_chunk)
-    wm = lateness.with_watermark(requests, "ts", [F.col("line_no")], id_chunk(F.col("line_no"), width), disorder)
+    wm = lateness.with_watermark(requests, "ts", [F.col("line_no")], id_chunk(F.col("line_no"), lines_per_chunk),
+                                 disorder)
     pane = bucket_index(micros("ts"), slide_us)
-    marked = wm.withColumn("_pane", pane).withColumn(
-        "_behind", F.col("_wm").isNotNull() & (micros("ts") <= F.col("_wm")))
-    on_time = (marked.where(~F.col("_behind")).groupBy("url", "_pane").agg(F.count(F.lit(1)).alias("_n"))
-               .select("url", F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + k)).alias("_end"), "_n"))
-    first_open = F.greatest(F.col("_pane") + 1, bucket_index(F.col("_wm"), slide_us) + 1)
-    last = F.col("_pane") + k
-    open_ends = F.when(first_open <= last, F.sequence(first_open, last)).otherwise(F.array().cast("array<bigint>"))
-    behind = (marked.where(F.col("_behind"))
-              .select("url", F.explode(open_ends).alias("_end"), F.lit(1).cast("long").alias("_n")))
-    counts = on_time.unionByName(behind).groupBy("url", "_end").agg(F.sum("_n").cast("long").alias("requests"))
+    runs = (wm.select("url", F.greatest(pane + 1, bucket_index(F.col("_wm"), slide_us) + 1).alias("_first"),
+                      (pane + size_us // slide_us).alias("_last"))
+              .where(F.col("_first") <= F.col("_last"))
+              .groupBy("url", "_first", "_last").agg(F.count(F.lit(1)).alias("_n")))
+    counts = (runs.select("url", F.explode(F.sequence("_first", "_last")).alias("_end"), "_n")
+                  .groupBy("url", "_end").agg(F.sum("_n").cast("long").alias("requests")))
     return counts.select("url", F.timestamp_micros(F.col("_end") * slide_us).alias("window_end"), "requests")
 
 
@@ -56,10 +50,11 @@ def hot_urls(spark: SparkSession, data_dir: str, size: str = "10 minutes", slide
              disorder: str = "1 second", n: int = 5, quarantine: str | None = None,
              output: str | None = None) -> DataFrame:
     """The ``n`` most requested URLs per sliding window of the parsed log."""
-    p = parse_access_log(read_table(spark, data_dir, "access_log"))
+    log = read_table(spark, data_dir, "access_log")
+    p = parse_access_log(log)
     if quarantine:
         write_table(p.rejected, quarantine)
-    counts = url_counts(p.accepted, size, slide, disorder)
+    counts = url_counts(p.accepted, size, slide, disorder, id_chunk_width(log, "line_no", 200_000))
     ranked = ranking.top_n(counts, ["window_end"], [F.desc("requests"), F.asc("url")], n)
     result = ranked.select("window_end", "rank", "url", "requests")
     if output:

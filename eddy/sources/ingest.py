@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eddy.functions.text import DECIMAL_TEXT, fits_int, fits_long, fits_timestamp, java_split
+from eddy.functions.text import DECIMAL_TEXT, fits_calendar, fits_int, fits_long, fits_timestamp, java_split
 
 USER_BEHAVIOR_TOPIC = "user-behavior"
 SENSOR_CSV_TOPIC = "sensor-csv"
@@ -51,36 +51,41 @@ def topic_values(records: DataFrame, topic: str) -> DataFrame:
     return r
 
 
-def parse_user_behavior(records: DataFrame, strict: bool = False) -> Parsed:
+def parse_user_behavior(records: DataFrame, strict: bool = False, calendar: bool = False,
+                        keep: tuple[str, ...] = ()) -> Parsed:
     """``user_id,item_id,category_id,behavior,epoch_seconds`` records to typed clicks.
 
     Trailing empty fields are dropped before counting; exactly five must
     remain, and the numeric fields must be an optional '-' and ASCII digits
     that fit bigint, bigint, int and a timestamp.  Behaviour is kept as written.
+    ``calendar`` also rejects times outside the years 1 to 9999; ``keep`` names
+    further columns of the records that accepted rows carry.
     """
     f = records.withColumn("_f", java_split(F.col("record_value"), ","))
     g = [F.get(F.col("_f"), i) for i in range(5)]
-    ok = ((F.size("_f") == 5) & fits_long(g[0]) & fits_long(g[1]) & fits_int(g[2]) & fits_timestamp(g[4], 1))
+    ok = ((F.size("_f") == 5) & fits_long(g[0]) & fits_long(g[1]) & fits_int(g[2]) &
+          (fits_calendar(g[4]) if calendar else fits_timestamp(g[4], 1)))
     accepted = [F.col("kafka_partition"), F.col("kafka_offset"),
                 g[0].cast("long").alias("user_id"), g[1].cast("long").alias("item_id"),
                 g[2].cast("int").alias("category_id"), g[3].alias("behavior"),
-                F.timestamp_seconds(g[4].cast("long")).alias("ts")]
+                F.timestamp_seconds(g[4].cast("long")).alias("ts"), *keep]
     rejected = [F.col("kafka_partition"), F.col("kafka_offset"), F.col("record_value")]
     p = _split_parsed(f, ok, accepted, rejected)
     return p.fail_fast() if strict else p
 
 
-def parse_keyed_times(records: DataFrame, strict: bool = False) -> Parsed:
+def parse_keyed_times(records: DataFrame, strict: bool = False, keep: tuple[str, ...] = ()) -> Parsed:
     """``key epoch_seconds`` records to (kafka_partition, kafka_offset, key, ts).
 
     Split on single blanks with trailing empty fields dropped; at least two
     fields, the second an optional '-' and digits fitting a timestamp.  The key is
-    the first field exactly as written, possibly empty.
+    the first field exactly as written, possibly empty.  ``keep`` names further
+    columns of the records that accepted rows carry.
     """
     f = records.withColumn("_f", java_split(F.col("record_value"), " "))
     ok = (F.size("_f") >= 2) & fits_timestamp(F.get(F.col("_f"), 1), 1)
     accepted = [F.col("kafka_partition"), F.col("kafka_offset"), F.get(F.col("_f"), 0).alias("key"),
-                F.timestamp_seconds(F.get(F.col("_f"), 1).cast("long")).alias("ts")]
+                F.timestamp_seconds(F.get(F.col("_f"), 1).cast("long")).alias("ts"), *keep]
     rejected = [F.col("kafka_partition"), F.col("kafka_offset"), F.col("record_value")]
     p = _split_parsed(f, ok, accepted, rejected)
     return p.fail_fast() if strict else p
@@ -104,13 +109,14 @@ def parse_sensor_csv(records: DataFrame, strict: bool = False) -> Parsed:
     return p.fail_fast() if strict else p
 
 
-def parse_access_log(lines: DataFrame, strict: bool = False) -> Parsed:
+def parse_access_log(lines: DataFrame, strict: bool = False, calendar: bool = False) -> Parsed:
     """Web-server log lines ``ip - user dd/MM/yyyy:HH:mm:ss +zone METHOD url ...`` to requests.
 
     Lines are split on single blanks (doubled blanks give empty fields,
     trailing empty fields are dropped).  A line is accepted with at least seven
     fields and a valid calendar time in field 3, read as UTC.  Output: line_no,
-    ip, user_id (text, '-' kept), ts, method (as written), url.
+    ip, user_id (text, '-' kept), ts, method (as written), url.  ``calendar``
+    also rejects the year 0.
     """
     f = lines.withColumn("_f", java_split(F.col("line"), " "))
     parsed_ts = F.try_to_timestamp(F.concat(F.get(F.col("_f"), 3), F.lit(" +0000")),
@@ -118,7 +124,7 @@ def parse_access_log(lines: DataFrame, strict: bool = False) -> Parsed:
     t = f.withColumn("_ts", F.when(F.size("_f") >= 7, parsed_ts)) \
          .withColumn("_ts", F.when(F.get(F.col("_f"), 3).rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
                                    F.col("_ts")))
-    ok = F.col("_ts").isNotNull()
+    ok = F.year("_ts").between(1, 9999) if calendar else F.col("_ts").isNotNull()
     accepted = [F.col("line_no"), F.get(F.col("_f"), 0).alias("ip"), F.get(F.col("_f"), 2).alias("user_id"),
                 F.col("_ts").alias("ts"), F.get(F.col("_f"), 5).alias("method"), F.get(F.col("_f"), 6).alias("url")]
     rejected = [F.col("line_no"), F.col("line")]
