@@ -64,6 +64,11 @@ JOBS = [
     ("weblog", "hot_urls", "HOT_URLS_DUCKDB"),
     ("marketing", "marketing_by_channel", "MARKETING_BY_CHANNEL_DUCKDB"),
     ("marketing", "marketing_total", "MARKETING_TOTAL_DUCKDB"),
+    ("marketing", "marketing_funnel", "MARKETING_FUNNEL_DUCKDB"),
+    ("visits", "visitor_sessions", "VISITOR_SESSIONS_DUCKDB"),
+    ("visits", "takeover_purchases", "TAKEOVER_PURCHASES_DUCKDB"),
+    ("visits", "hourly_shop_report", "HOURLY_SHOP_REPORT_DUCKDB"),
+    ("clickstream", "clickstream_table", "CLICKSTREAM_TABLE_DUCKDB"),
     ("text", "word_count", "WORD_COUNT_DUCKDB"),
     ("text", "split_words_lateral", "SPLIT_WORDS_LATERAL_DUCKDB"),
     ("text", "split_words_left", "SPLIT_WORDS_LEFT_DUCKDB"),
