@@ -6,7 +6,9 @@ event-time timer at every instant where its state machine may have to act
 (an event's check time, a deadline).  When a timer fires, the watermark has
 passed it, so every row at or before it has arrived: those rows are taken
 from the buffer in (ts, seq) order and applied, then the timer's own action
-runs.  Later rows stay buffered.  State lives in the RocksDB state store and
+runs.  Later rows stay buffered.  An order has few rows, so its buffer is one
+list; a user or sensor may have very many, so theirs is kept per timer step
+and a timer only touches the rows of its own step.  State lives in the RocksDB state store and
 is checkpointed with the query, so a restarted query resumes mid-sequence.
 """
 
@@ -68,6 +70,43 @@ class _Buffered(StatefulProcessor):
         pass
 
 
+class _BufferedByStep(StatefulProcessor):
+    """Keeps a key's rows (ts_us, seq, value) by the timer step that applies them.
+
+    Timers of a key fire in time order, so when one fires, all earlier steps are done.
+    """
+
+    value_type = "string"
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.steps = handle.getMapState("steps", "at_ms long",
+                                        f"ts_us array<long>, seq array<long>, value array<{self.value_type}>")
+
+    def _add(self, rows: list[tuple], wait_us: int) -> None:
+        """Buffer ``rows`` and set a timer at each one's step and ``wait_us`` after it."""
+        by_step: dict[int, list[tuple]] = {}
+        for row in rows:
+            by_step.setdefault(_ms_ceil(row[0]), []).append(row)
+        for at, new in by_step.items():
+            old = self.steps.getValue((at,))
+            columns = [list(c) for c in zip(*new)]
+            self.steps.updateValue((at,), tuple([*o, *c] for o, c in zip(old or ([], [], []), columns)))
+        for at in by_step.keys() | {_ms_ceil(us + wait_us) for us, _, _ in rows}:
+            self.handle.registerTimer(at)
+
+    def _take(self, at_ms: int) -> list[tuple]:
+        """Remove and return the rows of the step ending at ``at_ms`` in (ts, seq) order."""
+        found = self.steps.getValue((at_ms,))
+        if found is None:
+            return []
+        self.steps.removeKey((at_ms,))
+        return sorted(zip(*found), key=lambda r: r[:2])
+
+    def close(self) -> None:
+        pass
+
+
 class OrderTimeoutProcessor(_Buffered):
     """Per order: a 'create' is kept only in an empty state, any other event replaces it.
 
@@ -121,7 +160,7 @@ class OrderTimeoutProcessor(_Buffered):
             yield pd.DataFrame(out, columns=["order_id", "timeout_ts"])
 
 
-class LoginBurstProcessor(_Buffered):
+class LoginBurstProcessor(_BufferedByStep):
     """Per user: a segment's first failure sets a deadline; a success by then cancels it.
 
     At the deadline the segment's failures up to it are counted and at least
@@ -140,9 +179,7 @@ class LoginBurstProcessor(_Buffered):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         new = [r for r in _rows(rows, "event_type") if r[2] in (self.fail, self.success)]
         if new:
-            self.buffer.appendList(new)
-            for us, _, kind in new:
-                self.handle.registerTimer(_ms_ceil(us + self.wait_us if kind == self.fail else us))
+            self._add(new, self.wait_us)
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
@@ -154,7 +191,7 @@ class LoginBurstProcessor(_Buffered):
             if n >= self.min_failures:
                 out.append((key[0], _ts(deadline), n))
 
-        for us, _, kind in self._take_until(t_us):
+        for us, _, kind in self._take(expiredTimerInfo.getExpiryTimeInMs()):
             if deadline is not None and not fired and us > deadline:
                 fire()
                 fired = True
@@ -278,20 +315,19 @@ def reconciliations(pays: DataFrame, receipts: DataFrame, within: str = "5 secon
                                         "Append", "EventTime"))
 
 
-class SensorAlertProcessor(StatefulProcessor):
+class SensorAlertProcessor(_BufferedByStep):
     """Per sensor: jump, rising and freezing alerts from readings applied in (ts, seq) order.
 
     Output: kind, sensor_id, alert_ts, seq, temperature.
     """
 
-    ROW = "ts_us long, seq long, temperature double"
+    value_type = "double"
 
     def __init__(self, threshold: float = 1.7, hold_us: int = 1_000_000, freezing: float = 32.0):
         self.threshold, self.hold_us, self.freezing = threshold, hold_us, freezing
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.buffer = handle.getListState("buffer", self.ROW)
+        super().init(handle)
         self.state = handle.getValueState("machine", "prev double, armed boolean, deadline long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
@@ -302,24 +338,14 @@ class SensorAlertProcessor(StatefulProcessor):
             new += [(u, s, None if pd.isna(t) else float(t))
                     for u, s, t in zip(us.tolist(), pdf["seq"].tolist(), temp.tolist())]
         if new:
-            self.buffer.appendList(new)
-            for us, _, _ in new:
-                self.handle.registerTimer(_ms_ceil(us))
-                self.handle.registerTimer(_ms_ceil(us + self.hold_us))
+            self._add(new, self.hold_us)
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         t_us = expiredTimerInfo.getExpiryTimeInMs() * 1000
-        rows = list(self.buffer.get()) if self.buffer.exists() else []
-        ready = sorted((tuple(r) for r in rows if r[0] <= t_us), key=lambda r: (r[0], r[1]))
-        rest = [tuple(r) for r in rows if r[0] > t_us]
-        if rest:
-            self.buffer.put(rest)
-        else:
-            self.buffer.clear()
         prev, armed, deadline = self.state.get() if self.state.exists() else (None, True, None)
         sid, out = key[0], []
-        for us, seq, temp in ready:
+        for us, seq, temp in self._take(expiredTimerInfo.getExpiryTimeInMs()):
             if temp is None:
                 continue
             if deadline is not None and us > deadline:
