@@ -20,8 +20,8 @@ from eddy.operators.ranking import top_n
 from eddy.operators.udf import map_with_task_setup
 from eddy.functions.text import double_text
 from eddy.session import scratch_path
-from eddy.sinks.stores import (FolderHashClient, FolderIndexClient, FolderUpsertTarget, UpsertTarget, index_documents,
-                               json_field, latest_per_key, read_folder_hash, read_folder_index, write_hash)
+from eddy.sinks.stores import (FolderUpsertTarget, UpsertTarget, index_documents, json_field, latest_per_key,
+                               write_hash)
 from eddy.sinks.tables import write_table
 from eddy.sources.ingest import SENSOR_CSV_TOPIC, parse_sensor_csv, topic_values
 from eddy.sources.tables import read_table
@@ -435,14 +435,15 @@ def sensor_latest_hash(spark: SparkSession, data_dir: str, client_factory=None,
     """Write each sensor's latest temperature as text into the hash ``sensor_temperature``.
 
     ``client_factory`` makes one key-value client per task (a pipelined client
-    for a real store); by default a folder store in the session's shared
-    folder is used and read back.  Returns hash_name, field, value.
+    for a real store); by default a keyed table in the session's shared folder
+    is written and read back.  Returns hash_name, field, value.
     """
     latest = _latest_valued(_readings(spark, data_dir)).select(
-        F.col("sensor_id").alias("field"), double_text(F.col("temperature")).alias("value"))
+        F.col("sensor_id").alias("field"), double_text(F.col("temperature")).alias("value"), "ts", "seq")
     if client_factory is None:
-        root = scratch_path(spark, "sensor-hash")
-        client_factory, read_back = (lambda: FolderHashClient(root)), (lambda: read_folder_hash(spark, root))
+        store = FolderUpsertTarget(scratch_path(spark, "sensor-hash"), "field", ["ts", "seq"])
+        store.upsert(latest)
+        return store.read(spark).select(F.lit(HASH_NAME).alias("hash_name"), "field", "value")
     write_hash(latest, HASH_NAME, "field", "value", client_factory)
     if read_back is None:
         return latest.select(F.lit(HASH_NAME).alias("hash_name"), "field", "value")
@@ -466,13 +467,14 @@ def sensor_search_index(spark: SparkSession, data_dir: str, client_factory=None,
     """Index every reading into the search index 'sensor', at most ``bulk_size`` actions per request.
 
     Documents carry their seq as id, so retries replace instead of
-    duplicating.  By default a folder index in the session's shared folder is
-    used and read back.  Returns index, doc_id, source.
+    duplicating.  By default a keyed table in the session's shared folder is
+    written and read back.  Returns index, doc_id, source.
     """
     docs = reading_documents(_readings(spark, data_dir))
     if client_factory is None:
-        root = scratch_path(spark, "sensor-index")
-        client_factory, read_back = (lambda: FolderIndexClient(root)), (lambda: read_folder_index(spark, root))
+        store = FolderUpsertTarget(scratch_path(spark, "sensor-index"), "doc_id", ["indexed_at"])
+        store.upsert(docs.withColumn("indexed_at", F.current_timestamp()))
+        return store.read(spark).select("index", "doc_id", "source")
     index_documents(docs, SEARCH_INDEX, client_factory, bulk_size)
     return docs if read_back is None else read_back()
 

@@ -6,14 +6,11 @@ that are already there and leaves the target unchanged.  Writes then go out
 from the executors, one client per task, in bounded batches.
 
 Clients are passed in as factories, so a job names its endpoint and
-credentials, and tests or local runs can use the folder-backed clients here.
+credentials; where there is none, :class:`FolderUpsertTarget` keeps the rows in a shared folder.
 """
 
 from __future__ import annotations
 
-import json
-import os
-import uuid
 from collections.abc import Callable, Iterable
 from typing import Protocol
 
@@ -95,35 +92,23 @@ class JdbcUpsertTarget:
 
 
 class FolderUpsertTarget:
-    """A keyed Parquet table on shared storage, updated by writing a new version.
+    """A keyed table in any folder Spark can write to, the row with the greatest order standing for its key.
 
-    Each upsert reads the current version, keeps per key the row with the
-    greatest order among stored and incoming rows, and writes the result as the
-    next version folder; readers take the highest complete version.  Older
-    versions are kept for readers still holding them.
+    Writes are appended and readers take the greatest order per key, so writing
+    rows again, or an older batch after a newer one, changes nothing.  To shrink
+    a folder, write what :meth:`read` returns to a new one.
     """
 
     def __init__(self, path: str, key: str, order_cols: list[str]):
         self.path, self.key, self.order_cols = path, key, order_cols
 
-    def _versions(self) -> list[int]:
-        if not os.path.isdir(self.path):
-            return []
-        return sorted(int(d[1:]) for d in os.listdir(self.path)
-                      if d.startswith("v") and os.path.exists(os.path.join(self.path, d, "_SUCCESS")))
-
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        v = self._versions()
-        return spark.read.parquet(os.path.join(self.path, f"v{v[-1]}")) if v else None
+    def read(self, spark: SparkSession) -> DataFrame:
+        rows = spark.read.parquet(self.path)
+        values = [c for c in rows.columns if c != self.key and c not in self.order_cols]
+        return latest_per_key(rows, self.key, self.order_cols, values)
 
     def upsert(self, rows: DataFrame) -> None:
-        spark = rows.sparkSession
-        current = self.read(spark)
-        merged = rows if current is None else current.unionByName(rows)
-        values = [c for c in rows.columns if c != self.key and c not in self.order_cols]
-        latest = latest_per_key(merged, self.key, self.order_cols, values)
-        v = self._versions()
-        latest.write.parquet(os.path.join(self.path, f"v{(v[-1] + 1) if v else 0}"))
+        rows.write.mode("append").parquet(self.path)
 
 
 def upsert_latest(readings: DataFrame, target: UpsertTarget, key: str, value_cols: list[str],
@@ -160,41 +145,6 @@ def write_hash(fields: DataFrame, name: str, field: str, value: str,
     fields.select(field, value).foreachPartition(run)
 
 
-class FolderHashClient:
-    """A hash store kept as JSON-lines files in a shared folder (one file per task).
-
-    Each call appends ``{"name", "field", "value", "version"}`` lines with a
-    rising per-file version; :func:`read_folder_hash` keeps the last write of
-    each field.  For local runs and tests where no key-value service exists.
-    """
-
-    def __init__(self, root: str):
-        self.root = root
-        os.makedirs(root, exist_ok=True)
-        self.file = open(os.path.join(root, f"part-{uuid.uuid4().hex}.jsonl"), "a", encoding="utf-8")
-        self.n = 0
-
-    def hset(self, name: str, mapping: dict[str, str]) -> None:
-        for k, v in mapping.items():
-            self.n += 1
-            self.file.write(json.dumps({"name": name, "field": k, "value": v, "version": self.n}) + "\n")
-        self.file.flush()
-
-    def close(self) -> None:
-        self.file.close()
-
-
-def read_folder_hash(spark: SparkSession, root: str) -> DataFrame:
-    """Final content (hash_name, field, value) of a folder hash store.
-
-    Values written for one field by the job are equal (the latest reading), so
-    any surviving line of a field gives its content.
-    """
-    lines = spark.read.schema("name string, field string, value string, version long").json(root)
-    g = lines.groupBy("name", "field").agg(F.max_by("value", "version").alias("value"))
-    return g.select(F.col("name").alias("hash_name"), "field", "value")
-
-
 # ---------------------------------------------------------------- search indexes
 
 class BulkIndexClient(Protocol):
@@ -227,35 +177,6 @@ def index_documents(docs: DataFrame, index: str, client_factory: Callable[[], Bu
     docs.select(doc_id, source).foreachPartition(run)
 
 
-class FolderIndexClient:
-    """A search index kept as JSON-lines files in a shared folder, one line per action.
-
-    Bulk requests are appended in order; :func:`read_folder_index` keeps one
-    document per id.  For local runs and tests where no search service exists.
-    """
-
-    def __init__(self, root: str):
-        os.makedirs(root, exist_ok=True)
-        self.file = open(os.path.join(root, f"part-{uuid.uuid4().hex}.jsonl"), "a", encoding="utf-8")
-        self.requests = 0
-
-    def bulk(self, actions: list[dict]) -> None:
-        self.requests += 1
-        for a in actions:
-            self.file.write(json.dumps({**a, "request": self.requests, "size": len(actions)}) + "\n")
-        self.file.flush()
-
-    def close(self) -> None:
-        self.file.close()
-
-
-def read_folder_index(spark: SparkSession, root: str) -> DataFrame:
-    """Documents (index, doc_id, source) of a folder index, one per id."""
-    lines = spark.read.schema("index string, id string, source string, request long, size int").json(root)
-    g = lines.groupBy("index", "id").agg(F.max_by("source", "request").alias("source"))
-    return g.select("index", F.col("id").alias("doc_id"), "source")
-
-
 def json_field(text: Column, name: str) -> Column:
     """``{"name": text}`` as compact JSON text."""
     return F.to_json(F.struct(text.alias(name)))

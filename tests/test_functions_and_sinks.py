@@ -12,7 +12,7 @@ from eddy.functions.hashing import register_hash_functions, scaled_string_hash
 from eddy.functions.text import double_text, java_split
 from eddy.plans import sensors, text
 from eddy.session import scratch_path
-from eddy.sinks.stores import FolderUpsertTarget, latest_per_key
+from eddy.sinks.stores import FolderUpsertTarget, index_documents, latest_per_key, write_hash
 from eddy.sources.ingest import parse_access_log, parse_keyed_times, parse_sensor_csv, parse_user_behavior
 
 
@@ -97,8 +97,32 @@ def test_upsert_replay_leaves_table_unchanged(spark):
     assert rows_of_spark(target.read(spark).select("sensor_id", "temperature")) == first == [("a", 2.0), ("b", 5.0)]
 
 
-def test_search_index_bulks_hold_at_most_ten(spark, sf0001):
+def test_search_index_holds_every_reading(spark, sf0001):
     docs = sensors.sensor_search_index(spark, sf0001)
     assert docs.count() == spark.read.parquet(os.path.join(sf0001, "sensor_readings.parquet")).count()
     first = docs.first().source
     assert first.startswith('{"data":"SensorReading(') and " " not in first
+
+
+def test_store_clients_get_bounded_batches(spark, tmp_path):
+    folder = str(tmp_path)
+
+    class FileClient:
+        """Keeps each request as a file named by its size."""
+
+        def _keep(self, n: int) -> None:
+            open(os.path.join(folder, f"{n}-{os.urandom(8).hex()}"), "w").close()
+
+        def bulk(self, actions: list[dict]) -> None:
+            self._keep(len(actions))
+
+        def hset(self, name: str, mapping: dict[str, str]) -> None:
+            self._keep(len(mapping))
+
+        def close(self) -> None:
+            pass
+
+    rows = spark.range(0, 25, 1, 1).selectExpr("string(id) AS doc_id", "'x' AS source")
+    index_documents(rows, "sensor", FileClient, bulk_size=10)
+    write_hash(rows, "h", "doc_id", "source", FileClient, batch=20)
+    assert sorted(int(f.split("-")[0]) for f in os.listdir(folder)) == [5, 5, 10, 10, 20]
