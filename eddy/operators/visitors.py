@@ -1,8 +1,9 @@
 """Distinct-visitor counts per tumbling window: exact, bitmap, running and sketch.
 
-All forms aggregate per (window, visitor) first, which Spark combines map-side:
-a crawler with millions of views in an hour becomes one row per map task
-before any shuffle, so a hot visitor never lands whole on one reducer.
+The exact, bitmap and sketch forms are aggregates that Spark combines
+map-side: a crawler with millions of views in an hour becomes one row or bitmap
+per map task before any shuffle.  The running form returns every view, so it
+scans each window in time chunks.
 """
 
 from __future__ import annotations

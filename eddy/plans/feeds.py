@@ -123,7 +123,7 @@ def behavior_records(clicks: DataFrame, topic: str = USER_BEHAVIOR_TOPIC) -> Dat
 def publish_behavior_to_topic(spark: SparkSession, data_dir: str, sink=None) -> DataFrame:
     """Every clickstream row as a text record of the 'user-behavior' topic.
 
-    With ``sink`` (see :mod:`eddy.sinks.topics`) the records are also published.
+    With ``sink``, an object whose ``publish`` takes the records, they are also published.
     """
     records = behavior_records(read_table(spark, data_dir, "user_behavior"))
     if sink is not None:

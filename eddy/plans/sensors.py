@@ -83,7 +83,7 @@ def wall_clock_counts(spark: SparkSession, data_dir: str, size: str = "10 second
 
     In a batch query every row is processed at the query's start time, so each
     sensor falls in one window; the streaming form lives in
-    :mod:`eddy.streaming.sensors`.
+    :mod:`eddy.streaming.jobs`.
     """
     r = _readings(spark, data_dir).withColumn("processed_at", F.current_timestamp())
     return windows.tumbling(r, "processed_at", size, ["sensor_id"], [windows.Agg("readings", "count")])
