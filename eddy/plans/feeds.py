@@ -7,16 +7,22 @@ topic, kafka_partition, kafka_offset, record_key, record_value, broker_ts) from
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from math import gcd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.operators import lateness
+from eddy.functions.time import bucket_index, duration_us, micros
+from eddy.operators import lateness, ranking, windows
 from eddy.operators.ordered import hot_key_time_width, time_chunk
-from eddy.plans.shop import page_views, rank_items
-from eddy.sinks.tables import write_table
+from eddy.plans.shop import page_views
+from eddy.session import scratch_path
+from eddy.sinks.tables import stored, write_table
 from eddy.sources.ingest import (KEYED_TIMES_TOPIC, SENSOR_CSV_TOPIC, USER_BEHAVIOR_TOPIC, parse_keyed_times,
                                  parse_sensor_csv, parse_user_behavior, topic_values)
-from eddy.sources.tables import read_table
+from eddy.sources.tables import read_table, stream_table
+from eddy.streaming import runner
 
 
 def _topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
@@ -27,20 +33,19 @@ def ingest_user_behavior(spark: SparkSession, data_dir: str, quarantine: str | N
                          strict: bool = False) -> DataFrame:
     """Typed clickstream rows from the 'user-behavior' topic; rejected records set aside.
 
-    ``quarantine`` receives (kafka_partition, kafka_offset, record_value) of
-    every rejected record; ``strict`` fails on the first one instead.
+    The table ``quarantine``, by default a new one under the shared checkpoint
+    folder, receives (kafka_partition, kafka_offset, record_value) of every
+    rejected record; ``strict`` fails on the first one instead.
     """
     p = parse_user_behavior(_topic(spark, data_dir, USER_BEHAVIOR_TOPIC), strict=strict)
-    if quarantine:
-        write_table(p.rejected, quarantine)
+    write_table(p.rejected, quarantine or scratch_path(spark, "rejected_clicks"))
     return p.accepted
 
 
 def ingest_keyed_times(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Keyed event-time rows from 'key seconds' records of the 'keyed-times' topic."""
     p = parse_keyed_times(_topic(spark, data_dir, KEYED_TIMES_TOPIC))
-    if quarantine:
-        write_table(p.rejected, quarantine)
+    write_table(p.rejected, quarantine or scratch_path(spark, "rejected_keyed_times"))
     return p.accepted
 
 
@@ -57,8 +62,7 @@ def sensor_csv_table(spark: SparkSession, data_dir: str, quarantine: str | None
     p = parse_sensor_csv(_topic(spark, data_dir, SENSOR_CSV_TOPIC))
     p.accepted.select("kafka_partition", "kafka_offset", "sensor_id", "ts_ms", "temperature") \
         .createOrReplaceTempView("sensor_csv")
-    if quarantine:
-        write_table(p.rejected, quarantine)
+    write_table(p.rejected, quarantine or scratch_path(spark, "rejected_sensor_csv"))
     return spark.sql(SENSOR_CSV_SELECT)
 
 
@@ -93,17 +97,40 @@ def allowed_lateness_counts(spark: SparkSession, data_dir: str, size: str = "5 s
     return lateness.lateness_emissions(c, "key")
 
 
-def hot_items_from_topic(spark: SparkSession, data_dir: str, size: str = "1 hour",
-                         slide: str = "5 minutes", n: int = 3, quarantine: str | None = None,
-                         output: str | None = None) -> DataFrame:
-    """The hot-items ranking over clickstream records parsed from the queue feed."""
-    p = parse_user_behavior(_topic(spark, data_dir, USER_BEHAVIOR_TOPIC))
-    if quarantine:
-        write_table(p.rejected, quarantine)
-    ranked = rank_items(page_views(p.accepted), size, slide, n)
-    if output:
-        write_table(ranked, output)
-    return ranked
+def rank_topic_items(records: DataFrame, folder: str, size: str = "1 hour", slide: str = "5 minutes",
+                     n: int = 3) -> DataFrame:
+    """Take in what the stream ``records`` newly holds and rank all items seen so far.
+
+    ``folder`` keeps the stream's ``checkpoint``, the ``rejected`` records, the
+    ``views`` per item and slide-sized step, and the ``ranking``.  Each batch
+    writes its own part of these tables, so one that is repeated after a failure
+    counts once.  Rows count however late they are.
+    """
+    spark = records.sparkSession
+    step_us = gcd(duration_us(size), duration_us(slide))
+    step = F.timestamp_micros(bucket_index(micros("ts"), step_us) * step_us)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        p = parse_user_behavior(topic_values(batch, USER_BEHAVIOR_TOPIC))
+        write_table(p.rejected, f"{folder}/rejected/batch={batch_id}")
+        views = page_views(p.accepted).groupBy("item_id", step.alias("ts")).agg(F.count(F.lit(1)).alias("views"))
+        write_table(views, f"{folder}/views/batch={batch_id}")
+
+    runner.start_each(records, each, f"{folder}/checkpoint").awaitTermination()
+    views = spark.read.schema("item_id long, ts timestamp, views long").parquet(f"{folder}/views")
+    counts = windows.sliding(views, "ts", size, slide, ["item_id"], [windows.Agg("views", "sum", "views")])
+    ranked = ranking.top_n(counts, ["window_end"], [F.desc("views"), F.asc("item_id")], n)
+    return stored(ranked.select("window_end", "rank", "item_id", "views"), f"{folder}/ranking")
+
+
+def hot_items_from_topic(spark: SparkSession, data_dir: str, size: str = "1 hour", slide: str = "5 minutes",
+                         n: int = 3, folder: str | None = None) -> DataFrame:
+    """The hot-items ranking fed from the queue, from its earliest records on.
+
+    Called again with the same ``folder``, it resumes after the last record taken in.
+    """
+    return rank_topic_items(stream_table(spark, data_dir, "topic_records"),
+                            folder or scratch_path(spark, "hot_items_from_topic"), size, slide, n)
 
 
 def behavior_records(clicks: DataFrame, topic: str = USER_BEHAVIOR_TOPIC) -> DataFrame:
@@ -120,14 +147,18 @@ def behavior_records(clicks: DataFrame, topic: str = USER_BEHAVIOR_TOPIC) -> Dat
                          value.alias("record_value"))
 
 
-def publish_behavior_to_topic(spark: SparkSession, data_dir: str, sink=None) -> DataFrame:
-    """Every clickstream row as a text record of the 'user-behavior' topic.
+def publish_behavior_to_topic(spark: SparkSession, data_dir: str, topic_folder: str | None = None,
+                              publish: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Publish every clickstream row as a text record of the 'user-behavior' topic.
 
-    With ``sink``, an object whose ``publish`` takes the records, they are also published.
+    The records are written to ``topic_folder``, a topic kept as files, and
+    ``publish`` (such as :func:`eddy.sources.queue.publish_kafka` with its
+    server) then sends what was written.  A rerun writes and sends all rows again.
     """
-    records = behavior_records(read_table(spark, data_dir, "user_behavior"))
-    if sink is not None:
-        sink.publish(records)
+    records = stored(behavior_records(read_table(spark, data_dir, "user_behavior")),
+                     topic_folder or scratch_path(spark, "topic_user_behavior"))
+    if publish is not None:
+        publish(records)
     return records
 
 

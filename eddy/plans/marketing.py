@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.operators import windows
-from eddy.sinks.tables import write_table
+from eddy.session import scratch_path
+from eddy.sinks.tables import stored
 from eddy.sources.tables import read_table
 
 UNINSTALL = "UNINSTALL"
@@ -29,11 +30,9 @@ def channel_counts(events: DataFrame, size: str = "5 seconds", slide: str = "1 s
 
 def marketing_by_channel(spark: SparkSession, data_dir: str, size: str = "5 seconds",
                          slide: str = "1 second", output: str | None = None) -> DataFrame:
-    """Events per channel, behaviour and sliding window, without uninstalls."""
+    """Events per channel, behaviour and sliding window, without uninstalls, written as a table."""
     result = channel_counts(read_table(spark, data_dir, "marketing_events"), size, slide)
-    if output:
-        write_table(result, output)
-    return result
+    return stored(result, output or scratch_path(spark, "marketing_by_channel"))
 
 
 def marketing_total(spark: SparkSession, data_dir: str, size: str = "5 seconds",

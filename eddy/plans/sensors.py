@@ -22,7 +22,7 @@ from eddy.functions.text import double_text
 from eddy.session import scratch_path
 from eddy.sinks.stores import (FolderUpsertTarget, UpsertTarget, index_documents, json_field, latest_per_key,
                                write_hash)
-from eddy.sinks.tables import write_table
+from eddy.sinks.tables import stored, write_table
 from eddy.sources.ingest import SENSOR_CSV_TOPIC, parse_sensor_csv, topic_values
 from eddy.sources.tables import read_table
 
@@ -78,17 +78,6 @@ def processing_time_count(spark: SparkSession, data_dir: str, size: str = "10 se
     return r.select("sensor_id", "window_end", "readings")
 
 
-def wall_clock_counts(spark: SparkSession, data_dir: str, size: str = "10 seconds") -> DataFrame:
-    """Readings per sensor per window of the engine's clock when the row is processed.
-
-    In a batch query every row is processed at the query's start time, so each
-    sensor falls in one window; the streaming form lives in
-    :mod:`eddy.streaming.jobs`.
-    """
-    r = _readings(spark, data_dir).withColumn("processed_at", F.current_timestamp())
-    return windows.tumbling(r, "processed_at", size, ["sensor_id"], [windows.Agg("readings", "count")])
-
-
 def window_stats(readings: DataFrame, size: str = "5 seconds") -> DataFrame:
     return windows.tumbling(readings, "ts", size, ["sensor_id"], [
         windows.Agg("readings", "count"),
@@ -102,9 +91,9 @@ def sensor_window_stats(spark: SparkSession, data_dir: str, size: str = "5 secon
                         output: str | None = None) -> DataFrame:
     """Count, valued count, mean, min and max per sensor and window; written by day."""
     stats = window_stats(_readings(spark, data_dir), size)
-    if output:
-        write_table(stats.withColumn("day", F.to_date("window_start")), output, partition_by=["day"])
-    return stats
+    by_day = stored(stats.withColumn("day", F.to_date("window_start")),
+                    output or scratch_path(spark, "sensor_window_stats"), partition_by=["day"])
+    return by_day.drop("day")
 
 
 def mean_and_count(bounds: dict, rows: pd.DataFrame) -> dict:
@@ -289,7 +278,10 @@ def freezing_side_output(spark: SparkSession, data_dir: str, output: str | None
 
 
 def sensor_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Jump, rising and freezing alerts in one table: kind, sensor_id, alert_ts, seq, temperature."""
+    """Append jump, rising and freezing alerts to the table ``output`` and return that table.
+
+    Columns: kind, sensor_id, alert_ts, seq, temperature.
+    """
     r = _readings(spark, data_dir)
     jump = sensors.jumps(r).select(F.lit("jump").alias("kind"), "sensor_id", F.col("ts").alias("alert_ts"),
                                    "seq", "temperature")
@@ -299,9 +291,9 @@ def sensor_alerts(spark: SparkSession, data_dir: str, output: str | None = None)
     freezing = r.where(F.col("temperature") < FREEZING_F).select(
         F.lit("freezing").alias("kind"), "sensor_id", F.col("ts").alias("alert_ts"), "seq", "temperature")
     alerts = jump.unionByName(rising).unionByName(freezing)
-    if output:
-        write_table(alerts, output, mode="append")
-    return alerts
+    output = output or scratch_path(spark, "sensor_alerts")
+    write_table(alerts, output, mode="append")
+    return spark.read.schema(alerts.schema).parquet(output)
 
 
 def switch_filter(spark: SparkSession, data_dir: str) -> DataFrame:

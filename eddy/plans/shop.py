@@ -1,7 +1,8 @@
 """Shop clickstream jobs: hot items, their SQL and text forms, and visitor counts.
 
 Every job reads ``user_behavior`` with its fixed schema from ``data_dir`` and
-returns a DataFrame; pass ``output`` to also write the result as a table.
+returns a DataFrame.  ``hot_items`` keeps its result as a table in ``output``,
+by default a new folder under the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -10,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.operators import ranking, visitors, windows
-from eddy.session import session_time_zone
-from eddy.sinks.tables import write_table
+from eddy.session import scratch_path, session_time_zone
+from eddy.sinks.tables import stored
 from eddy.sources.tables import read_table
 from eddy.functions.time import utc_text
 
@@ -32,11 +33,9 @@ def rank_items(views: DataFrame, size: str = "1 hour", slide: str = "5 minutes",
 
 def hot_items(spark: SparkSession, data_dir: str, size: str = "1 hour", slide: str = "5 minutes",
               n: int = 3, output: str | None = None) -> DataFrame:
-    """The ``n`` most viewed items per sliding window of the clickstream."""
+    """The ``n`` most viewed items per sliding window of the clickstream, written as a table."""
     result = rank_items(page_views(read_table(spark, data_dir, "user_behavior")), size, slide, n)
-    if output:
-        write_table(result, output)
-    return result
+    return stored(result, output or scratch_path(spark, "hot_items"))
 
 
 # The hot-items ranking as one statement over the view ``page_views``

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from eddy.functions.time import bucket_index, duration_us, micros
 from eddy.operators import lateness, ranking
 from eddy.operators.ordered import id_chunk, id_chunk_width
-from eddy.sinks.tables import write_table
+from eddy.session import scratch_path
+from eddy.sinks.tables import stored, write_table
 from eddy.sources.ingest import parse_access_log
 from eddy.sources.tables import read_table
 
@@ -20,8 +21,7 @@ from eddy.sources.tables import read_table
 def ingest_access_log(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Typed requests (line_no, ip, user_id, ts, method, url); unparseable lines set aside."""
     p = parse_access_log(read_table(spark, data_dir, "access_log"))
-    if quarantine:
-        write_table(p.rejected, quarantine)
+    write_table(p.rejected, quarantine or scratch_path(spark, "rejected_log_lines"))
     return p.accepted
 
 
@@ -49,17 +49,14 @@ def url_counts(requests: DataFrame, size: str, slide: str, disorder: str, lines_
 def hot_urls(spark: SparkSession, data_dir: str, size: str = "10 minutes", slide: str = "5 seconds",
              disorder: str = "1 second", n: int = 5, quarantine: str | None = None,
              output: str | None = None) -> DataFrame:
-    """The ``n`` most requested URLs per sliding window of the parsed log."""
+    """The ``n`` most requested URLs per sliding window of the parsed log, written as a table."""
     log = read_table(spark, data_dir, "access_log")
     p = parse_access_log(log)
-    if quarantine:
-        write_table(p.rejected, quarantine)
+    write_table(p.rejected, quarantine or scratch_path(spark, "rejected_log_lines"))
     counts = url_counts(p.accepted, size, slide, disorder, id_chunk_width(log, "line_no", 200_000))
     ranked = ranking.top_n(counts, ["window_end"], [F.desc("requests"), F.asc("url")], n)
     result = ranked.select("window_end", "rank", "url", "requests")
-    if output:
-        write_table(result, output)
-    return result
+    return stored(result, output or scratch_path(spark, "hot_urls"))
 
 
 # Independent statements of the results above in DuckDB's dialect, over views

@@ -14,6 +14,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
+def stored(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as the table at ``path`` and return that table, so that nothing is computed twice."""
+    write_table(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a finished write has left a table at ``path``, in any store that Spark can write to."""
     done = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")

@@ -138,3 +138,9 @@ def read_table_stream(spark: SparkSession, path: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one raw table from ``data_dir``, a file or a folder of files, as a stream."""
+    # Written as a pattern, the path may also name a single file.
+    return read_table_stream(spark, table_path(data_dir, name).removesuffix("t") + "[t]", name)

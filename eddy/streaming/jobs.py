@@ -84,13 +84,24 @@ def hot_urls(lines: DataFrame, delay: str = "1 second", size: str = "10 minutes"
 
 
 def wall_clock_counts(readings: DataFrame, size: str = "10 seconds") -> Continuous:
-    """Readings per sensor per window of the engine's clock at processing time."""
+    """Readings per sensor per window of the engine's clock at processing time.
+
+    In update mode a window's count is written whenever it grows, so every
+    reading is in the newest counts, also before the last window closes.
+    """
     counts = (readings.withColumn("processed_at", F.current_timestamp())
               .withWatermark("processed_at", "0 seconds")
               .groupBy("sensor_id", F.window("processed_at", size).alias("w"))
               .agg(F.count(F.lit(1)).alias("readings"))
               .select("sensor_id", F.col("w.end").alias("window_end"), "readings"))
-    return Continuous(counts)
+    return Continuous(counts, lambda batch: batch, "update")
+
+
+def running_avg(readings: DataFrame) -> Continuous:
+    """Mean and number of a sensor's non-null temperatures so far, written whenever readings arrive."""
+    means = readings.groupBy("sensor_id").agg(F.avg("temperature").alias("avg_temperature"),
+                                              F.count("temperature").alias("readings"))
+    return Continuous(means, lambda batch: batch, "update")
 
 
 ARCHIVE_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "record_key", "record_value", "broker_ts"]

@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -51,16 +52,22 @@ def run(stream: DataFrame, sink: str, checkpoint: str, output_mode: str = "appen
     start(stream, sink, checkpoint, output_mode).awaitTermination()
 
 
+def start_each(stream: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str,
+               output_mode: str = "append", available_now: bool = True) -> StreamingQuery:
+    """Start ``stream`` with ``each`` called on every micro-batch and its number."""
+    w = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).outputMode(output_mode)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    with _state_store(stream.sparkSession):
+        return w.start()
+
+
 def start_batches(stream: DataFrame, finish: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str,
                   output_mode: str = "append", available_now: bool = True) -> StreamingQuery:
     """Start ``stream`` with each micro-batch passed through ``finish`` and written idempotently."""
     def each(batch: DataFrame, batch_id: int) -> None:
         finish(batch).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
-    w = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).outputMode(output_mode)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    with _state_store(stream.sparkSession):
-        return w.start()
+    return start_each(stream, each, checkpoint, output_mode, available_now)
 
 
 def run_batches(stream: DataFrame, finish: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str,
@@ -73,3 +80,10 @@ def read_sink(spark: SparkSession, sink: str, schema: str | None = None) -> Data
     r = spark.read.schema(schema) if schema else spark.read
     df = r.parquet(sink)
     return df.drop("batch") if "batch" in df.columns else df
+
+
+def read_latest(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
+    """The newest row of each key in a sink that :func:`run_batches` filled in update mode."""
+    rows = spark.read.parquet(sink)
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_new")).select(*keys, "_new.*")

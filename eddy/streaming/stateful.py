@@ -71,17 +71,16 @@ class _Buffered(StatefulProcessor):
 
 
 class _BufferedByStep(StatefulProcessor):
-    """Keeps a key's rows (ts_us, seq, value) by the timer step that applies them.
+    """Keeps a key's rows (``fields``, the first being ts_us) by the timer step that applies them.
 
     Timers of a key fire in time order, so when one fires, all earlier steps are done.
     """
 
-    value_type = "string"
+    fields = "ts_us array<long>, seq array<long>, value array<string>"
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.steps = handle.getMapState("steps", "at_ms long",
-                                        f"ts_us array<long>, seq array<long>, value array<{self.value_type}>")
+        self.steps = handle.getMapState("steps", "at_ms long", self.fields)
 
     def _add(self, rows: list[tuple], wait_us: int) -> None:
         """Buffer ``rows`` and set a timer at each one's step and ``wait_us`` after it."""
@@ -91,8 +90,8 @@ class _BufferedByStep(StatefulProcessor):
         for at, new in by_step.items():
             old = self.steps.getValue((at,))
             columns = [list(c) for c in zip(*new)]
-            self.steps.updateValue((at,), tuple([*o, *c] for o, c in zip(old or ([], [], []), columns)))
-        for at in by_step.keys() | {_ms_ceil(us + wait_us) for us, _, _ in rows}:
+            self.steps.updateValue((at,), tuple([*o, *c] for o, c in zip(old or [[] for _ in columns], columns)))
+        for at in by_step.keys() | {_ms_ceil(row[0] + wait_us) for row in rows}:
             self.handle.registerTimer(at)
 
     def _take(self, at_ms: int) -> list[tuple]:
@@ -321,7 +320,7 @@ class SensorAlertProcessor(_BufferedByStep):
     Output: kind, sensor_id, alert_ts, seq, temperature.
     """
 
-    value_type = "double"
+    fields = "ts_us array<long>, seq array<long>, value array<double>"
 
     def __init__(self, threshold: float = 1.7, hold_us: int = 1_000_000, freezing: float = 32.0):
         self.threshold, self.hold_us, self.freezing = threshold, hold_us, freezing
@@ -377,3 +376,59 @@ def sensor_alerts(readings: DataFrame, watermark: str = "48 hours") -> DataFrame
     return (readings.select("sensor_id", "ts", "seq", "temperature").withWatermark("ts", watermark)
             .groupBy("sensor_id")
             .transformWithStateInPandas(SensorAlertProcessor(), SENSOR_ALERT_OUTPUT, "Append", "EventTime"))
+
+
+class GateProcessor(_BufferedByStep):
+    """Per sensor: readings pass while a switch [ts, ts + duration] is open, both ends included.
+
+    Rows are applied in (ts, side, seq) order, switches (side 0) first, so a
+    reading passes whichever feed ran ahead.  Only the latest closing time is
+    kept, and only until the watermark has passed it.  Temperatures travel as
+    text, which keeps nulls apart from NaN.  Output: sensor_id, seq, ts, temperature.
+    """
+
+    fields = "ts_us array<long>, side array<int>, seq array<long>, until_us array<long>, temperature array<string>"
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        super().init(handle)
+        self.open_until = handle.getValueState("open_until", "us long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        new = []
+        for pdf in rows:
+            temperature = pdf["temperature"].astype(object).where(pdf["temperature"].notna(), None)
+            new += list(zip(*[pdf[c].tolist() for c in ("ts_us", "side", "seq", "until_us")], temperature.tolist()))
+        if new:
+            self._add(new, 0)
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        at_ms = expiredTimerInfo.getExpiryTimeInMs()
+        open_until = self.open_until.get()[0] if self.open_until.exists() else None
+        out = []
+        for us, side, seq, until, temperature in self._take(at_ms):
+            if side == 0:
+                open_until = until if open_until is None else max(open_until, until)
+            elif open_until is not None and us <= open_until:
+                out.append((key[0], seq, _ts(us), temperature))
+        if open_until is not None and open_until > at_ms * 1000:
+            self.open_until.update((open_until,))
+            self.handle.registerTimer(_ms_ceil(open_until))
+        else:
+            self.open_until.clear()
+        if out:
+            yield pd.DataFrame(out, columns=["sensor_id", "seq", "ts", "temperature"])
+
+
+def gated_readings(readings: DataFrame, switches: DataFrame, watermark: str = "48 hours") -> DataFrame:
+    """Readings of a stream that pass while a switch of their sensor, from a second stream, is open."""
+    us = F.unix_micros("ts")
+    opening = switches.where("duration_ms >= 0").select(
+        "sensor_id", "ts", us.alias("ts_us"), F.lit(0).alias("side"), "seq",
+        (us + F.col("duration_ms") * 1000).alias("until_us"), F.lit(None).cast("string").alias("temperature"))
+    rows = readings.select("sensor_id", "ts", us.alias("ts_us"), F.lit(1).alias("side"), "seq",
+                           F.lit(0).cast("long").alias("until_us"), F.col("temperature").cast("string"))
+    passed = (opening.unionByName(rows).withWatermark("ts", watermark).groupBy("sensor_id")
+              .transformWithStateInPandas(GateProcessor(), "sensor_id string, seq long, ts timestamp, temperature string",
+                                          "Append", "EventTime"))
+    return passed.withColumn("temperature", F.col("temperature").cast("double"))
