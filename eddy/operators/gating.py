@@ -14,17 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eddy.functions.time import duration_us
-from eddy.operators.ordered import chunked_running
+from eddy.operators.ordered import chunked_running, hot_key_time_width
 
 
 def gate(rows: DataFrame, controls: DataFrame, key: str, ts: str = "ts",
-         duration_ms: str = "duration_ms", chunk: str = "1 minute") -> DataFrame:
+         duration_ms: str = "duration_ms", chunk: str = "auto") -> DataFrame:
     """Rows of ``rows`` whose ``ts`` lies in an open interval of a control of the same key.
 
     Controls with a null or negative duration open nothing; a zero duration
-    opens only its own instant.  Each passing row appears once.
+    opens only its own instant.  Each passing row appears once.  ``chunk`` is the
+    width of the scan's time chunks, ``auto`` to size them from the busiest key.
     """
-    chunk_us = duration_us(chunk)
+    chunk_us = hot_key_time_width(rows, [key], ts) if chunk == "auto" else duration_us(chunk)
     opens = (controls.where(F.col(duration_ms).isNotNull() & (F.col(duration_ms) >= 0))
              .select(F.col(key).alias("_k"), F.unix_micros(F.col(ts)).alias("_t"),
                      (F.unix_micros(F.col(ts)) + F.col(duration_ms) * 1000).alias("_end")))

@@ -132,32 +132,42 @@ def time_chunk(ts: Column, width_us: int) -> Column:
     return ((us - F.pmod(us, F.lit(width_us))) / F.lit(width_us)).cast("long")
 
 
-def id_chunk_width(df: DataFrame, col: str, rows_per_chunk: int = 500_000) -> int:
-    """Width of id ranges so that a chunk holds about ``rows_per_chunk`` rows on average.
+SLICES = 50
+
+
+def _dense_width(df: DataFrame, value: Column, rows_per_chunk: int) -> int | None:
+    """Width of value ranges that holds about ``rows_per_chunk`` rows where ``df`` is densest.
 
-    Runs one small aggregate (count, min, max) over ``col``.
+    The rows are cut into slices of equal counts and the narrowest slice sets
+    the width, so neither a few far-off values nor a burst makes large chunks.
+    None if all rows fit one chunk.  Runs one small aggregate.
     """
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-    if not stats or not stats.n:
-        return 1
-    span = int(stats.hi) - int(stats.lo) + 1
-    chunks = max(1, -(-int(stats.n) // rows_per_chunk))
-    return max(1, -(-span // chunks))
+    cuts = F.percentile_approx(value, [i / SLICES for i in range(SLICES + 1)], 10 * SLICES)
+    stats = df.agg(F.count(value).alias("n"), cuts.alias("cuts")).first()
+    if stats.n <= rows_per_chunk:
+        return None
+    narrowest = min((hi - lo for lo, hi in zip(stats.cuts, stats.cuts[1:]) if hi > lo), default=0)
+    return max(1, int(narrowest * SLICES * rows_per_chunk / stats.n))
+
+
+def id_chunk_width(df: DataFrame, col: str, rows_per_chunk: int = 500_000) -> int:
+    """Width of id ranges that hold about ``rows_per_chunk`` rows where ids are densest."""
+    return _dense_width(df, F.col(col), rows_per_chunk) or 1 << 62
 
 
 def hot_key_time_width(df: DataFrame, keys: list[str], ts: str, rows_per_chunk: int = 500_000,
                        min_us: int = 1_000_000, max_us: int = 86_400_000_000) -> int:
-    """Time-chunk width that gives the busiest key about ``rows_per_chunk`` rows per chunk.
+    """Time-chunk width that gives the busiest key about ``rows_per_chunk`` rows in its densest chunks.
 
-    One small aggregate finds the key with most rows and its time span; the
-    width is that span divided into ``count / rows_per_chunk`` chunks, kept
-    between ``min_us`` and ``max_us``.  Quieter keys get fewer rows per chunk.
+    One small aggregate finds the key with most rows; only if these exceed one
+    chunk, a second one sizes the chunks from that key's times.  The width is
+    kept between ``min_us`` and ``max_us``.  Quieter keys get fewer rows per chunk.
     """
-    us = F.unix_micros(F.col(ts))
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min(us).alias("lo"), F.max(us).alias("hi"))
-    top = per_key.orderBy(F.desc("n")).select("n", "lo", "hi").first()
-    if not top or not top.n:
-        return max_us
-    chunks = max(1, -(-int(top.n) // rows_per_chunk))
-    width = (int(top.hi) - int(top.lo) + 1) // chunks
-    return int(min(max_us, max(min_us, width)))
+    if keys:
+        top = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).orderBy(F.desc("_n")).first()
+        if top is None or top["_n"] <= rows_per_chunk:
+            return max_us
+        for k in keys:
+            df = df.where(F.col(k).eqNullSafe(F.lit(top[k])))
+    width = _dense_width(df, F.unix_micros(F.col(ts)), rows_per_chunk)
+    return max_us if width is None else min(max_us, max(min_us, width))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eddy.functions.hashing import bitmap_offset
 from eddy.functions.time import bucket_index, duration_us, micros
-from eddy.operators.ordered import chunked_running
+from eddy.operators.ordered import chunked_running, hot_key_time_width
 
 
 def _with_window(df: DataFrame, ts: str, size_us: int) -> DataFrame:
@@ -47,16 +47,18 @@ def bitmap_visitors(df: DataFrame, ts: str, visitor: str, size: str = "1 hour")
 
 
 def running_bitmap_visitors(df: DataFrame, ts: str, visitor: str, size: str = "1 hour",
-                            chunk: str = "1 minute") -> DataFrame:
+                            chunk: str = "auto") -> DataFrame:
     """One row per input row: window_end, visitor, ts and visitors_so_far.
 
     ``visitors_so_far`` is the number of distinct bit offsets among the
     window's rows with time at or before the row's.  The first time of each
     (window, offset) is found by a grouped minimum; the count of those first
-    times up to each row is a running sum split into chunks of ``chunk``.
+    times up to each row is a running sum split into time chunks
+    of width ``chunk``, ``auto`` to size them from the busiest window.
     """
-    size_us, chunk_us = duration_us(size), duration_us(chunk)
+    size_us = duration_us(size)
     d = _with_window(df, ts, size_us).withColumn("_vs", F.col(visitor).cast("string")).withColumn("_off", bitmap_offset("_vs"))
+    chunk_us = hot_key_time_width(d, ["_w"], ts) if chunk == "auto" else duration_us(chunk)
     firsts = (d.groupBy("_w", "_off").agg(F.min(micros(ts)).alias("_t"))
                .groupBy("_w", "_t").agg(F.count(F.lit(1)).alias("_new")))
     rows = d.select("_w", F.col(visitor), F.col(ts), micros(ts).alias("_t"), F.lit(0).cast("long").alias("_new"),

@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from conftest import rows_of_spark
-from eddy.operators import detect, gating, lateness, sensors
+from eddy.operators import detect, gating, lateness, ordered, sensors
 from eddy.plans.orders import reconcile
 
 T0 = dt.datetime(2025, 6, 2)
@@ -242,3 +242,15 @@ def test_allowed_lateness_example(spark):
     out = lateness.lateness_emissions(lateness.classify(wm, "ts", "5 seconds", "5 seconds"), "key")
     first = sorted((x.events, x.is_update) for x in out.where(F.col("window_end") == at(5)).collect())
     assert first == [(1, False), (2, True)]
+
+
+def test_chunk_widths_follow_the_densest_rows(spark):
+    """A far-off id and a burst leave every chunk near the wanted size."""
+    ids = spark.range(10_000).union(spark.sql("SELECT 4000000000000000000L AS id"))
+    width = ordered.id_chunk_width(ids, "id", rows_per_chunk=1000)
+    assert ids.groupBy(ordered.id_chunk(F.col("id"), width)).count().agg(F.max("count")).first()[0] <= 1300
+    burst = spark.range(10_000).select(F.lit("k").alias("k"), F.timestamp_seconds(
+        F.when(F.col("id") < 5000, F.col("id") * 1000).otherwise(F.col("id") + 5_000_000)).alias("ts"))
+    width = ordered.hot_key_time_width(burst, ["k"], "ts", rows_per_chunk=1000)
+    assert burst.groupBy(ordered.time_chunk(F.col("ts"), width)).count().agg(F.max("count")).first()[0] <= 1300
+    assert ordered.hot_key_time_width(burst.limit(0), ["k"], "ts") == ordered.hot_key_time_width(burst, ["k"], "ts")
