@@ -19,6 +19,8 @@ TOXICITY_THRESHOLD = 0.5
 SHINGLE_WORDS, MOST_BITS = 3, 3
 N_SHARDS = 40
 PASSAGE_WORDS = 10
+#: A credential in more repositories and of more owners than these is widely shared; edited copies of one document stay below.
+FEW_REPOSITORIES, FEW_OWNERS = 4, 2
 SEQUENCE_TOKENS = 2048
 
 
@@ -86,5 +88,5 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document; each document is a repository, owned by its source."""
-    found = secret_scan.scan_secrets(table(spark, data_dir, "documents"), repository="doc_id", owner="source")
+    found = secret_scan.scan_secrets(table(spark, data_dir, "documents"), "doc_id", "source", FEW_OWNERS, FEW_REPOSITORIES)
     return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base", 256).alias("base_sha256"), "spans", "n_live", "n_copied")

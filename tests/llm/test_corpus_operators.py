@@ -291,3 +291,15 @@ def test_secrets(spark, sf001, documents, odd, empty):
     two_owners = secret_scan.scan_secrets(odd, "source", "doc_id").filter("doc_id in (7, 8)").collect()
     assert [(r.n_live, r.n_copied) for r in one_owner] == [(1, 0)] * 2 and [(r.n_live, r.n_copied) for r in two_owners] == [(0, 1)] * 2
     assert secret_scan.scan_secrets(odd, "lang", "source").count() == 13 and secret_scan.scan_secrets(empty, "lang", "source").count() == 0
+
+
+def test_widely_shared_secrets(spark):
+    # All credentials here are made up for the test.
+    rows = [(k, "password = copied-with-its-page", f"s{k}") for k in range(3)]
+    rows += [(10 + k, f"note {k}: token = one-owner-uses-it", "s9") for k in range(4)] + [(14, "note 0: token = one-owner-uses-it", "s1")]
+    rows += [(20 + k, f"page {k}: secret = out-of-the-manual", f"s{k}") for k in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: (r.n_live, r.n_copied) for r in secret_scan.scan_secrets(docs, "doc_id", "source", max_owners=2, max_repositories=3).collect()}
+    assert got == {i: (0, 1) if i >= 20 else (1, 0) for i, _, _ in rows}
+    few = {r.doc_id: r.n_live for r in secret_scan.scan_secrets(docs, "doc_id", "source", max_owners=2, max_repositories=4).collect()}
+    assert set(few.values()) == {1}
