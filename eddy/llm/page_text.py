@@ -25,13 +25,20 @@ from pyspark.sql import functions as F
 
 from eddy.llm.labelled_pages import labelled_pages
 
+#: Formulas and drawings, whose text is shown with the line they stand in.
+DRAWN = frozenset("""math annotation annotation-xml maction menclose merror mfenced mfrac mglyph mi mlabeledtr mmultiscripts mn mo mover
+mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics
+svg animate animatemotion animatetransform circle clippath defs desc ellipse filter foreignobject g image line lineargradient marker mask
+metadata mpath path pattern polygon polyline radialgradient rect set stop switch symbol text textpath tspan use view""".split())
 #: Elements that are part of the line of text around them.
-INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small
+INLINE = DRAWN | frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small
 span strike strong sub sup time tt u var wbr br""".split())
+#: Inline elements that are set apart from the text before them.
+APART = frozenset("annotation annotation-xml br desc mtd text".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never shown as text.
-HIDDEN = frozenset("head title script style noscript template iframe object svg math canvas audio video select textarea".split())
+HIDDEN = frozenset("title script style noscript template iframe object canvas audio video select textarea".split())
 #: Elements that end an open one of the same group when they start.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 HINTS = ("class", "id", "role")
@@ -50,16 +57,65 @@ class Node:
     linked: int = 0
 
 
-class TreeBuilder(HTMLParser):
-    """The nodes of a page, parents first; forgiving about tags left open or never opened."""
+class TagReader(HTMLParser):
+    """The tags and texts of a page in order, and where each hidden element among them ends.
+
+    A hidden element ends with its end tag.  If that is missing when the element
+    around it ends, it was left open, and already ended before the first block in it.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
+        self.found: list[tuple[str, str, list[tuple[str, str | None]]]] = []
+        self.ends: dict[int, int] = {}
+        self.open: list[tuple[str, int]] = []
+        self.count: Counter[str] = Counter()
+        self.without_block: list[int] = []
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        at = len(self.found)
+        self.found.append(("start", tag, attrs))
+        if tag in INLINE or tag in VOID:
+            return
+        if tag in HIDDEN:
+            self.without_block.append(at)
+        elif tag not in ("option", "optgroup"):
+            for k in self.without_block:
+                self.ends.setdefault(k, at)
+            self.without_block.clear()
+        self.open.append((tag, at))
+        self.count[tag] += 1
+
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.handle_starttag(tag, attrs)
+        if tag in HIDDEN:
+            self.handle_endtag(tag)
+
+    def handle_endtag(self, tag: str) -> None:
+        at = len(self.found)
+        self.found.append(("end", tag, []))
+        while self.count[tag]:
+            last, start = self.open.pop()
+            self.count[last] -= 1
+            if last == tag:
+                if tag in HIDDEN:
+                    self.ends[start] = at + 1
+                return
+            if last in HIDDEN:
+                self.ends.setdefault(start, at)
+
+    def handle_data(self, data: str) -> None:
+        self.found.append(("text", data, []))
+
+
+class TreeBuilder:
+    """The nodes of a page, parents first; forgiving about tags left open or never opened."""
+
+    def __init__(self) -> None:
         self.nodes = [Node(-1, "#page")]
         self.open = [("#page", 0)]
         self.count: Counter[str] = Counter()
         self.block = -1
-        self.hidden: list[str] = []
         self.links = 0
 
     def _close(self, tags: Iterable[str], until: frozenset[str] = frozenset()) -> None:
@@ -76,24 +132,14 @@ class TreeBuilder(HTMLParser):
         del self.open[k:]
         self.block = -1
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.hidden:
-            if tag == self.hidden[-1]:
-                self.hidden.append(tag)
-            elif tag != "body" or "head" not in self.hidden:
-                return
-            else:
-                self.hidden.clear()
-        if tag in HIDDEN:
-            self.hidden.append(tag)
-            return
+    def start(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE:
             self.links += tag == "a"
-            if tag == "br":
-                self.handle_data(" ")
+            if tag in APART:
+                self.text(" ")
             return
         self.block, self.links = -1, 0
-        if tag not in VOID:
+        if tag not in VOID and tag != "head":
             self._close({"p"})
             if tag in CLOSES:
                 self._close(CLOSES[tag], frozenset(("ul", "ol", "dl", "table")))
@@ -103,24 +149,14 @@ class TreeBuilder(HTMLParser):
             self.open.append((tag, len(self.nodes) - 1))
             self.count[tag] += 1
 
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
-        if tag in HIDDEN:
-            self.handle_endtag(tag)
-
-    def handle_endtag(self, tag: str) -> None:
-        if self.hidden:
-            if tag == self.hidden[-1]:
-                self.hidden.pop()
-        elif tag in INLINE:
+    def end(self, tag: str) -> None:
+        if tag in INLINE:
             self.links = max(0, self.links - (tag == "a"))
         else:
             self.block, self.links = -1, 0
             self._close({tag})
 
-    def handle_data(self, data: str) -> None:
-        if self.hidden:
-            return
+    def text(self, data: str) -> None:
         if self.block < 0:
             if not data.strip():
                 return
@@ -132,9 +168,22 @@ class TreeBuilder(HTMLParser):
 
 
 def page_nodes(html: str | None) -> list[Node]:
-    builder = TreeBuilder()
-    builder.feed(html or "")
-    builder.close()
+    reader = TagReader()
+    reader.feed(html or "")
+    reader.close()
+    builder, at = TreeBuilder(), 0
+    while at < len(reader.found):
+        kind, what, attrs = reader.found[at]
+        if kind == "start" and what in HIDDEN:
+            at = reader.ends.get(at, len(reader.found))
+            continue
+        if kind == "start":
+            builder.start(what, attrs)
+        elif kind == "end":
+            builder.end(what)
+        else:
+            builder.text(what)
+        at += 1
     return builder.nodes
 
 

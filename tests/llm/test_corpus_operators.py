@@ -231,6 +231,21 @@ def test_page_text(spark, sf001):
         assert r.text.count("\n") + 1 == sum(bool(re.sub("<[^>]*>?", "", b).strip()) for b in re.split("</?(?:p|h1)>", article))
 
 
+def test_text_around_and_in_unusual_elements():
+    model = page_text.fit(page_text.labelled_pages())
+    text = lambda html: page_text.main_text(html, model).split("\n")
+    first, second = "The first paragraph of this article says what it is about.", "The second one goes on for a while and then ends."
+    assert text(f"<article><p>{first}<p>So <math><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></math> holds.<p>{second}</article>") == [
+        first, "So E=mc2 holds.", second]
+    assert text(f"<article><p>{first} <svg><title>no</title><g><text>Height</text><text>Width</text></g></svg><p>{second}</article>") == [first + " Height Width", second]
+    assert text(f"<html><head><title>no</title><meta charset=utf-8><article><p>{first}<p>{second}</article>") == [first, second]
+    for tag in ("object", "video", "svg", "select", "canvas", "noscript"):
+        assert text(f"<article><p>{first}</p><{tag} id=x><p>{second}</p></article>") == [first, second]
+        assert text(f"<article><p>{first}</p><div><{tag} id=x></div><p>{second}</p></article>") == [first, second]
+    for tag in ("object", "video", "canvas", "noscript"):
+        assert text(f"<article><p>{first}</p><{tag}><p>Not shown.</p><div>Nor this.</div></{tag}><p>{second}</p></article>") == [first, second]
+
+
 def plain_passages(text, benchmark, size):
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", low(t))
     own, hit, items = words(text), set(), set()
