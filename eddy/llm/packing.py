@@ -9,8 +9,8 @@ executors then place every piece by its rank among those of its length.
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_left, insort
 from collections.abc import Iterator
-from itertools import count as numbers
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ def _fits(counts: np.ndarray, lengths: list[int]) -> int:
 
 
 def fillings(counts: np.ndarray, longest: int, capacity: int, branches: int) -> list[list[int]]:
-    """The best undominated ways to fill a sequence around ``longest``, least waste first.
+    """Up to ``branches`` good ways to fill a sequence around ``longest``, least waste first.
 
     Each begins with the longest piece that fits, or with one or two pieces
     that leave least room, and goes on with whatever still fits, longest first.
@@ -87,41 +87,65 @@ def least_sequences(counts: np.ndarray, capacity: int) -> int:
     return int((alone + beside + np.maximum(0, -((room - small) // capacity))).max())
 
 
+def best_fit_decreasing(counts: np.ndarray, capacity: int) -> list[tuple[list[int], int]]:
+    """Fillings and how many sequences get each, when every piece, longest first, goes where least room is left.
+
+    The sequence that gets a piece then has least room itself, so it takes all
+    pieces of that length that fit, and equal sequences are filled together.
+    """
+    groups: list[tuple[int, int, tuple[tuple[int, int], ...]]] = []  # room, sequences, and length and number of the pieces in each
+    for length in np.flatnonzero(counts)[::-1].tolist():
+        left = int(counts[length])
+        filled = []
+        while left:
+            k = bisect_left(groups, (length,))
+            room, times, own = groups.pop(k) if k < len(groups) else (capacity, left, ())
+            each = min(room // length, left)
+            used = min(times, left // each)
+            if own and used < times:
+                insort(groups, (room, times - used, own))
+            filled.append((room - each * length, used, (*own, (length, each))))
+            left -= used * each
+        for group in filled:
+            insort(groups, group)
+    return [([length for length, n in own for _ in range(n)], times) for _, times, own in groups]
+
+
 def plan(counts: np.ndarray, capacity: int, steps: int = SEARCH_STEPS) -> list[tuple[list[int], int]]:
     """Fillings and how many sequences get each, so that all pieces are placed.
 
-    ``counts[n]`` is the number of pieces of length ``n``.  Bin completion by
-    branch and bound: the longest remaining piece is completed by each of its
-    best fillings in turn, for as many sequences as the pieces allow.  A branch
-    ends when its waste can't lead to fewer sequences than the best solution so
-    far.  The first descent, which always takes the best fit, gives the first
-    solution; the search ends when it meets the lower bound, or after ``steps``
-    fillings.
+    ``counts[n]`` is the number of pieces of length ``n``.  Best-fit decreasing
+    gives the first solution.  If it needs more sequences than the lower bound,
+    bin completion by branch and bound looks for a better one: the longest
+    remaining piece is completed by each of a few good fillings in turn, for as
+    many sequences as the pieces allow.  A branch ends when its waste can't lead
+    to fewer sequences than the best solution so far.  The search ends when it
+    meets the lower bound, or ``steps`` fillings after its first descent.
     """
     least = least_sequences(counts, capacity)
     left = counts.astype(np.int64).copy()
     size = int((left * np.arange(len(left))).sum())
-    best: list[tuple[list[int], int]] = []
-    best_n, path, n, waste = None, [], 0, 0
+    best = best_fit_decreasing(counts, capacity)
+    best_n = sum(times for _, times in best)
+    path: list[tuple[list[int], int]] = []
     frames: list[list[list[int]]] = []
-    for step in numbers():
+    n, waste, taken, first_descent = 0, 0, 0, True
+    while best_n > least and taken <= steps:
         lengths = np.flatnonzero(left)
-        if not len(lengths):
-            if best_n is None or n < best_n:
-                best, best_n = list(path), n
-            if best_n <= least:
-                return best
-        hopeless = best_n is not None and waste > (best_n - 1) * capacity - size
-        frames.append(fillings(left, int(lengths[-1]), capacity, 3 if best_n is None or step < steps else 1)[::-1]
-                      if len(lengths) and not hopeless else [])
+        if not len(lengths) and n < best_n:
+            best, best_n = list(path), n
+        hopeless = waste > (best_n - 1) * capacity - size
+        frames.append(fillings(left, int(lengths[-1]), capacity, 3)[::-1] if len(lengths) and not hopeless else [])
+        first_descent = first_descent and bool(frames[-1])
         while frames and not frames[-1]:  # go back to the last choice
             frames.pop()
             if path:
                 own, times = path.pop()
                 np.add.at(left, own, times)
                 n, waste = n - times, waste - times * (capacity - sum(own))
-        if not frames or best_n is not None and step > steps:
-            return best
+        if not frames:
+            break
+        taken += not first_descent
         own = frames[-1].pop()
         times = _fits(left, own)
         np.add.at(left, own, -times)

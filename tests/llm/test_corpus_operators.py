@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 import zlib
+from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -207,12 +208,34 @@ def check_packed(rows, texts, capacity):
     return len(sequences)
 
 
+def plain_best_fit(lengths, capacity):
+    """How many sequences are used when the pieces, longest first, each go where least room is left."""
+    rooms = []
+    for n in sorted(lengths, reverse=True):
+        k = bisect_left(rooms, n)
+        insort(rooms, (rooms.pop(k) if k < len(rooms) else capacity) - n)
+    return len(rooms)
+
+
+def test_packing_is_never_worse_than_best_fit():
+    rng = np.random.default_rng(1)
+    for _ in range(60):
+        capacity = int(rng.integers(8, 200))
+        lengths = rng.integers(1, capacity + 1, int(rng.integers(1, 300)))
+        counts = np.bincount(lengths, minlength=capacity + 1)
+        found = packing.plan(counts, capacity, steps=100)
+        assert sum((times * np.bincount(own, minlength=capacity + 1) for own, times in found), 0 * counts).tolist() == counts.tolist()
+        assert all(sum(own) <= capacity for own, _ in found)
+        assert sum(times for _, times in found) <= plain_best_fit(lengths.tolist(), capacity)
+
+
 def test_packing(spark, sf001, documents, odd, empty):
     rows = jobs.packed_sequences(spark, sf001).collect()
     used = check_packed(rows, [(i, r.text) for i, r in documents.items()], 2048)
     counts = Counter(r.length for r in rows)
     least = packing.least_sequences(np.array([counts[k] for k in range(2049)]), 2048)
     assert least <= used <= 1.12 * least
+    assert used <= plain_best_fit([r.length for r in rows], 2048)
     check_packed(packing.pack(odd, jobs.default_tokenizer(), 64).collect(), [(r.doc_id, r.text) for r in odd.collect()], 64)
     assert packing.pack(empty, jobs.default_tokenizer()).count() == 0
 
