@@ -38,7 +38,7 @@ class Passages:
 
     terms: dict[bytes, int]
     windows: list[tuple[np.ndarray, np.ndarray]]
-    items: list[str]
+    items: list[str | None]
 
 
 def passages(benchmark: DataFrame, window: int) -> Passages:
@@ -51,9 +51,9 @@ def passages(benchmark: DataFrame, window: int) -> Passages:
     if (benchmark.agg(F.sum(text_words)).first()[0] or 0) > MAX_BENCHMARK_WORDS:
         raise ValueError("the benchmark is too large to send to every task; pass it in parts")
     terms: dict[bytes, int] = {}
-    items: list[str] = []
+    items: list[str | None] = []
     by_length: dict[int, tuple[list, list]] = {}
-    for item_id, text in benchmark.select(F.col("item_id").cast("string"), "text").filter("item_id is not null").toLocalIterator():
+    for item_id, text in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
         ids = [terms.setdefault(w, len(terms)) for w in words(text)]
         size = min(window, len(ids))
         for k in range(len(ids) - size + 1 if ids else 0):
@@ -128,7 +128,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop:
     ``near_items`` (ids of the benchmark items with an exact occurrence, and of
     those with one where each word may be up to ``slop`` places off).  Null
     texts have no words; repeated rows come back as often as they are given;
-    items with a null id or no words are never found.
+    items without words are never found.  Items with a null id count in
+    ``n_hit`` like any other, but are in neither list.
     """
     found = passages(benchmark, window)
     index = written(build_index(docs, found, gap=window + slop), "passage-index")
@@ -156,6 +157,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop:
                         starts = look_up(rows[k], lists, 0)
                         np.add.at(cover, starts, 1)
                         np.add.at(cover, starts + len(rows[k]), -1)
+                        if items[owners[k]] is None:
+                            continue
                         for where, sets in ((close, near), (starts, exact)):
                             for d in np.unique(np.searchsorted(begins, np.maximum(where, 0), "right") - 1).tolist():
                                 sets[d].add(items[owners[k]])

@@ -307,6 +307,16 @@ def test_passages_in_odd_rows(spark, odd, empty):
     assert decontamination.find_passages(empty, benchmark).count() == 0
 
 
+def test_passages_of_items_without_id(spark, odd):
+    benchmark = spark.createDataFrame([(None, "b c d"), (1, "a b c")], "item_id long, text string")
+    rows = decontamination.find_passages(odd.filter("doc_id = 1"), benchmark, window=3).collect()
+    assert [(r.n_hit, r["items"], r.near_items) for r in rows] == [(4, ["1"], ["1"])]
+    unnamed = benchmark.filter("item_id is null")
+    rows = decontamination.find_passages(odd.filter("doc_id = 1"), unnamed, window=3).collect()
+    assert [(r.n_hit, r["items"], r.near_items) for r in rows] == [(3, [], [])]
+    assert decontamination.drop_contaminated(odd.filter("doc_id = 1"), unnamed, window=3).count() == 0
+
+
 def plain_secrets(text):
     """Base spans found step by step."""
     spans = [(m.start(), 0, m.end()) for m in re.finditer(
