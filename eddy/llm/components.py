@@ -26,7 +26,7 @@ def _hook(edges: DataFrame, all_neighbours: bool) -> DataFrame:
 
 
 def connected(edges: DataFrame) -> DataFrame:
-    """``node`` and ``top``, the smallest node of its component, for every node that has an edge.
+    """``node`` and ``top``, the smallest node of its component, for every node that isn't its component's smallest.
 
     ``edges`` has two long columns, ``a`` and ``b``; direction, repeats and
     loops don't matter.  Large-star and small-star steps alternate until all

@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import decontamination, exact_dedup, packing, page_text, quality, secret_scan, sharding, simhash, toxicity, url_filters
+from eddy.llm import (collocations, decontamination, exact_dedup, minhash, packing, page_text, quality, secret_scan, sharding, simhash,
+                      spelling, toxicity, url_filters)
 
 #: Sections of the web that the crawl takes or leaves: host and start of the path.
 URL_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block"))
@@ -22,6 +23,8 @@ PASSAGE_WORDS = 10
 #: A credential in more repositories and of more owners than these is widely shared; edited copies of one document stay below.
 FEW_REPOSITORIES, FEW_OWNERS = 4, 2
 SEQUENCE_TOKENS = 2048
+#: One in so many words loses a letter before spellings are grouped, which plants errors with a known answer.
+DAMAGED_WORDS = 31
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -90,3 +93,18 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document; each document is a repository, owned by its source."""
     found = secret_scan.scan_secrets(table(spark, data_dir, "documents"), "doc_id", "source", FEW_OWNERS, FEW_REPOSITORIES)
     return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base", 256).alias("base_sha256"), "spans", "n_live", "n_copied")
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words occur least without each other."""
+    return collocations.collocations(table(spark, data_dir, "documents"), most_words=3, least=10, covered_percent=50, top=2000)
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document whose shingle sets are alike, and whether it is the one that stays."""
+    return minhash.near_copies(table(spark, data_dir, "documents"), shingle=5, percent=85)
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every longer word and the more common spelling one letter away from it."""
+    return spelling.group_spellings(table(spark, data_dir, "documents"), shortest=7, least=2, times=10, drop_every=DAMAGED_WORDS)
