@@ -24,7 +24,8 @@ from eddy.llm.storage import written
 from eddy.llm.word_hashes import Words, find_words, kinds, mixed, portions
 
 TEXT_BYTES = kinds(b" \t", b".,;:!?\n\v\f\r")
-BUFFERED = 1 << 22
+BUFFERED = 1 << 21
+TEXT_PORTION = 2 << 20
 NO_LANGUAGE = "und"
 
 
@@ -92,25 +93,24 @@ def count_by_text(docs: DataFrame, known: list[np.ndarray]) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in portions(batch):
+            for part in portions(batch, TEXT_PORTION):
                 names, number, of_row = _languages(part)
                 words = find_words(part["text"], TEXT_BYTES)
-                all_words = np.bincount(number[words.rows], minlength=len(names)).tolist()
-                rows = [(lang, 0, b"", n) for lang, n in zip(names, all_words, strict=True)]
+                all_words = np.bincount(number[words.rows], minlength=len(names))
+                yield counted(names, np.arange(len(names)), 0, pa.array([""] * len(names)), all_words)
                 for size, at, keys in _candidates(words, of_row, shared.value, len(shared.value)):
                     while len(at):
                         _, first, group = np.unique(keys, return_index=True, return_inverse=True)
-                        same = words.same_text(at, at[first][group], size)
-                        same &= number[words.rows[at]] == number[words.rows[at[first]]][group]
-                        counts = np.bincount(group[same], minlength=len(first))
-                        rows += [(names[lang], size, words.text(k, size), n) for lang, k, n in
-                                 zip(number[words.rows[at[first]]].tolist(), at[first].tolist(), counts.tolist(), strict=True)]
+                        first = at[first]
+                        of_first = number[words.rows[first]]
+                        same = words.same_text(at, first[group], size) & (number[words.rows[at]] == of_first[group])
+                        yield counted(names, of_first, size, words.texts(first, size), np.bincount(group[same], minlength=len(first)))
                         at, keys = at[~same], keys[~same]  # other phrases with a fingerprint that is taken
-                columns = zip(*rows, strict=True)
-                yield pa.record_batch([pa.array(x, t) for x, t in zip(columns, (pa.string(), pa.int32(), pa.binary(), pa.int64()), strict=True)],
-                                      names=["lang", "size", "phrase", "n"]).cast(schema)
 
-    schema = pa.schema({"lang": pa.string(), "size": pa.int32(), "phrase": pa.string(), "n": pa.int64()})
+    def counted(names: list[str], lang: np.ndarray, size: int, phrases: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"lang": pa.array(names, pa.string()).take(pa.array(lang)), "size": pa.array(np.full(len(lang), size, np.int32)),
+                                "phrase": phrases, "n": pa.array(n.astype(np.int64))})
+
     counts = docs.mapInArrow(count, "lang string, size int, phrase string, n long")
     return counts.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
 

@@ -58,12 +58,12 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-def portions(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """``batch`` in slices of some 8 MB of text; a longer text is a slice of its own."""
-    sizes = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+def portions(batch: pa.RecordBatch, size: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of at most ``size`` bytes of text; a longer text is a slice of its own."""
+    sizes = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
     low = 0
     while low < len(batch):
-        limit = (sizes[low - 1] if low else 0) + PORTION_BYTES
+        limit = (sizes[low - 1] if low else 0) + size
         high = max(low + 1, int(np.searchsorted(sizes, limit, "right")))
         yield batch.slice(low, high - low)
         low = high
@@ -99,10 +99,18 @@ class Words:
                 size = size + 1 + self.sizes[at + n - 1]
             yield at, h
 
-    def text(self, first: int, n: int) -> bytes:
-        """``n`` words from number ``first`` on, with single spaces."""
-        return b" ".join([self.raw[s:s + size].tobytes() for s, size in
-                          zip(self.starts[first:first + n].tolist(), self.sizes[first:first + n].tolist(), strict=True)])
+    def texts(self, firsts: np.ndarray, n: int) -> pa.Array:
+        """The ``n`` words from each of ``firsts`` on, with single spaces between them."""
+        numbers = (firsts[:, None] + np.arange(n)).ravel()
+        sizes = self.sizes[numbers] + 1  # with the space behind
+        ends = np.cumsum(sizes)
+        places = np.arange(int(sizes.sum())) + np.repeat(self.starts[numbers] - ends + sizes, sizes)
+        letters = self.raw[np.minimum(places, len(self.raw) - 1)]
+        letters[ends - 1] = 32
+        last = np.zeros(len(letters), bool)
+        last[ends[n - 1::n] - 1] = True
+        offsets = np.concatenate([[0], ends[n - 1::n] - np.arange(1, len(firsts) + 1)]).astype(np.int32)
+        return pa.StringArray.from_buffers(len(firsts), pa.py_buffer(offsets), pa.py_buffer(letters[~last]))
 
     def same_text(self, a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         """Whether the ``n`` words from ``a`` on are the same, byte by byte, as those from ``b`` on."""

@@ -94,8 +94,8 @@ def test_phrases_that_share_a_fingerprint(spark, odd_rows, monkeypatch):
         firsts = at[np.unique(keys, return_index=True)[1]][np.unique(keys, return_inverse=True)[1]]
         same = words.same_text(at, firsts, n)
         assert 0 < same.sum() < len(at)
-        for k in range(0, len(at), 997):
-            assert same[k] == (words.text(int(at[k]), n) == words.text(int(firsts[k]), n))
+        own, other = words.texts(at, n).to_pylist(), words.texts(firsts, n).to_pylist()
+        assert same.tolist() == [x == y for x, y in zip(own, other, strict=True)]
     assert sum(r[3] for r in expected if r[1] == 0) == sum(r[3] for r in expected if r[1] == 1)
 
 
