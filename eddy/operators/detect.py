@@ -9,6 +9,7 @@ every key has few events.
 
 * :func:`consecutive` finds runs of n directly adjacent events passing a
   predicate within a time bound (overlapping matches all count).
+* :func:`match_steps` finds sequences of different steps, and those that ran out of time.
 * :func:`burst_after_first` is the deadline-based failed-login alert.
 * :func:`next_event_outcome` classifies an event by the very next one.
 * :func:`settled_checks` is the check-timer order-timeout report.
@@ -65,6 +66,42 @@ def consecutive(events: DataFrame, key: str, ts: str, seq: str, predicate: Colum
     return m.select(*cols)
 
 
+def match_steps(events: DataFrame, key: str, ts: str, seq: str, steps: list[Column], within: str, carry: list[str],
+                chunk: str | None = DEFAULT_CHUNK) -> DataFrame:
+    """Attempts of a key to go through ``steps``, one directly adjacent event for each, in less than ``within``.
+
+    Every event that passes the first step starts an attempt.  It is 'matched'
+    when each following event passes its step, and a 'timeout' when one is
+    missing or comes ``within`` or more after the first; another event that
+    comes sooner ends it without a row.  Output: key, ``first_<seq>``,
+    ``status``, ``steps_done`` and ``<c><i>`` for each carried column c and
+    step i, null for steps not done.
+
+    Each time chunk also gets the events up to ``within`` past its end, so an
+    event missing there is missing or late, and one window pass finds all
+    attempts.  ``chunk`` may be None if every key has few events.
+    """
+    n, within_us = len(steps), duration_us(within)
+    passed = [F.coalesce(c, F.lit(False)).alias(f"_ok{i}") for i, c in enumerate(steps, 1)]
+    event = F.struct(*passed, *[F.col(c).alias(c) for c in sorted({ts, seq, *carry})])
+    if chunk is None:
+        d = events.select(key, event.alias("_s1"), F.lit(0).alias("_own"), F.lit(0).alias("_chunk"))
+    else:
+        width = _width(events, key, ts, chunk)
+        own, first = (time_chunk(F.timestamp_micros(micros(ts) - back), width) for back in (0, within_us))
+        d = events.select(key, event.alias("_s1"), own.alias("_own"), F.explode(F.sequence(first, own)).alias("_chunk"))
+    w = Window.partitionBy(key, "_chunk").orderBy(f"_s1.{ts}", f"_s1.{seq}")
+    d = d.select("*", *[F.lead("_s1", i - 1).over(w).alias(f"_s{i}") for i in range(2, n + 1)])
+    outcome = F.struct(F.lit("matched").alias("status"), F.lit(n).alias("done"))
+    for i in range(n, 1, -1):
+        late = F.col(f"_s{i}").isNull() | (micros(f"_s{i}.{ts}") - micros(f"_s1.{ts}") >= within_us)
+        outcome = (F.when(late, F.struct(F.lit("timeout").alias("status"), F.lit(i - 1).alias("done")))
+                   .when(F.col(f"_s{i}._ok{i}"), outcome))
+    found = d.where((F.col("_own") == F.col("_chunk")) & F.col("_s1._ok1")).withColumn("_end", outcome).where("_end IS NOT NULL")
+    return found.select(key, F.col(f"_s1.{seq}").alias(f"first_{seq}"), "_end.status", F.col("_end.done").alias("steps_done"),
+                        *[F.when(F.col("_end.done") >= i, F.col(f"_s{i}.{c}")).alias(f"{c}{i}") for c in carry for i in range(1, n + 1)])
+
+
 def burst_after_first(events: DataFrame, key: str, ts: str, seq: str, is_fail: Column,
                       is_success: Column, wait: str, min_failures: int,
                       chunk: str | None = DEFAULT_CHUNK) -> DataFrame:

@@ -8,7 +8,7 @@ scans each window in time chunks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eddy.functions.hashing import bitmap_offset
@@ -84,3 +84,18 @@ def sketch_visitors(df: DataFrame, ts: str, visitor: str, size: str = "1 hour",
     g = _with_window(df, ts, size_us).groupBy("_w").agg(F.approx_count_distinct(visitor, rsd).alias("visitors"))
     return g.select(_end(size_us), F.col("visitors").cast("long"))
 
+
+def store_summaries(views: DataFrame, ts: str, user: str, path: str, precision: int = 14) -> None:
+    """Append a summary of each hour's distinct users to the table at ``path``: hour, users (a sketch).
+
+    A sketch takes at most ``2 ** precision`` bytes or so, however many views an
+    hour has.  Later views of an hour add another summary of it; older views
+    are never read again, and storing some twice changes no estimate.
+    """
+    hours = views.groupBy(F.date_trunc("hour", F.col(ts)).alias("hour")).agg(F.hll_sketch_agg(user, precision).alias("users"))
+    hours.write.mode("append").parquet(path)
+
+
+def estimate_visitors(summaries: DataFrame, span: Column, name: str) -> DataFrame:
+    """Distinct users in each ``span`` of the hours in ``summaries``, from these alone: ``name`` and visitors."""
+    return summaries.groupBy(span.alias(name)).agg(F.hll_sketch_estimate(F.hll_union_agg("users")).alias("visitors"))

@@ -137,6 +137,16 @@ def login_fail_pattern(spark: SparkSession, data_dir: str, within: str = "10 sec
                     *[f"ip{i}" for i in range(1, n + 1)])
 
 
+def guessed_login_pattern(spark: SparkSession, data_dir: str, steps: tuple[str, ...] = ("fail", "fail", "success"),
+                          within: str = "10 seconds") -> DataFrame:
+    """Logins that may have been guessed: two failures and then a success, and attempts that ran out of time."""
+    m = detect.match_steps(_logins(spark, data_dir), "user_id", "ts", "seq", [F.col("event_type") == s for s in steps],
+                           within, carry=["ts", "ip"])
+    numbers = range(1, len(steps) + 1)
+    last_ip = F.get(F.array(*[f"ip{i}" for i in numbers]), F.col("steps_done") - 1)
+    return m.select("user_id", "first_seq", "status", "steps_done", *[f"ts{i}" for i in numbers], last_ip.alias("last_ip"))
+
+
 def login_fail_alert(spark: SparkSession, data_dir: str, wait: str = "5 seconds",
                      min_failures: int = 2) -> DataFrame:
     """Failures within ``wait`` of a segment's first failure, with no success by then, reaching the minimum."""
@@ -252,3 +262,18 @@ GROUP BY g.user_id, g.deadline HAVING count(*) >= 2
 LOGIN_IP_HISTORY_DUCKDB = """
 SELECT user_id, list(ip ORDER BY ts, seq) AS ips FROM login_events WHERE ip IS NOT NULL GROUP BY user_id
 """
+
+GUESSED_LOGIN_DUCKDB = """
+WITH e AS (SELECT *, lead(event_type) OVER w AS type2, lead(event_type, 2) OVER w AS type3, lead(ts) OVER w AS t2,
+                  lead(ts, 2) OVER w AS t3, lead(ip) OVER w AS ip2, lead(ip, 2) OVER w AS ip3
+           FROM login_events WINDOW w AS (PARTITION BY user_id ORDER BY ts, seq)),
+s AS (SELECT *, CASE WHEN t2 IS NULL OR t2 - ts >= INTERVAL 10 SECOND THEN 1
+                     WHEN type2 <> 'fail' THEN NULL
+                     WHEN t3 IS NULL OR t3 - ts >= INTERVAL 10 SECOND THEN 2
+                     WHEN type3 = 'success' THEN 3 END AS done
+      FROM e WHERE event_type = 'fail')
+SELECT user_id, seq AS first_seq, CASE WHEN done = 3 THEN 'matched' ELSE 'timeout' END AS status, done AS steps_done,
+       ts AS ts1, CASE WHEN done >= 2 THEN t2 END AS ts2, CASE WHEN done = 3 THEN t3 END AS ts3,
+       CASE done WHEN 1 THEN ip WHEN 2 THEN ip2 ELSE ip3 END AS last_ip
+FROM s WHERE done IS NOT NULL
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from eddy.functions.hashing import register_hash_functions
 from eddy.functions.time import bucket_index, duration_us, micros
 from eddy.operators import gating, sensors, windows
+from eddy.operators.aggregates import MEAN, UserAggregate, partial_states, register_aggregate
 from eddy.operators.ordered import chunked_running, id_chunk, id_chunk_width
 from eddy.operators.ranking import top_n
 from eddy.operators.udf import map_with_task_setup
@@ -228,6 +229,15 @@ def min_max_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.min_max_changelog(_readings(spark, data_dir))
 
 
+def plant_hourly_mean(spark: SparkSession, data_dir: str, aggregate: UserAggregate = MEAN, size: str = "1 hour") -> DataFrame:
+    """The whole plant's temperatures per hour under an aggregate that the user writes, here their mean."""
+    end = F.timestamp_micros((bucket_index(micros("ts"), duration_us(size)) + 1) * duration_us(size))
+    hours = _readings(spark, data_dir).select(end.alias("window_end"), "temperature")
+    register_aggregate(spark, "plant_temperature", aggregate)
+    return spark.sql("SELECT window_end, plant_temperature_merged(state) AS avg_temperature FROM {states} GROUP BY window_end",
+                     states=partial_states(hours, ["window_end"], "temperature", aggregate))
+
+
 # ---------------------------------------------------------------- alerts
 
 def temp_jump(spark: SparkSession, data_dir: str, threshold: float = 1.7) -> DataFrame:
@@ -394,7 +404,7 @@ def co_flat_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table readings and parsed queue readings merged into one stream, duplicates kept."""
     table = _readings(spark, data_dir).select(F.lit("table").alias("source"), "sensor_id", "ts", "temperature")
-    queue = parse_sensor_csv(topic_values(read_table(spark, data_dir, "topic_records"), SENSOR_CSV_TOPIC)).accepted
+    queue = parse_sensor_csv(topic_values(read_table(spark, data_dir, "topic_records"), SENSOR_CSV_TOPIC)).accepted.where("ts IS NOT NULL")
     return table.unionByName(queue.select(F.lit("queue").alias("source"), "sensor_id", "ts", "temperature"))
 
 
@@ -697,3 +707,20 @@ SELECT 'sensor' AS index, seq::VARCHAR AS doc_id,
        || ')"}' AS source
 FROM sensor_readings
 """
+
+PLANT_HOURLY_MEAN_DUCKDB = """
+SELECT time_bucket(INTERVAL 1 HOUR, ts) + INTERVAL 1 HOUR AS window_end, avg(temperature) AS avg_temperature
+FROM sensor_readings GROUP BY ALL
+"""
+
+# Each value that enters or leaves a sensor's two highest, found from the two highest before and after every reading.
+TOP2_CHANGES_DUCKDB = """
+WITH v AS (SELECT sensor_id, seq, temperature AS t, list_sort(array_agg(temperature) OVER (
+             PARTITION BY sensor_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 'DESC')[1:2] AS top
+           FROM sensor_readings WHERE temperature IS NOT NULL),
+p AS (SELECT *, lag(top) OVER (PARTITION BY sensor_id ORDER BY seq) AS before FROM v),
+r AS (SELECT *, unnest([1, 2]) AS rank FROM p)
+SELECT seq, op, sensor_id, rank::INTEGER AS rank, CASE op WHEN '-' THEN before[rank] ELSE top[rank] END AS temperature
+FROM r, (VALUES ('-'), ('+')) o(op)
+WHERE before[rank] IS DISTINCT FROM top[rank] AND (op = '+' OR before[rank] IS NOT NULL)
+"""

@@ -77,6 +77,13 @@ def unique_visitors(spark: SparkSession, data_dir: str, size: str = "1 hour") ->
     return visitors.exact_visitors(page_views(read_table(spark, data_dir, "user_behavior")), "ts", "user_id", size)
 
 
+def daily_visitors_merged(spark: SparkSession, data_dir: str, summaries: str | None = None) -> DataFrame:
+    """Distinct visitors per day, estimated from small hourly summaries that are kept in the table ``summaries``."""
+    path = summaries or scratch_path(spark, "hourly_visitors")
+    visitors.store_summaries(page_views(read_table(spark, data_dir, "user_behavior")), "ts", "user_id", path)
+    return visitors.estimate_visitors(spark.read.parquet(path), F.to_date("hour"), "day")
+
+
 def unique_visitors_bitmap(spark: SparkSession, data_dir: str, size: str = "1 hour") -> DataFrame:
     """Hourly visitors as distinct offsets of a 2^29-bit map under one string hash."""
     return visitors.bitmap_visitors(page_views(read_table(spark, data_dir, "user_behavior")), "ts", "user_id", size)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddy.functions.tables import QUERY_PARAMETER, query_parameters, register_table_function
 from eddy.functions.time import bucket_index, duration_us, micros
 from eddy.operators import lateness, ranking
 from eddy.operators.ordered import id_chunk, id_chunk_width
@@ -59,6 +60,14 @@ def hot_urls(spark: SparkSession, data_dir: str, size: str = "10 minutes", slide
     return stored(result, output or scratch_path(spark, "hot_urls"))
 
 
+def request_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The query parameters of every accepted request, one row each, through a table function called from SQL."""
+    register_table_function(spark, "query_parameters", query_parameters, QUERY_PARAMETER)
+    requests = parse_access_log(read_table(spark, data_dir, "access_log")).accepted
+    return spark.sql("SELECT line_no, p.* FROM {requests}, LATERAL query_parameters(url) p",
+                     requests=requests.where(F.contains("url", F.lit("?"))).select("line_no", "url"))
+
+
 # Independent statements of the results above in DuckDB's dialect, over views
 # named like the raw tables; the test suite checks the jobs against them.
 _PARSED_LOG_DUCKDB = """

@@ -100,9 +100,10 @@ def parse_sensor_csv(records: DataFrame, strict: bool = False) -> Parsed:
     """
     f = records.withColumn("_f", F.split(F.col("record_value"), ",", -1))
     g = [F.get(F.col("_f"), i) for i in range(3)]
-    ok = (F.size("_f") == 3) & (F.length(g[0]) > 0) & fits_timestamp(g[1], 1000) & g[2].rlike(DECIMAL_TEXT)
+    ok = (F.size("_f") == 3) & (F.length(g[0]) > 0) & fits_long(g[1]) & g[2].rlike(DECIMAL_TEXT)
     accepted = [F.col("kafka_partition"), F.col("kafka_offset"), g[0].alias("sensor_id"),
-                g[1].cast("long").alias("ts_ms"), F.timestamp_millis(g[1].cast("long")).alias("ts"),
+                g[1].cast("long").alias("ts_ms"),
+                F.when(fits_timestamp(g[1], 1000), F.timestamp_millis(g[1].cast("long"))).alias("ts"),
                 g[2].cast("double").alias("temperature")]
     rejected = [F.col("kafka_partition"), F.col("kafka_offset"), F.col("record_value")]
     p = _split_parsed(f, ok, accepted, rejected)

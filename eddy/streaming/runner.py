@@ -11,13 +11,16 @@ failure replaces its own earlier attempt and nothing is counted twice.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eddy.functions.time import duration_us
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -52,6 +55,29 @@ def run(stream: DataFrame, sink: str, checkpoint: str, output_mode: str = "appen
     start(stream, sink, checkpoint, output_mode).awaitTermination()
 
 
+def run_by_clock(stream: DataFrame, sink: str, checkpoint: str, wait: str, every: str = "1 second") -> None:
+    """Process what is available now, and stay until timers set up to ``wait`` ahead on the engine's clock have fired.
+
+    ``wait`` is a duration such as ``10 seconds``.
+    """
+    query = start(stream, sink, checkpoint, available_now=False, processing_time=every)
+    due = time.time() + duration_us(wait) / 1e6
+    try:
+        while query.isActive:
+            batches = query.recentProgress
+            for batch in batches:
+                began = datetime.fromisoformat(batch["timestamp"]).timestamp()
+                if batch["numInputRows"]:
+                    due = max(due, began + (batch["durationMs"]["triggerExecution"] / 1e3) + duration_us(wait) / 1e6)
+            if batches and not batches[-1]["numInputRows"] and began > due:
+                break  # this batch found no new rows and began when every timer was due
+            time.sleep(0.2)
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def start_each(stream: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str,
                output_mode: str = "append", available_now: bool = True) -> StreamingQuery:
     """Start ``stream`` with ``each`` called on every micro-batch and its number."""
