@@ -98,4 +98,6 @@ def store_summaries(views: DataFrame, ts: str, user: str, path: str, precision:
 
 def estimate_visitors(summaries: DataFrame, span: Column, name: str) -> DataFrame:
     """Distinct users in each ``span`` of the hours in ``summaries``, from these alone: ``name`` and visitors."""
-    return summaries.groupBy(span.alias(name)).agg(F.hll_sketch_estimate(F.hll_union_agg("users")).alias("visitors"))
+    merged = summaries.groupBy(span.alias(name)).agg(F.hll_union_agg("users").alias("users"))
+    # Merged with itself, a sketch is read by its contents alone and not by the order in which they came.
+    return merged.select(name, F.hll_sketch_estimate(F.hll_union("users", "users")).alias("visitors"))

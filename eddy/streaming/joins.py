@@ -29,9 +29,11 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, rig
 def window_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str, size: str,
                 delay: str = DEFAULT_DELAY) -> DataFrame:
     """Pairs of equal ``key`` in the same tumbling window, with its ``window_end``."""
-    a = left.withWatermark(left_ts, delay).withColumn("_window", F.window(left_ts, size))
-    b = right.withWatermark(right_ts, delay).withColumn("_window", F.window(right_ts, size))
-    return a.join(b, [key, "_window"]).withColumn("window_end", F.col("_window.end")).drop("_window")
+    # The window is the one column with a watermark that Spark accepts on either side, so the times travel as numbers.
+    a, b = (feed.withWatermark(ts, delay).withColumn("_window", F.window(ts, size)).withColumn(ts, F.unix_micros(ts))
+            for feed, ts in ((left, left_ts), (right, right_ts)))
+    pairs = a.join(b, [key, "_window"]).withColumns({ts: F.timestamp_micros(ts) for ts in (left_ts, right_ts)})
+    return pairs.withColumn("window_end", F.col("_window.end")).drop("_window")
 
 
 def payment_pairs(orders: DataFrame, receipts: DataFrame, within: str = "5 seconds", delay: str = DEFAULT_DELAY) -> DataFrame:

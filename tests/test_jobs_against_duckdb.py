@@ -69,6 +69,8 @@ JOBS = [
     ("visits", "takeover_purchases", "TAKEOVER_PURCHASES_DUCKDB"),
     ("visits", "hourly_shop_report", "HOURLY_SHOP_REPORT_DUCKDB"),
     ("clickstream", "clickstream_table", "CLICKSTREAM_TABLE_DUCKDB"),
+    ("sensors", "plant_hourly_mean", "PLANT_HOURLY_MEAN_DUCKDB"),
+    ("orders", "guessed_login_pattern", "GUESSED_LOGIN_DUCKDB"),
     ("text", "word_count", "WORD_COUNT_DUCKDB"),
     ("text", "split_words_lateral", "SPLIT_WORDS_LATERAL_DUCKDB"),
     ("text", "split_words_left", "SPLIT_WORDS_LEFT_DUCKDB"),

@@ -29,10 +29,12 @@ def records(spark, topic, values):
 def test_records_that_end_in_a_line_terminator_or_are_out_of_range_are_rejected(spark):
     clicks = ingest.parse_user_behavior(records(spark, "c", ["1,2,3,pv,1748822400", "1,2,3,pv,1748822400\r", "1,2,3,pv,9223372036854775807"]))
     times = ingest.parse_keyed_times(records(spark, "k", ["a 1748822400", "a 1748822400\n", "a -9223372036854775808"]))
-    csv = ingest.parse_sensor_csv(records(spark, "s", ["s,1748822400000,1.1", "s,1748822400000,1.1\r", "s,9223372036854775807,1.1"]))
+    csv = ingest.parse_sensor_csv(records(spark, "s", ["s,1748822400000,1.1", "s,1748822400000,1.1\r", "s,9223372036854775808,1.1"]))
     for parsed in (clicks, times, csv):
         assert [r.kafka_offset for r in parsed.accepted.collect()] == [0] and parsed.rejected.count() == 2
         assert parsed.accepted.first().ts == datetime.datetime(2025, 6, 2)
+    latest = ingest.parse_sensor_csv(records(spark, "s", ["s,9223372036854775807,1.1"])).accepted.first()
+    assert (latest.ts_ms, latest.ts) == (9223372036854775807, None)
     line = "1.1.1.1 - 7 02/06/2025:00:00:01 +0000 GET /a \r"
     logs = ingest.parse_access_log(spark.createDataFrame([(1, line)], "line_no long, line string"))
     assert logs.accepted.first().url == "/a"
