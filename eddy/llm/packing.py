@@ -9,7 +9,7 @@ executors then place every piece by its rank among those of its length.
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from eddy.llm.storage import written
 from eddy.llm.token_ids import WordwiseEncoder
 
-SEARCH_STEPS = 3_000
+SEARCH_STEPS = 20_000
 
 
 def _fits(counts: np.ndarray, lengths: list[int]) -> int:
@@ -31,46 +31,52 @@ def _fits(counts: np.ndarray, lengths: list[int]) -> int:
     return int((counts[used] // need[used]).min())
 
 
-def fillings(counts: np.ndarray, longest: int, capacity: int, branches: int) -> list[list[int]]:
-    """Up to ``branches`` good ways to fill a sequence around ``longest``, least waste first.
-
-    Each begins with the longest piece that fits, or with one or two pieces
-    that leave least room, and goes on with whatever still fits, longest first.
-    A filling that another covers piece by piece with longer ones is left out.
+def _dominated(own: list[int], free: list[int], room: int) -> bool:
+    """Whether some of ``own`` but its first could make way for one longer, or as long, piece of ``free``, or none need to."""
+    single, several = 1, 0  # bit s: pieces of total length s; 0 and one piece, or more than one
+    ones = 0
+    for x in own[1:]:
+        several |= (several | ones) << x
+        ones |= 1 << x
+    single |= ones
+    for y in free:
+        shorter = (single | several) & ((1 << y) - 1)  # of total length below y
+        if shorter >> max(0, y - room) or several >> y & 1:
+            return True
+    return False
+
+
+def fillings(counts: np.ndarray, longest: int, capacity: int) -> Iterator[list[int] | None]:
+    """Every undominated way to fill a sequence around ``longest``, longer pieces first.
+
+    A filling is dominated when a piece that it leaves out fits in, or can take
+    the place of one shorter piece or of several that are no longer together:
+    what is left is then never harder to pack.  None stands for a dominated
+    filling, so that a caller can count how many were looked at.
     """
-    room = capacity - longest
-    lengths = np.flatnonzero(counts[:room + 1])
-
-    def filled(begin: tuple[int, ...]) -> list[int]:
-        own, left, k = [longest], room, len(lengths) - 1
-        for x in begin:
-            if own.count(x) < counts[x]:
-                own.append(x)
-                left -= x
-        while left > 0:
-            k = min(k, int(np.searchsorted(lengths, left, "right")) - 1)
-            while k >= 0 and own.count(int(lengths[k])) >= counts[lengths[k]]:
-                k -= 1
-            if k < 0:
-                break
-            own.append(int(lengths[k]))
-            left -= own[-1]
-        return own
-
-    if not len(lengths):
-        return [[longest]]
-    options = [filled(())]
-    if sum(options[0]) < capacity:
-        first = lengths[lengths * 2 >= room - lengths[0]]
-        second = lengths[np.maximum(np.searchsorted(lengths, room - first, "right") - 1, 0)]
-        gap = np.where(first + second <= room, room - first - second, room - first)
-        options += [filled((int(first[k]), int(second[k])) if first[k] + second[k] <= room else (int(first[k]),))
-                    for k in np.argsort(gap[::-1], kind="stable")[:2 * branches].tolist() for k in [len(first) - 1 - k]]
-    result: list[list[int]] = []
-    for own in sorted(options, key=lambda o: (capacity - sum(o), [-x for x in o])):
-        if not any(len(o) >= len(own) and all(x >= y for x, y in zip(o, own, strict=False)) for o in result):
-            result.append(own)
-    return result[:branches]
+    lengths = np.flatnonzero(counts[:capacity - longest + 1]).tolist()
+
+    def grow(own: list[int], most: int, room: int) -> Iterator[list[int] | None]:
+        for k in range(bisect_right(lengths, min(most, room)) - 1, -1, -1):
+            if own.count(lengths[k]) < counts[lengths[k]]:
+                yield from grow([*own, lengths[k]], lengths[k], room - lengths[k])
+        free = [x for x in lengths if own.count(x) < counts[x]]
+        if not free or free[0] > room:  # nothing more fits
+            yield None if _dominated(own, free, room) else own
+
+    yield from grow([longest], longest, capacity - longest)
+
+
+def _choices(counts: np.ndarray, longest: int, capacity: int) -> Iterator[tuple[list[int], int] | None]:
+    """Fillings, each for as many sequences as the pieces allow and for one alone."""
+    for own in fillings(counts, longest, capacity):
+        if own is None:
+            yield None
+            continue
+        most = _fits(counts, own)
+        yield own, most
+        if most > 1:
+            yield own, 1
 
 
 def least_sequences(counts: np.ndarray, capacity: int) -> int:
@@ -117,10 +123,10 @@ def plan(counts: np.ndarray, capacity: int, steps: int = SEARCH_STEPS) -> list[t
     ``counts[n]`` is the number of pieces of length ``n``.  Best-fit decreasing
     gives the first solution.  If it needs more sequences than the lower bound,
     bin completion by branch and bound looks for a better one: the longest
-    remaining piece is completed by each of a few good fillings in turn, for as
-    many sequences as the pieces allow.  A branch ends when its waste can't lead
-    to fewer sequences than the best solution so far.  The search ends when it
-    meets the lower bound, or ``steps`` fillings after its first descent.
+    remaining piece is completed by each undominated filling in turn.  A branch
+    ends when its waste can't lead to fewer sequences than the best solution so
+    far.  The search ends when no branch is left, so that no plan is better,
+    when it meets the lower bound, or after ``steps`` fillings.
     """
     least = least_sequences(counts, capacity)
     left = counts.astype(np.int64).copy()
@@ -128,28 +134,30 @@ def plan(counts: np.ndarray, capacity: int, steps: int = SEARCH_STEPS) -> list[t
     best = best_fit_decreasing(counts, capacity)
     best_n = sum(times for _, times in best)
     path: list[tuple[list[int], int]] = []
-    frames: list[list[list[int]]] = []
-    n, waste, taken, first_descent = 0, 0, 0, True
-    while best_n > least and taken <= steps:
+    frames: list[Iterator] = []
+    n, waste, taken = 0, 0, 0
+    while best_n > least:
         lengths = np.flatnonzero(left)
         if not len(lengths) and n < best_n:
             best, best_n = list(path), n
-        hopeless = waste > (best_n - 1) * capacity - size
-        frames.append(fillings(left, int(lengths[-1]), capacity, 3)[::-1] if len(lengths) and not hopeless else [])
-        first_descent = first_descent and bool(frames[-1])
-        while frames and not frames[-1]:  # go back to the last choice
-            frames.pop()
-            if path:
-                own, times = path.pop()
-                np.add.at(left, own, times)
-                n, waste = n - times, waste - times * (capacity - sum(own))
-        if not frames:
+        open_end = len(lengths) and waste <= (best_n - 1) * capacity - size
+        frames.append(_choices(left, int(lengths[-1]), capacity) if open_end else iter(()))
+        choice = None
+        while frames and choice is None and taken < steps:
+            taken += 1
+            try:
+                choice = next(frames[-1])
+            except StopIteration:  # go back to the last choice
+                frames.pop()
+                if path:
+                    own, times = path.pop()
+                    np.add.at(left, own, times)
+                    n, waste = n - times, waste - times * (capacity - sum(own))
+        if choice is None:
             break
-        taken += not first_descent
-        own = frames[-1].pop()
-        times = _fits(left, own)
+        own, times = choice
         np.add.at(left, own, -times)
-        path.append((own, times))
+        path.append(choice)
         n, waste = n + times, waste + times * (capacity - sum(own))
     return best
 

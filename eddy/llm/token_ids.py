@@ -10,13 +10,13 @@ from __future__ import annotations
 import re
 import struct
 from collections.abc import Iterator
-from itertools import chain
 
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 SLICE_CHARS = 1 << 20
-MOST_WORDS = 900_000
+#: Words remembered before the older half of them is given up, at some 200 bytes each.
+MOST_WORDS = 1_500_000
 #: Latin letters, then ASCII marks other than the apostrophe; the letters' lower-case forms are single characters of the same kind.
 PLAIN = re.compile("([A-Za-zÀ-ÖØ-Þß-öø-ÿ]+)([!-&(-/:-@[-`{-~]*)")
 LETTERS = "".join(c for c in map(chr, range(0x100)) if PLAIN.fullmatch(c) and c == c.lower())
@@ -35,6 +35,7 @@ class WordwiseEncoder:
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         by_word = [i for w in re.split("[ \n]", PROBE) for i in self._ids([w])[0]]
         self.wordwise = by_word == self._ids([PROBE])[0]
         # Lower-case letters need neither normalization nor splitting, only the alphabet in which the model spells them.
@@ -59,12 +60,18 @@ class WordwiseEncoder:
     def _spell(self, words: list[str]) -> list[list[int]]:
         return [[t.id for t in self.model.tokenize(w.translate(self.spelled))] for w in words]
 
+    def _unknown(self, words: set[str]) -> set[str]:
+        """Those of ``words`` that have to be learned; older ones that are used again are kept."""
+        recalled = {w: self.older[w] for w in words if w in self.older}
+        self.known.update(recalled)
+        return {w for w in words if w not in self.known}
+
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of ``words``; letters and the marks behind them are looked up apart."""
         split = {w: (m[1].lower(), m[2]) for w in words if (m := PLAIN.fullmatch(w))} if self.by_letters else {}
         for ids, new in ((self._spell, {letters for letters, _ in split.values()}),
                          (self._ids, {marks for _, marks in split.values()} | (words - split.keys()))):
-            new = [w for w in new if w not in self.known]
+            new = list(self._unknown(new))
             self.known.update(zip(new, map(_packed, ids(new)), strict=True))
         for w, (letters, marks) in split.items():
             self.known[w] = self.known[letters] + self.known[marks]
@@ -82,10 +89,14 @@ class WordwiseEncoder:
             size += len(text)
             if size >= SLICE_CHARS or k == len(texts) - 1:
                 if len(self.known) > MOST_WORDS:
-                    self.known.clear()
-                new = {w for w in set(chain.from_iterable(waiting)) if w not in self.known}
+                    self.known, self.older = {}, self.known
+                found = [list(map(self.known.get, words)) for words in waiting]
+                gaps = [[k for k, ids in enumerate(own) if ids is None] for own in found]
+                new = self._unknown({words[k] for words, missing in zip(waiting, gaps, strict=True) for k in missing})
                 if new:
                     self._learn(new)
-                for words in waiting:
-                    yield b"".join(map(self.known.__getitem__, words))
+                for words, own, missing in zip(waiting, found, gaps, strict=True):
+                    for k in missing:
+                        own[k] = self.known[words[k]]
+                    yield b"".join(own)
                 waiting, size = [], 0
