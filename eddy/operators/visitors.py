@@ -31,6 +31,11 @@ def exact_visitors(df: DataFrame, ts: str, visitor: str, size: str = "1 hour") -
     return g.select(_end(size_us), F.col("visitors").cast("long"))
 
 
+def _hashed(visits: DataFrame, visitor: str) -> DataFrame:
+    """``visits``, each visitor once per window, with its bit offset ``_off``: the slow hash runs for these alone."""
+    return visits.withColumn("_vs", F.col(visitor).cast("string")).withColumn("_off", bitmap_offset("_vs"))
+
+
 def bitmap_visitors(df: DataFrame, ts: str, visitor: str, size: str = "1 hour") -> DataFrame:
     """(window_end, visitors): distinct bit offsets of the base-61 visitor hash per window.
 
@@ -39,7 +44,7 @@ def bitmap_visitors(df: DataFrame, ts: str, visitor: str, size: str = "1 hour")
     the window's count is the sum of the bucket bitmaps' bit counts.
     """
     size_us = duration_us(size)
-    d = _with_window(df, ts, size_us).withColumn("_vs", F.col(visitor).cast("string")).withColumn("_off", bitmap_offset("_vs"))
+    d = _hashed(_with_window(df, ts, size_us).select("_w", visitor).distinct(), visitor)
     per_bucket = (d.groupBy("_w", F.bitmap_bucket_number("_off").alias("_b"))
                    .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_off")).alias("_bits")))
     g = per_bucket.groupBy("_w").agg(F.sum(F.bitmap_count("_bits")).alias("visitors"))
@@ -57,9 +62,10 @@ def running_bitmap_visitors(df: DataFrame, ts: str, visitor: str, size: str = "1
     of width ``chunk``, ``auto`` to size them from the busiest window.
     """
     size_us = duration_us(size)
-    d = _with_window(df, ts, size_us).withColumn("_vs", F.col(visitor).cast("string")).withColumn("_off", bitmap_offset("_vs"))
+    d = _with_window(df, ts, size_us)
     chunk_us = hot_key_time_width(d, ["_w"], ts) if chunk == "auto" else duration_us(chunk)
-    firsts = (d.groupBy("_w", "_off").agg(F.min(micros(ts)).alias("_t"))
+    firsts = (_hashed(d.groupBy("_w", visitor).agg(F.min(micros(ts)).alias("_t")), visitor)
+               .groupBy("_w", "_off").agg(F.min("_t").alias("_t"))
                .groupBy("_w", "_t").agg(F.count(F.lit(1)).alias("_new")))
     rows = d.select("_w", F.col(visitor), F.col(ts), micros(ts).alias("_t"), F.lit(0).cast("long").alias("_new"),
                     F.lit(True).alias("_row"))
