@@ -159,8 +159,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop:
                         np.add.at(cover, starts + len(rows[k]), -1)
                         if items[owners[k]] is None:
                             continue
-                        for where, sets in ((close, near), (starts, exact)):
-                            for d in np.unique(np.searchsorted(begins, np.maximum(where, 0), "right") - 1).tolist():
+                        rarest = min(range(len(lists)), key=lambda i: len(lists[i]))
+                        for where, sets in ((close, near), (starts, exact)):  # a near start may lie before its document, this term doesn't
+                            for d in np.unique(np.searchsorted(begins, where + rarest, "right") - 1).tolist():
                                 sets[d].add(items[owners[k]])
                 covered = np.concatenate([[0], np.cumsum(np.cumsum(cover) > 0)])
                 n_hit = covered[begins[1:]] - covered[begins[:-1]]

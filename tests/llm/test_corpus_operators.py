@@ -307,6 +307,13 @@ def test_passages_in_odd_rows(spark, odd, empty):
     assert decontamination.find_passages(empty, benchmark).count() == 0
 
 
+def test_near_passage_belongs_to_its_own_document(spark):
+    docs = spark.createDataFrame([(1, "x y z"), (2, "a b d c"), (3, "x")], "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(7, "a b c d"), (8, "q a b")], "item_id long, text string")
+    rows = decontamination.find_passages(docs, benchmark, window=4, slop=2).collect()
+    assert {r.doc_id: r.near_items for r in rows} == {1: [], 2: ["7"], 3: []}
+
+
 def test_passages_of_items_without_id(spark, odd):
     benchmark = spark.createDataFrame([(None, "b c d"), (1, "a b c")], "item_id long, text string")
     rows = decontamination.find_passages(odd.filter("doc_id = 1"), benchmark, window=3).collect()
