@@ -49,7 +49,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` in ``sf_dir``."""
+    """Apply all stages to the ``documents`` in ``sf_dir``.
+
+    Null texts count as empty; of these, of repeated rows and of other copies
+    one row is left.  Rows with a null doc_id are treated like any other.
+    Columns besides doc_id and text are carried to the last stage unread.  An
+    empty table gives no sequences.
+    """
     docs = jobs.table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), name.replace(" ", "-"))
