@@ -1,8 +1,9 @@
 """Main text of web pages by a graphical model over the document tree.
 
 Every element and every block of text is a node that is either content or not.
-A node's own evidence (tag, class words, length, share of links) and its
-parent's state make it more or less likely to be content.  Messages passed up
+A node's own evidence (class words, length, share of links) and how often such
+an element stands as content or not below its parent's state make it more or
+less likely to be content.  Messages passed up
 from the leaves and down from the root give each node's exact probability
 given the whole page, so a short line inside an article and a long one inside
 an advert both follow their surroundings.  All tables of the model are counted
@@ -41,6 +42,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 HIDDEN = frozenset("title script style noscript template iframe object canvas audio video select textarea".split())
 #: Elements that end an open one of the same group when they start.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 HINTS = ("class", "id", "role")
 WORDS = re.compile("[a-z]+")
 
@@ -139,12 +141,15 @@ class TreeBuilder:
                 self.text(" ")
             return
         self.block, self.links = -1, 0
-        if tag not in VOID and tag != "head":
+        given = dict(attrs)
+        hints = " ".join(given.get(h) or "" for h in HINTS)
+        if tag in ("html", "body"):  # the page itself, whether or not it has these tags
+            self.nodes[0].hints += " " + hints
+            self.nodes[0].label = self.nodes[0].label or given.get("data-main")
+        elif tag not in VOID and tag != "head":
             self._close({"p"})
             if tag in CLOSES:
                 self._close(CLOSES[tag], frozenset(("ul", "ol", "dl", "table")))
-            given = dict(attrs)
-            hints = " ".join(given.get(h) or "" for h in HINTS)
             self.nodes.append(Node(self.open[-1][1], tag, hints, given.get("data-main")))
             self.open.append((tag, len(self.nodes) - 1))
             self.count[tag] += 1
@@ -160,7 +165,7 @@ class TreeBuilder:
         if self.block < 0:
             if not data.strip():
                 return
-            self.nodes.append(Node(self.open[-1][1], "#text"))
+            self.nodes.append(Node(self.open[-1][1], "#text", "heading" if self.open[-1][0] in HEADINGS else "text"))
             self.block = len(self.nodes) - 1
         node = self.nodes[self.block]
         node.parts.append(data)
@@ -188,54 +193,69 @@ def page_nodes(html: str | None) -> list[Node]:
 
 
 def evidence(node: Node) -> list[str]:
-    """What speaks for or against a node by itself."""
+    """What speaks for or against a node, besides its place and tag: names for an element, length and links for a block of text.
+
+    Its first word says among which nodes it is compared: elements with names, headings, or other texts.
+    """
     if node.tag != "#text":
-        return ["<" + node.tag, *{"." + w for w in WORDS.findall(node.hints.lower())}]
+        return [*{"named " + w for w in WORDS.findall(node.hints.lower())}]
     n = sum(map(len, node.parts))
-    return [f"length {min(3, n.bit_length() // 3)}", f"links {3 * node.linked // max(1, n)}"]
+    return [f"{node.hints} length {min(5, n.bit_length() // 2)}, links {3 * node.linked // max(1, n)}"]
 
 
 @dataclass
 class TreeModel:
-    """``start``: log-odds of the root to be content.  ``edge[y][z]``: probability of state ``z`` below
-    state ``y``.  ``seen``: log-odds that a piece of evidence gives."""
+    """``start``: log-odds of the root to be content.  ``edge[tag][y][z]``: probability that below a node in state
+    ``y`` stands such an element in state ``z``.  ``seen``: log-odds that a piece of evidence gives."""
 
     start: float
-    edge: list[list[float]]
+    edge: dict[str, list[list[float]]]
     seen: dict[str, float]
 
     def content(self, nodes: list[Node]) -> list[float]:
         """The log-odds of each node to be content, by one pass up and one down the tree."""
-        (e00, e01), (e10, e11) = self.edge
+        edges = [self.edge.get(n.tag) or self.edge["div"] for n in nodes]
         own = [sum([self.seen.get(e, 0.0) for e in evidence(n)]) for n in nodes]
         up = [0.0] * len(nodes)
         for k in range(len(nodes) - 1, 0, -1):  # children come after their parents
+            (e00, e01), (e10, e11) = edges[k]
             odds = exp(max(-600.0, min(600.0, own[k])))
             up[k] = log((e10 + e11 * odds) / (e00 + e01 * odds))
             own[nodes[k].parent] += up[k]
         result = [self.start + own[0]]
         for k in range(1, len(nodes)):
+            (e00, e01), (e10, e11) = edges[k]
             odds = exp(max(-600.0, min(600.0, result[nodes[k].parent] - up[k])))  # the parent without this child
             result.append(own[k] + log((e01 + e11 * odds) / (e00 + e10 * odds)))
         return result
 
 
 def fit(pages: Iterable[str], smoothing: float = 0.5) -> TreeModel:
-    """Count a model from pages whose elements say ``data-main="yes"`` or ``"no"``; others follow their parent."""
-    start, edge = np.full(2, smoothing), np.full((2, 2), smoothing)
+    """Count a model from pages whose elements say ``data-main="yes"`` or ``"no"``; others follow their parent.
+
+    Elements that no page has count as ``div``, names that none has as nothing.
+    """
+    start, edge = np.full(2, smoothing), {"div": np.full((2, 2), smoothing)}
     seen: dict[str, np.ndarray] = {}
+    among: dict[str, np.ndarray] = {}
     for html in pages:
         states: list[int] = []
         for node in page_nodes(html):
             above = states[node.parent] if states else 0
             state = {"yes": 1, "no": 0}.get(node.label or "", above)
-            (edge[above] if states else start)[state] += 1
-            for e in evidence(node):
+            if states:
+                edge.setdefault(node.tag, np.full((2, 2), smoothing))[above, state] += 1
+            else:
+                start[state] += 1
+            found = evidence(node)
+            for e in found:
                 seen.setdefault(e, np.full(2, smoothing))[state] += 1
+            if found:
+                among.setdefault(found[0].split()[0], np.full(2, smoothing))[state] += 1
             states.append(state)
-    total = edge.sum(axis=0)
-    return TreeModel(log(start[1] / start[0]), (edge / edge.sum(axis=1, keepdims=True)).tolist(),
-                     {e: log(n[1] / total[1]) - log(n[0] / total[0]) for e, n in seen.items()})
+    below = sum(edge.values()).sum(axis=1, keepdims=True)
+    odds = {e: log(n[1] / n[0]) - log(np.divide(*among[e.split()[0]][::-1])) for e, n in seen.items()}
+    return TreeModel(log(start[1] / start[0]), {tag: (n / below).tolist() for tag, n in edge.items()}, odds)
 
 
 def main_text(html: str | None, model: TreeModel) -> str:
@@ -248,9 +268,10 @@ def main_text(html: str | None, model: TreeModel) -> str:
 def extract_pages(pages: DataFrame, model: TreeModel | None = None) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` for every row of ``pages``.
 
-    A null or empty page has an empty text.  Repeated rows come back as often
-    as they are given; other columns are ignored.  Without a ``model`` the one
-    of the library's own labelled pages is used.
+    A null or empty page has an empty text, an empty table gives no rows, and
+    very long pages are read whole.  Repeated rows come back as often as they
+    are given; other columns are ignored.  Without a ``model`` the one of the
+    library's own labelled pages is used.
     """
     tree = model or fit(labelled_pages())
 
