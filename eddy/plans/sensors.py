@@ -28,6 +28,7 @@ from eddy.sources.ingest import SENSOR_CSV_TOPIC, parse_sensor_csv, topic_values
 from eddy.sources.tables import read_table
 
 FREEZING_F = 32.0
+JUMP = 1.7
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,17 +241,17 @@ def plant_hourly_mean(spark: SparkSession, data_dir: str, aggregate: UserAggrega
 
 # ---------------------------------------------------------------- alerts
 
-def temp_jump(spark: SparkSession, data_dir: str, threshold: float = 1.7) -> DataFrame:
+def temp_jump(spark: SparkSession, data_dir: str, threshold: float = JUMP) -> DataFrame:
     """Readings differing from the previous one (0.0 for the first) by more than ``threshold``."""
     return sensors.jumps(_readings(spark, data_dir), threshold)
 
 
-def temp_jump_skip_first(spark: SparkSession, data_dir: str, threshold: float = 1.7) -> DataFrame:
+def temp_jump_skip_first(spark: SparkSession, data_dir: str, threshold: float = JUMP) -> DataFrame:
     """Jump alerts where a sensor's first reading never alerts."""
     return sensors.jumps(_readings(spark, data_dir), threshold, first_value=None)
 
 
-def temp_jump_expiring(spark: SparkSession, data_dir: str, threshold: float = 1.7,
+def temp_jump_expiring(spark: SparkSession, data_dir: str, threshold: float = JUMP,
                        ttl: str = "1 hour") -> DataFrame:
     """Jump alerts whose memory of a sensor expires after ``ttl`` of silence."""
     return sensors.jumps(_readings(spark, data_dir), threshold, expire_after=ttl)
@@ -292,15 +293,14 @@ def sensor_alerts(spark: SparkSession, data_dir: str, output: str | None = None)
 
     Columns: kind, sensor_id, alert_ts, seq, temperature.
     """
-    r = _readings(spark, data_dir)
-    jump = sensors.jumps(r).select(F.lit("jump").alias("kind"), "sensor_id", F.col("ts").alias("alert_ts"),
-                                   "seq", "temperature")
-    rising = sensors.rising_alerts(r).select(F.lit("rising").alias("kind"), "sensor_id", "alert_ts",
-                                             F.lit(None).cast("long").alias("seq"),
-                                             F.lit(None).cast("double").alias("temperature"))
-    freezing = r.where(F.col("temperature") < FREEZING_F).select(
-        F.lit("freezing").alias("kind"), "sensor_id", F.col("ts").alias("alert_ts"), "seq", "temperature")
-    alerts = jump.unionByName(rising).unionByName(freezing)
+    reading = [F.col("seq"), F.col("temperature")]
+    no_reading = [F.lit(None).cast("long").alias("seq"), F.lit(None).cast("double").alias("temperature")]
+    deadline = sensors.rise_deadline()
+    found = F.array(F.when(sensors.change() > JUMP, F.struct(F.lit("jump").alias("kind"), F.col("ts").alias("alert_ts"), *reading)),
+                    F.when(deadline.isNotNull(), F.struct(F.lit("rising").alias("kind"), deadline.alias("alert_ts"), *no_reading)),
+                    F.when(F.col("temperature") < FREEZING_F, F.struct(F.lit("freezing").alias("kind"), F.col("ts").alias("alert_ts"), *reading)))
+    alerts = sensors.with_rises(_readings(spark, data_dir)).select("sensor_id", F.explode(F.array_compact(found)).alias("a")).select(
+        "a.kind", "sensor_id", "a.alert_ts", "a.seq", "a.temperature")
     output = output or scratch_path(spark, "sensor_alerts")
     write_table(alerts, output, mode="append")
     return spark.read.schema(alerts.schema).parquet(output)

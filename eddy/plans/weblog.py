@@ -6,7 +6,7 @@ in ``line_no`` order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.tables import QUERY_PARAMETER, query_parameters, register_table_function
@@ -30,9 +30,10 @@ def url_counts(requests: DataFrame, size: str, slide: str, disorder: str, lines_
     """Requests per (url, sliding window), counting a line only in windows ending after its watermark.
 
     ``lines_per_chunk`` is the width of the ``line_no`` ranges in which the
-    watermark is scanned.  Lines of one URL that count in the same run of
-    windows are added up first, and only the totals are fanned out: lines ahead
-    of their watermark share one run per slide-sized pane.
+    watermark is scanned.  A line counts in a run of windows, so its URL gains
+    a request where the run begins and loses it where it ends.  These changes
+    are added up per URL and window before the shuffle, and their running sum
+    is the count: each (url, window) is made once, however many lines are in it.
     """
     size_us, slide_us = duration_us(size), duration_us(slide)
     wm = lateness.with_watermark(requests, "ts", [F.col("line_no")], id_chunk(F.col("line_no"), lines_per_chunk),
@@ -40,10 +41,13 @@ def url_counts(requests: DataFrame, size: str, slide: str, disorder: str, lines_
     pane = bucket_index(micros("ts"), slide_us)
     runs = (wm.select("url", F.greatest(pane + 1, bucket_index(F.col("_wm"), slide_us) + 1).alias("_first"),
                       (pane + size_us // slide_us).alias("_last"))
-              .where(F.col("_first") <= F.col("_last"))
-              .groupBy("url", "_first", "_last").agg(F.count(F.lit(1)).alias("_n")))
-    counts = (runs.select("url", F.explode(F.sequence("_first", "_last")).alias("_end"), "_n")
-                  .groupBy("url", "_end").agg(F.sum("_n").cast("long").alias("requests")))
+              .where(F.col("_first") <= F.col("_last")))
+    edge = lambda end, change: F.struct(end.alias("end"), F.lit(change).alias("change"))
+    changes = (runs.select("url", F.explode(F.array(edge(F.col("_first"), 1), edge(F.col("_last") + 1, -1))).alias("_e"))
+                   .groupBy("url", F.col("_e.end").alias("_end")).agg(F.sum("_e.change").alias("_change")))
+    by_url = Window.partitionBy("url").orderBy("_end")
+    spans = changes.select("url", "_end", F.sum("_change").over(by_url).alias("requests"), F.lead("_end").over(by_url).alias("_next"))
+    counts = spans.where("requests > 0").select("url", "requests", F.explode(F.sequence(F.col("_end"), F.col("_next") - 1)).alias("_end"))
     return counts.select("url", F.timestamp_micros(F.col("_end") * slide_us).alias("window_end"), "requests")
 
 
