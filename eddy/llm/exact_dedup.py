@@ -59,11 +59,27 @@ def group_copies(docs: DataFrame, support: float = SUPPORT) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, support: float = SUPPORT) -> DataFrame:
-    """The rows of ``docs`` that :func:`group_copies` keeps, with all their columns."""
-    digests = written(docs.select("doc_id", text_digest(F.col("text")).alias("digest")), "text-digests")
+    """The rows of ``docs`` that :func:`group_copies` keeps, with all their columns.
+
+    Which rows stay is decided on digests alone.  Whole rows are then joined with
+    one short row for each text that has copies, so they are shuffled only if
+    those are too many to broadcast.
+    """
+    digest = text_digest(F.col("text"))
+    digests = written(docs.select("doc_id", digest.alias("digest")), "text-digests")
     hot = F.broadcast(written(frequent_texts(digests, support), "frequent-texts"))
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("doc_id"), text_digest(F.col("text")).alias("digest"))
-    marked = rows.join(hot, "digest", "left")
-    left = marked.filter(F.col("copies").isNull() | F.col("doc_id").eqNullSafe(F.col("top_id")))
-    order = Window.partitionBy("digest").orderBy(F.desc_nulls_last("doc_id"))
-    return left.withColumn("place", F.row_number().over(order)).filter("place = 1").select("row.*")
+    wins = F.col("copies").isNull() | F.col("doc_id").eqNullSafe(F.col("top_id"))
+    same_id = digests.join(hot, "digest", "left").filter(wins).groupBy("digest", "doc_id", "copies").agg(F.count("*").alias("repeats"))
+    best = F.max(F.struct("doc_id", "repeats")).alias("best")
+    several = F.coalesce(F.max("copies"), F.sum("repeats")) > 1
+    copied = written(same_id.groupBy("digest").agg(best, several.alias("several")).filter("several").select(
+        "digest", F.col("best.doc_id").alias("top_id"), (F.col("best.repeats") > 1).alias("repeated")), "copied-texts")
+
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("doc_id"), digest.alias("digest"))
+    is_top = F.col("doc_id").eqNullSafe(F.col("top_id"))
+    left = rows.join(hot, "digest", "left").filter(wins).select("row", "doc_id", "digest")
+    once = left.join(copied, "digest", "left").filter(F.col("repeated").isNull() | (is_top & ~F.col("repeated"))).select("row.*")
+    # Rows that repeat with the same doc_id: any one of them.
+    order = Window.partitionBy("digest").orderBy("doc_id")
+    repeats = left.join(copied.filter("repeated"), "digest").filter(is_top).withColumn("place", F.row_number().over(order))
+    return once.unionByName(repeats.filter("place = 1").select("row.*"))

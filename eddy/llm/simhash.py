@@ -168,11 +168,15 @@ def near_duplicates(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
 def keep_first(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
     """One row of ``docs`` for each group of near duplicates, with all its columns.
 
-    The smallest doc_id stays; of repeated rows with that id, one.
+    The smallest doc_id stays; of repeated rows with that id, one.  Null texts
+    count as empty, and an empty table stays empty.  The places of dropped rows
+    are found first, so whole rows are shuffled only if these are too many to
+    broadcast.
     """
     marks = written(fingerprints(docs, shingle, carry=True).withColumn("place", F.monotonically_increasing_id()), "marked-documents")
     groups = group_fingerprints(marks, radius)
     first = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("place")))
     by_bits = marks.groupBy("bits").agg(first.alias("first"))
     kept = by_bits.join(groups, "bits").groupBy("top").agg(F.min("first")["place"].alias("place")).select("place")
-    return marks.join(kept, "place", "left_semi").select("row.*")
+    dropped = written(marks.select("place").join(kept, "place", "left_anti"), "near-copies")
+    return marks.join(dropped, "place", "left_anti").select("row.*")
