@@ -31,19 +31,23 @@ def _fits(counts: np.ndarray, lengths: list[int]) -> int:
     return int((counts[used] // need[used]).min())
 
 
-def _dominated(own: list[int], free: list[int], room: int) -> bool:
-    """Whether some of ``own`` but its first could make way for one longer, or as long, piece of ``free``, or none need to."""
-    single, several = 1, 0  # bit s: pieces of total length s; 0 and one piece, or more than one
-    ones = 0
+def _dominated(own: list[int], free: int, room: int) -> bool:
+    """Whether some of ``own`` but its first could make way for one longer, or as long, free piece, or none need to.
+
+    Bit y of ``free`` says that a piece of length y is left out.
+    """
+    ones, several = 1, 0  # bit s: pieces of total length s; none or one piece, or more than one
     for x in own[1:]:
-        several |= (several | ones) << x
+        several |= (several | ones & ~1) << x
         ones |= 1 << x
-    single |= ones
-    for y in free:
-        shorter = (single | several) & ((1 << y) - 1)  # of total length below y
-        if shorter >> max(0, y - room) or several >> y & 1:
-            return True
-    return False
+    if several & free:
+        return True
+    gained, reach = (ones | several) << 1, 1  # lengths over those totals by 1 to ``reach``
+    while reach < room:
+        step = min(reach, room - reach)
+        gained |= gained << step
+        reach += step
+    return room > 0 and bool(gained & free)
 
 
 def fillings(counts: np.ndarray, longest: int, capacity: int) -> Iterator[list[int] | None]:
@@ -54,14 +58,19 @@ def fillings(counts: np.ndarray, longest: int, capacity: int) -> Iterator[list[i
     what is left is then never harder to pack.  None stands for a dominated
     filling, so that a caller can count how many were looked at.
     """
-    lengths = np.flatnonzero(counts[:capacity - longest + 1]).tolist()
+    present = counts[:capacity - longest + 1] > 0
+    lengths = np.flatnonzero(present).tolist()
+    every = int.from_bytes(np.packbits(present, bitorder="little").tobytes(), "little")
 
     def grow(own: list[int], most: int, room: int) -> Iterator[list[int] | None]:
         for k in range(bisect_right(lengths, min(most, room)) - 1, -1, -1):
             if own.count(lengths[k]) < counts[lengths[k]]:
                 yield from grow([*own, lengths[k]], lengths[k], room - lengths[k])
-        free = [x for x in lengths if own.count(x) < counts[x]]
-        if not free or free[0] > room:  # nothing more fits
+        free = every
+        for x in {*own}:
+            if own.count(x) >= counts[x]:
+                free &= ~(1 << x)
+        if not free & ((2 << room) - 1):  # nothing more fits
             yield None if _dominated(own, free, room) else own
 
     yield from grow([longest], longest, capacity - longest)
