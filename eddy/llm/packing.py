@@ -62,10 +62,13 @@ def fillings(counts: np.ndarray, longest: int, capacity: int) -> Iterator[list[i
     lengths = np.flatnonzero(present).tolist()
     every = int.from_bytes(np.packbits(present, bitorder="little").tobytes(), "little")
 
-    def grow(own: list[int], most: int, room: int) -> Iterator[list[int] | None]:
+    def grow(own: list[int], same: int, most: int, room: int) -> Iterator[list[int] | None]:
+        """``same``: how many of ``own``, which only gets shorter, are as long as its last."""
         for k in range(bisect_right(lengths, min(most, room)) - 1, -1, -1):
-            if own.count(lengths[k]) < counts[lengths[k]]:
-                yield from grow([*own, lengths[k]], lengths[k], room - lengths[k])
+            length = lengths[k]
+            used = same if length == own[-1] else 0
+            if used < counts[length]:
+                yield from grow([*own, length], used + 1, length, room - length)
         free = every
         for x in {*own}:
             if own.count(x) >= counts[x]:
@@ -73,7 +76,7 @@ def fillings(counts: np.ndarray, longest: int, capacity: int) -> Iterator[list[i
         if not free & ((2 << room) - 1):  # nothing more fits
             yield None if _dominated(own, free, room) else own
 
-    yield from grow([longest], longest, capacity - longest)
+    yield from grow([longest], 1, longest, capacity - longest)
 
 
 def _choices(counts: np.ndarray, longest: int, capacity: int) -> Iterator[tuple[list[int], int] | None]:
