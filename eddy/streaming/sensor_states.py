@@ -10,62 +10,54 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from eddy.functions.time import duration_us, micros
-from eddy.streaming.stateful import _BufferedByStep, _ms_ceil, _ts
+from eddy.streaming.stateful import InOrderProcessor
 
 DEFAULT_DELAY = "48 hours"
 
 
-class ExpiringJumpProcessor(_BufferedByStep):
+class ExpiringJumpProcessor(InOrderProcessor):
     """Per sensor: readings that differ from the previous one by more than ``threshold``.
 
-    The previous reading is forgotten after ``memory_us`` of silence.  Each
-    second with readings also sets a timer that much later, which clears the
-    state unless a newer reading came, so a silent sensor keeps nothing.
-    Output: sensor_id, seq, ts, temperature, diff.
+    The previous reading is forgotten after ``memory_us`` of silence, so a
+    silent sensor keeps nothing.
     """
 
-    fields = "ts_us array<long>, seq array<long>, temperature array<double>"
+    fields = [("ts_us", pa.int64()), ("seq", pa.int64()), ("temperature", pa.float64())]
+    state_name = "last"
+    id_type = "string"
+    remembered = "ts_us long, temperature double"
+    output = ["sensor_id", "seq", "ts_us", "temperature", "diff"]
 
     def __init__(self, threshold: float, memory_us: int):
         self.threshold, self.memory_us = threshold, memory_us
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        super().init(handle)
-        self.last = handle.getValueState("last", "ts_us long, temperature double")
+    def apply(self, who, state, row, out):
+        us, seq, temperature = row
+        diff = abs(temperature - (state[1] if state else 0.0))
+        if diff > self.threshold:
+            out.append((who, seq, us, temperature, diff))
+        return us, temperature
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        for frame in rows:
-            self._add(list(zip(frame["ts_us"].tolist(), frame["seq"].tolist(), frame["temperature"].tolist(), strict=True)), self.memory_us)
-        return iter([])
+    def expire(self, who, state, before_us, out):
+        return state if self.deadline(state) >= before_us else None
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        at_ms = expiredTimerInfo.getExpiryTimeInMs()
-        last = before = tuple(self.last.get()) if self.last.exists() else None
-        out = []
-        for us, seq, temperature in self._take(at_ms):
-            base = last[1] if last and us - last[0] <= self.memory_us else 0.0
-            if abs(temperature - base) > self.threshold:
-                out.append((key[0], seq, _ts(us), temperature, abs(temperature - base)))
-            last = (us, temperature)
-        if last and last[0] + self.memory_us <= at_ms * 1000:
-            self.last.clear()
-        elif last != before:
-            self.last.update(last)
-        if out:
-            yield pd.DataFrame(out, columns=["sensor_id", "seq", "ts", "temperature", "diff"])
+    def deadline(self, state):
+        return state[0] + self.memory_us
 
 
 def expiring_jumps(readings: DataFrame, threshold: float = 1.7, memory: str = "1 hour", delay: str = DEFAULT_DELAY) -> DataFrame:
     """Live jump alerts; a sensor's first reading after ``memory`` of silence is compared with 0.0."""
     rows = readings.where(F.col("temperature").isNotNull()).select("sensor_id", "ts", micros("ts").alias("ts_us"), "seq", "temperature")
-    return rows.withWatermark("ts", delay).groupBy("sensor_id").transformWithStateInPandas(
+    found = rows.withWatermark("ts", delay).groupBy("sensor_id").transformWithStateInPandas(
         ExpiringJumpProcessor(threshold, duration_us(memory)),
-        "sensor_id string, seq long, ts timestamp, temperature double, diff double", "Append", "EventTime")
+        "sensor_id string, seq long, ts_us long, temperature double, diff double", "Append", "EventTime")
+    return found.select("sensor_id", "seq", F.timestamp_micros("ts_us").alias("ts"), "temperature", "diff")
 
 
 class TopChangesProcessor(StatefulProcessor):
@@ -114,52 +106,39 @@ def top_changes(readings: DataFrame, n: int = 2) -> DataFrame:
         TopChangesProcessor(n), "seq long, op string, sensor_id string, rank int, temperature double", "Append", "None")
 
 
-class EarlyCountProcessor(StatefulProcessor):
-    """Per sensor: the readings so far of its open window, at every step of event time.
+class EarlyCountProcessor(InOrderProcessor):
+    """Per sensor: the readings so far of its open window, at every step of event time until the window's end."""
 
-    Readings are counted by the step that first includes them.  From then on
-    the window has a timer at every step until it closes.
-    """
+    fields = [("ts_us", pa.int64())]
+    order = ["ts_us"]
+    state_name = "open"
+    id_type = "string"
+    remembered = "end_us long, tick_us long, readings long"
+    output = ["sensor_id", "end_us", "tick_us", "readings"]
 
-    def __init__(self, size_ms: int, every_ms: int):
-        self.size_ms, self.every_ms = size_ms, every_ms
+    def __init__(self, size_us: int, every_us: int):
+        self.size_us, self.every_us = size_us, every_us
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.new = handle.getMapState("new", "at_ms long", "readings long")
-        self.open = handle.getValueState("open", "end_ms long, readings long")
+    def apply(self, who, state, row, out):
+        us, = row
+        if state is not None:
+            state = self.expire(who, state, us + 1, out)  # a count leaves out the readings of its own instant
+        if state is None:
+            return (us // self.size_us + 1) * self.size_us, (us // self.every_us + 1) * self.every_us, 1
+        end, tick, n = state
+        return end, tick, n + 1
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        counts: dict[int, int] = {}
-        for frame in rows:
-            steps, n = np.unique(frame["ts_us"].to_numpy(np.int64) // (1000 * self.every_ms) + 1, return_counts=True)
-            for step, more in zip(steps.tolist(), n.tolist(), strict=True):
-                counts[step * self.every_ms] = counts.get(step * self.every_ms, 0) + more
-        for at, n in counts.items():
-            old = self.new.getValue((at,))
-            self.new.updateValue((at,), (n + (old[0] if old else 0),))
-        for at in {tick for first in counts for tick in range(first, self._end(first) + 1, self.every_ms)}:
-            self.handle.registerTimer(at)
-        return iter([])
+    def expire(self, who, state, before_us, out):
+        end, tick, n = state
+        while tick < before_us:
+            out.append((who, end, tick, n))
+            if tick == end:
+                return None
+            tick += self.every_us
+        return end, tick, n
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        at = expiredTimerInfo.getExpiryTimeInMs()
-        end = self._end(at)
-        found, before = self.new.getValue((at,)), self.open.get() if self.open.exists() else None
-        n = (found[0] if found else 0) + (before[1] if before and before[0] == end else 0)
-        if found:
-            self.new.removeKey((at,))
-        if at < end:
-            self.open.update((end, n))
-        else:
-            self.open.clear()
-        yield pd.DataFrame([(key[0], _ts(end * 1000), _ts(at * 1000), n)], columns=["sensor_id", "window_end", "tick", "readings"])
-
-    def _end(self, tick_ms: int) -> int:
-        return -(-tick_ms // self.size_ms) * self.size_ms
-
-    def close(self) -> None:
-        pass
+    def deadline(self, state):
+        return state[1]
 
 
 def early_counts(readings: DataFrame, size: str = "5 seconds", every: str = "1 second", delay: str = DEFAULT_DELAY) -> DataFrame:
@@ -168,9 +147,10 @@ def early_counts(readings: DataFrame, size: str = "5 seconds", every: str = "1 s
     ``size`` must be a multiple of ``every``.
     """
     rows = readings.select("sensor_id", "ts", micros("ts").alias("ts_us"))
-    return rows.withWatermark("ts", delay).groupBy("sensor_id").transformWithStateInPandas(
-        EarlyCountProcessor(duration_us(size) // 1000, duration_us(every) // 1000),
-        "sensor_id string, window_end timestamp, tick timestamp, readings long", "Append", "EventTime")
+    found = rows.withWatermark("ts", delay).groupBy("sensor_id").transformWithStateInPandas(
+        EarlyCountProcessor(duration_us(size), duration_us(every)),
+        "sensor_id string, end_us long, tick_us long, readings long", "Append", "EventTime")
+    return found.select("sensor_id", F.timestamp_micros("end_us").alias("window_end"), F.timestamp_micros("tick_us").alias("tick"), "readings")
 
 
 class NoticeProcessor(StatefulProcessor):
@@ -190,7 +170,7 @@ class NoticeProcessor(StatefulProcessor):
     def _rows(self, kind: str, key: tuple, columns: list[list], now_ms: int) -> pd.DataFrame:
         seq, ts_us, temperature = columns
         return pd.DataFrame({"seq": seq, "kind": kind, "sensor_id": key[0], "ts": pd.to_datetime(ts_us, unit="us", utc=True),
-                             "temperature": pd.Series(temperature, dtype=object), "emitted_at": _ts(now_ms * 1000)})
+                             "temperature": pd.Series(temperature, dtype=object), "emitted_at": pd.Timestamp(now_ms, unit="ms", tz="UTC")})
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         now = timerValues.getCurrentProcessingTimeInMs()
