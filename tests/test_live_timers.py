@@ -24,6 +24,7 @@ def waiting(spark, folder, build, **state):
 
 @pytest.mark.parametrize("build", [
     lambda a, b: stateful.login_bursts(a),
-], ids=["logins"])
+    lambda a, b: stateful.order_timeouts(a),
+], ids=["logins", "orders"])
 def test_waiting_rows_share_a_timer(spark, tmp_path, build):
     assert waiting(spark, tmp_path, build, readRegisteredTimers="true").count() == 1
