@@ -25,6 +25,7 @@ def waiting(spark, folder, build, **state):
 @pytest.mark.parametrize("build", [
     lambda a, b: stateful.login_bursts(a),
     lambda a, b: stateful.order_timeouts(a),
-], ids=["logins", "orders"])
+    lambda a, b: stateful.reconciliations(a, b),
+], ids=["logins", "orders", "payments"])
 def test_waiting_rows_share_a_timer(spark, tmp_path, build):
     assert waiting(spark, tmp_path, build, readRegisteredTimers="true").count() == 1
