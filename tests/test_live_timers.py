@@ -26,6 +26,7 @@ def waiting(spark, folder, build, **state):
     lambda a, b: stateful.login_bursts(a),
     lambda a, b: stateful.order_timeouts(a),
     lambda a, b: stateful.reconciliations(a, b),
-], ids=["logins", "orders", "payments"])
+    lambda a, b: stateful.sensor_alerts(a),
+], ids=["logins", "orders", "payments", "alerts"])
 def test_waiting_rows_share_a_timer(spark, tmp_path, build):
     assert waiting(spark, tmp_path, build, readRegisteredTimers="true").count() == 1
