@@ -28,6 +28,7 @@ def waiting(spark, folder, build, **state):
     lambda a, b: stateful.reconciliations(a, b),
     lambda a, b: stateful.sensor_alerts(a),
     lambda a, b: stateful.gated_readings(a, b),
-], ids=["logins", "orders", "payments", "alerts", "gates"])
+    lambda a, b: sensor_states.expiring_jumps(a),
+], ids=["logins", "orders", "payments", "alerts", "gates", "jumps"])
 def test_waiting_rows_share_a_timer(spark, tmp_path, build):
     assert waiting(spark, tmp_path, build, readRegisteredTimers="true").count() == 1
