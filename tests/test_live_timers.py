@@ -29,6 +29,7 @@ def waiting(spark, folder, build, **state):
     lambda a, b: stateful.sensor_alerts(a),
     lambda a, b: stateful.gated_readings(a, b),
     lambda a, b: sensor_states.expiring_jumps(a),
-], ids=["logins", "orders", "payments", "alerts", "gates", "jumps"])
+    lambda a, b: sensor_states.early_counts(a),
+], ids=["logins", "orders", "payments", "alerts", "gates", "jumps", "counts"])
 def test_waiting_rows_share_a_timer(spark, tmp_path, build):
     assert waiting(spark, tmp_path, build, readRegisteredTimers="true").count() == 1
