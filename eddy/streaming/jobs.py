@@ -21,6 +21,7 @@ from eddy.operators.ranking import top_n
 from eddy.plans.marketing import without_uninstalls
 from eddy.plans.shop import page_views
 from eddy.sources.ingest import parse_access_log
+from eddy.streaming.window_ranks import top_per_window
 
 DEFAULT_DELAY = "48 hours"
 
@@ -71,16 +72,8 @@ def marketing_by_channel(events: DataFrame, delay: str = DEFAULT_DELAY, size: st
 def hot_urls(lines: DataFrame, delay: str = "1 second", size: str = "10 minutes", slide: str = "5 seconds",
              n: int = 5) -> Continuous:
     """Top ``n`` URLs per sliding window of a growing log, rows behind the watermark dropped."""
-    requests = parse_access_log(lines).accepted
-    counts = (requests.withWatermark("ts", delay)
-              .groupBy(F.window("ts", size, slide).alias("w"), "url").agg(F.count(F.lit(1)).alias("requests"))
-              .select(F.col("w.end").alias("window_end"), "url", "requests"))
-
-    def finish(batch: DataFrame) -> DataFrame:
-        ranked = top_n(batch, ["window_end"], [F.desc("requests"), F.asc("url")], n)
-        return ranked.select("window_end", "rank", "url", "requests")
-
-    return Continuous(counts, finish)
+    ranked = top_per_window(parse_access_log(lines).accepted, "url", size, slide, delay, n)
+    return Continuous(ranked.select("window_end", "rank", F.col("item").alias("url"), F.col("n").alias("requests")))
 
 
 def wall_clock_counts(readings: DataFrame, size: str = "10 seconds") -> Continuous:

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from eddy.streaming import runner, sensor_states, stateful
+from eddy.streaming import jobs, runner, sensor_states, stateful
 
 T0 = dt.datetime(2025, 6, 2, 0, 0, 0, 500_000)
 COLUMNS = ("order_id long, user_id long, sensor_id string, event_type string, provider string, temperature double, "
@@ -33,3 +33,12 @@ def waiting(spark, folder, build, **state):
 ], ids=["logins", "orders", "payments", "alerts", "gates", "jumps", "counts"])
 def test_waiting_rows_share_a_timer(spark, tmp_path, build):
     assert waiting(spark, tmp_path, build, readRegisteredTimers="true").count() == 1
+
+
+def test_a_waiting_request_is_kept_once_for_all_its_windows(spark, tmp_path):
+    log = spark.createDataFrame([(k, f"1.1.1.1 - - 02/06/2025:00:00:{k:02d} +0000 GET /{k} 200 0") for k in range(60)], "line_no long, line string")
+    log.coalesce(1).write.parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema(log.schema).parquet(f"{tmp_path}/in")
+    runner.run(jobs.hot_urls(stream, delay="1 hour").stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    # The requests' windows end in two spans of ten minutes.
+    assert spark.read.format("statestore").option("stateVarName", "arrived").load(f"{tmp_path}/checkpoint").count() == 2
