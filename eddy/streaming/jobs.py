@@ -4,7 +4,7 @@ Each builder takes a streaming DataFrame and returns a :class:`Continuous`:
 the stateful streaming part (watermarked window aggregates, evicted once the
 watermark passes) and optionally a ``finish`` step applied to each
 micro-batch.  In append mode a window's aggregate rows are all emitted in the
-micro-batch where the watermark passes the window's end, so ranking or
+micro-batch where the watermark passes the window's end, so
 counting them there with batch operators gives each window's final result
 exactly once.  Run them with :mod:`eddy.streaming.runner`.
 """
@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddy.operators.ranking import top_n
 from eddy.plans.marketing import without_uninstalls
 from eddy.plans.shop import page_views
 from eddy.sources.ingest import parse_access_log
@@ -36,15 +35,8 @@ class Continuous:
 def hot_items(clicks: DataFrame, delay: str = DEFAULT_DELAY, size: str = "1 hour",
               slide: str = "5 minutes", n: int = 3) -> Continuous:
     """Top ``n`` items per sliding window, each window emitted once when it closes."""
-    counts = (page_views(clicks).withWatermark("ts", delay)
-              .groupBy(F.window("ts", size, slide).alias("w"), "item_id").agg(F.count(F.lit(1)).alias("views"))
-              .select(F.col("w.end").alias("window_end"), "item_id", "views"))
-
-    def finish(batch: DataFrame) -> DataFrame:
-        ranked = top_n(batch, ["window_end"], [F.desc("views"), F.asc("item_id")], n)
-        return ranked.select("window_end", "rank", "item_id", "views")
-
-    return Continuous(counts, finish)
+    ranked = top_per_window(page_views(clicks), "item_id", size, slide, delay, n)
+    return Continuous(ranked.select("window_end", "rank", F.col("item").alias("item_id"), F.col("n").alias("views")))
 
 
 def unique_visitors(clicks: DataFrame, delay: str = DEFAULT_DELAY, size: str = "1 hour") -> Continuous:

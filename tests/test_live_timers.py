@@ -42,3 +42,13 @@ def test_a_waiting_request_is_kept_once_for_all_its_windows(spark, tmp_path):
     runner.run(jobs.hot_urls(stream, delay="1 hour").stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
     # The requests' windows end in two spans of ten minutes.
     assert spark.read.format("statestore").option("stateVarName", "arrived").load(f"{tmp_path}/checkpoint").count() == 2
+
+
+def test_a_waiting_click_is_kept_once_for_all_its_windows(spark, tmp_path):
+    clicks = spark.createDataFrame([(k, k % 7, 1, "pv", T0 + dt.timedelta(seconds=k)) for k in range(60)],
+                                   "user_id long, item_id long, category_id int, behavior string, ts timestamp")
+    clicks.coalesce(1).write.parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema(clicks.schema).parquet(f"{tmp_path}/in")
+    runner.run(jobs.hot_items(stream).stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    # All windows of the hour's first minute end within one span of an hour.
+    assert spark.read.format("statestore").option("stateVarName", "arrived").load(f"{tmp_path}/checkpoint").count() == 1
