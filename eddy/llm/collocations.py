@@ -81,7 +81,9 @@ def frequent_keys(docs: DataFrame, known: list[np.ndarray], least: int) -> DataF
             yield summed()
 
     counts = docs.mapInArrow(count, "key long, n long").repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
-    return written(counts.filter(F.col("n") >= least).select("key"), "frequent-fingerprints")
+    found = written(counts.filter(F.col("n") >= least).select("key"), "frequent-fingerprints")
+    shared.destroy()
+    return found
 
 
 def count_by_text(docs: DataFrame, known: list[np.ndarray]) -> DataFrame:

@@ -9,20 +9,39 @@ keys it keeps that size and more of the others pass.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MOST_BITS = 1 << 28
+BLOCK_BITS = 1 << 19
+
+
+def bitmap_blocks(keys: DataFrame, column: str, size: int) -> DataFrame:
+    """``block`` and ``bits``: the parts of a bitmap of ``size`` bits that have any set, each filled by one task."""
+    slot = F.col(column).bitwiseAND(F.lit(size - 1))
+    width = min(size, BLOCK_BITS)
+
+    def fill(rows: pa.Table) -> pa.Table:
+        bits = np.zeros(width, bool)
+        bits[rows["at"].to_numpy()] = True
+        return pa.table({"block": rows["block"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+
+    return (keys.select(F.shiftright(slot, width.bit_length() - 1).alias("block"), slot.bitwiseAND(F.lit(width - 1)).cast("int").alias("at"))
+            .groupBy("block").applyInArrow(fill, "block long, bits binary"))
 
 
 def key_filter(keys: DataFrame, column: str) -> np.ndarray:
-    """The bitmap of ``keys.column``, a long without a pattern in its lower bits."""
+    """The bitmap of ``keys.column``, a long without a pattern in its lower bits.
+
+    It reaches the driver as packed blocks, so that it takes no more room there than its own size a few times.
+    """
     size = min(MOST_BITS, 1 << max(16, (16 * keys.count() - 1).bit_length()))
-    slot = F.col(column).bitwiseAND(F.lit(size - 1))
-    bits = (keys.select(F.shiftright(slot, 6).alias("at"), F.expr("shiftleft(1L, cast(%s & 63 as int))" % column).alias("bit"))
-            .groupBy("at").agg(F.bit_or("bit").alias("bits"))).toPandas()
     result = np.zeros(size // 64, np.uint64)
-    result[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
+    blocks = result.reshape(-1, min(size, BLOCK_BITS) // 64)
+    for batch in bitmap_blocks(keys, column, size).toArrow().to_batches():
+        for block, bits in zip(batch["block"].to_pylist(), batch["bits"], strict=True):
+            blocks[block] = np.frombuffer(bits.as_buffer(), np.uint64)
     return result
 
 

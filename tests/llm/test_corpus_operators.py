@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eddy.llm import decontamination, exact_dedup, jobs, labelled, packing, page_text, quality, secret_scan, sharding, simhash, toxicity, url_filters
+from eddy.llm import decontamination, exact_dedup, jobs, key_filter, labelled, packing, page_text, quality, secret_scan, sharding, simhash, toxicity, url_filters
 
 UPPER_TO_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 DOC = "doc_id long, text string, lang string, source string, n_chars long, score double, row string, place int"
@@ -44,6 +44,16 @@ def low(text: str | None) -> str:
     return (text or "").translate(UPPER_TO_LOWER)
 
 
+def test_key_bitmap_comes_in_few_blocks(spark):
+    keys = spark.range(100_000).select(F.xxhash64("id").alias("key"))
+    assert key_filter.bitmap_blocks(keys, "key", 1 << 21).count() == 4
+    bits = key_filter.key_filter(keys, "key")
+    assert key_filter.passing(bits, np.array([r.key for r in keys.collect()])).all()
+    others = np.random.default_rng(2).integers(-1 << 63, 1 << 63, 10_000)
+    assert key_filter.passing(bits, others).mean() < 0.1
+    assert not key_filter.passing(key_filter.key_filter(keys.limit(0), "key"), others).any()
+
+
 def test_url_rules(spark, sf001):
     odd_urls = [None, "", "nothing", "http://EXAMPLE.com/en/x?a=/en/", "https://www.example.com/en/", "ftp://a.example.com/en", "x://net/es/",
                 "http://b.net", "http://b.net/es/1#/", "http://notexample.com/en/a", "a://b://com/en/", "http://com/", "http://x.com\n/q"]
