@@ -22,6 +22,10 @@ from eddy.llm.storage import written
 from eddy.llm.token_ids import WordwiseEncoder
 
 SEARCH_STEPS = 20_000
+#: Some fillings hold hundreds of pieces and take as much longer to find.
+PIECES_A_STEP = 20
+#: Sequences that are refilled together, at first and at most.
+REFILLED = (64, 4096)
 
 
 def _fits(counts: np.ndarray, lengths: list[int]) -> int:
@@ -129,25 +133,110 @@ def best_fit_decreasing(counts: np.ndarray, capacity: int) -> list[tuple[list[in
     return [([length for length, n in own for _ in range(n)], times) for _, times, own in groups]
 
 
+def tightest_fillings(counts: np.ndarray, capacity: int) -> list[tuple[list[int], int]]:
+    """Fillings and how many sequences get each, when every sequence is filled around the longest piece left with least waste.
+
+    Of equally tight fillings, the one with the longest pieces is taken, so that short ones are left for the last gaps.
+    """
+    left = counts.tolist()
+    lengths = np.flatnonzero(counts).tolist()
+    within = (1 << capacity + 1) - 1
+
+    def extended(total: int, length: int, copies: int) -> int:
+        """``total`` with up to ``copies`` pieces of ``length`` added to each of its sums."""
+        copies, several = min(copies, capacity // length), 1
+        while copies:
+            several = min(several, copies)
+            total |= total << several * length & within
+            copies -= several
+            several *= 2
+        return total
+
+    sums = [1]  # sums[k]: bit s says that pieces of the k shortest lengths can have total length s
+    found = []
+    while lengths:
+        for length in lengths[len(sums) - 1:-1]:
+            sums.append(extended(sums[-1], length, left[length]))
+        longest = lengths[-1]
+        left[longest] -= 1
+        room = (extended(sums[-1], longest, left[longest]) & (1 << capacity - longest + 1) - 1).bit_length() - 1
+        own, lowest = [longest], len(lengths) - 1
+        for k in range(min(bisect_right(lengths, room), len(lengths)) - 1, -1, -1):
+            if not room:
+                break
+            length = lengths[k]
+            n = min(left[length], room // length)
+            while n and not sums[k] >> room - n * length & 1:
+                n -= 1
+            if n:
+                own += [length] * n
+                room -= n * length
+                lowest = k
+        left[longest] += 1
+        used = {length: own.count(length) for length in {*own}}
+        times = min(left[length] // n for length, n in used.items())
+        for length, n in used.items():
+            left[length] -= n * times
+        found.append((own, times))
+        del sums[lowest + 1:]
+        lengths = lengths[:lowest] + [length for length in lengths[lowest:] if left[length]]
+    return found
+
+
+def refilled(found: list[tuple[list[int], int]], least: int, capacity: int) -> list[tuple[list[int], int]]:
+    """``found`` with sequences saved by filling those with most waste anew, together with ones of many pieces.
+
+    If that doesn't lead to ``least`` sequences, all are filled anew, and the better way is kept.
+    """
+    n = sum(times for _, times in found)
+    size, most = REFILLED
+    while n > least and size <= most:
+        waste = sorted(found, key=lambda f: (sum(f[0]), -len(f[0])))
+        pieces = sorted(found, key=lambda f: -len(f[0]))
+        taken: dict[int, int] = {}
+        for order in (waste, pieces):
+            room = size // 2
+            for own, times in order:
+                if room and id(own) not in taken:
+                    taken[id(own)] = min(times, room)
+                    room -= taken[id(own)]
+        counts = np.zeros(capacity + 1, np.int64)
+        for own, _ in found:
+            np.add.at(counts, own, taken.get(id(own), 0))
+        new = tightest_fillings(counts, capacity)
+        saved = sum(taken.values()) - sum(times for _, times in new)
+        if saved > 0:
+            found = [(own, times - taken.get(id(own), 0)) for own, times in found if times > taken.get(id(own), 0)] + new
+            n -= saved
+        else:
+            size *= 2
+    if n > least:
+        whole = tightest_fillings(sum((times * np.bincount(own, minlength=capacity + 1) for own, times in found), np.zeros(capacity + 1, np.int64)), capacity)
+        found = min(found, whole, key=lambda f: sum(times for _, times in f))
+    return found
+
+
 def plan(counts: np.ndarray, capacity: int, steps: int = SEARCH_STEPS) -> list[tuple[list[int], int]]:
     """Fillings and how many sequences get each, so that all pieces are placed.
 
     ``counts[n]`` is the number of pieces of length ``n``.  Best-fit decreasing
     gives the first solution.  If it needs more sequences than the lower bound,
-    bin completion by branch and bound looks for a better one: the longest
+    sequences are refilled with less waste.  If that doesn't meet the bound,
+    bin completion by branch and bound looks for a better plan: the longest
     remaining piece is completed by each undominated filling in turn.  A branch
     ends when its waste can't lead to fewer sequences than the best solution so
     far.  The search ends when no branch is left, so that no plan is better,
-    when it meets the lower bound, or after ``steps`` fillings.
+    when it meets the lower bound, or after ``steps`` fillings; one of many pieces
+    counts as several.
     """
     least = least_sequences(counts, capacity)
     left = counts.astype(np.int64).copy()
     size = int((left * np.arange(len(left))).sum())
-    best = best_fit_decreasing(counts, capacity)
+    best = refilled(best_fit_decreasing(counts, capacity), least, capacity)
     best_n = sum(times for _, times in best)
     path: list[tuple[list[int], int]] = []
     frames: list[Iterator] = []
-    n, waste, taken = 0, 0, 0
+    n, waste, taken, cost = 0, 0, 0, 1
     while best_n > least:
         lengths = np.flatnonzero(left)
         if not len(lengths) and n < best_n:
@@ -156,7 +245,7 @@ def plan(counts: np.ndarray, capacity: int, steps: int = SEARCH_STEPS) -> list[t
         frames.append(_choices(left, int(lengths[-1]), capacity) if open_end else iter(()))
         choice = None
         while frames and choice is None and taken < steps:
-            taken += 1
+            taken += cost
             try:
                 choice = next(frames[-1])
             except StopIteration:  # go back to the last choice
@@ -168,6 +257,7 @@ def plan(counts: np.ndarray, capacity: int, steps: int = SEARCH_STEPS) -> list[t
         if choice is None:
             break
         own, times = choice
+        cost = 1 + len(own) // PIECES_A_STEP
         np.add.at(left, own, -times)
         path.append(choice)
         n, waste = n + times, waste + times * (capacity - sum(own))

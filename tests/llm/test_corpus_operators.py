@@ -239,6 +239,16 @@ def test_packing_is_never_worse_than_best_fit():
         assert sum(times for _, times in found) <= plain_best_fit(lengths.tolist(), capacity)
 
 
+def test_packing_refills_wasteful_sequences():
+    lengths = np.minimum(np.random.default_rng(4).gamma(1.2, 500, 6000).astype(int) + 1, 2048)
+    counts = np.bincount(lengths, minlength=2049)
+    least = packing.least_sequences(counts, 2048)
+    assert plain_best_fit(lengths.tolist(), 2048) > least
+    found = packing.plan(counts, 2048, steps=0)
+    assert sum((times * np.bincount(own, minlength=2049) for own, times in found), 0 * counts).tolist() == counts.tolist()
+    assert max(sum(own) for own, _ in found) <= 2048 and sum(times for _, times in found) == least
+
+
 def test_packing(spark, sf001, documents, odd, empty):
     rows = jobs.packed_sequences(spark, sf001).collect()
     used = check_packed(rows, [(i, r.text) for i, r in documents.items()], 2048)
