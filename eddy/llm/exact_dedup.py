@@ -10,9 +10,11 @@ winners themselves, are shuffled by digest.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eddy.llm.key_filter import key_filter, passing
 from eddy.llm.storage import ascii_lower, written
 
 SUPPORT = 0.001
@@ -61,25 +63,25 @@ def group_copies(docs: DataFrame, support: float = SUPPORT) -> DataFrame:
 def drop_copies(docs: DataFrame, support: float = SUPPORT) -> DataFrame:
     """The rows of ``docs`` that :func:`group_copies` keeps, with all their columns.
 
-    Which rows stay is decided on digests alone.  Whole rows are then joined with
-    one short row for each text that has copies, so they are shuffled only if
-    those are too many to broadcast.
+    Rows whose text has no copy stay where they are read, as a bitmap of the copied
+    texts tells.  Only the others are shuffled whole, whatever the size of ``docs``.
     """
     digest = text_digest(F.col("text"))
     digests = written(docs.select("doc_id", digest.alias("digest")), "text-digests")
     hot = F.broadcast(written(frequent_texts(digests, support), "frequent-texts"))
-    wins = F.col("copies").isNull() | F.col("doc_id").eqNullSafe(F.col("top_id"))
-    same_id = digests.join(hot, "digest", "left").filter(wins).groupBy("digest", "doc_id", "copies").agg(F.count("*").alias("repeats"))
-    best = F.max(F.struct("doc_id", "repeats")).alias("best")
-    several = F.coalesce(F.max("copies"), F.sum("repeats")) > 1
-    copied = written(same_id.groupBy("digest").agg(best, several.alias("several")).filter("several").select(
-        "digest", F.col("best.doc_id").alias("top_id"), (F.col("best.repeats") > 1).alias("repeated")), "copied-texts")
+    key = F.xxhash64("digest")
+    copied = written(digests.groupBy(key.alias("key")).agg(F.count("*").alias("n")).filter("n > 1").select("key"), "copied-texts")
+    bits = docs.sparkSession.sparkContext.broadcast(key_filter(copied, "key"))
+
+    @F.pandas_udf("boolean")
+    def may_have_copies(keys: pd.Series) -> pd.Series:
+        return pd.Series(passing(bits.value, keys.to_numpy()))
 
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("doc_id"), digest.alias("digest"))
-    is_top = F.col("doc_id").eqNullSafe(F.col("top_id"))
+    wins = F.col("copies").isNull() | F.col("doc_id").eqNullSafe(F.col("top_id"))
     left = rows.join(hot, "digest", "left").filter(wins).select("row", "doc_id", "digest")
-    once = left.join(copied, "digest", "left").filter(F.col("repeated").isNull() | (is_top & ~F.col("repeated"))).select("row.*")
-    # Rows that repeat with the same doc_id: any one of them.
-    order = Window.partitionBy("digest").orderBy("doc_id")
-    repeats = left.join(copied.filter("repeated"), "digest").filter(is_top).withColumn("place", F.row_number().over(order))
-    return once.unionByName(repeats.filter("place = 1").select("row.*"))
+    alone = left.filter(~may_have_copies(key))
+    # Of rows that repeat with the same doc_id, any one stays.
+    order = Window.partitionBy("digest").orderBy(F.desc_nulls_last("doc_id"))
+    best = left.filter(may_have_copies(key)).withColumn("place", F.row_number().over(order)).filter("place = 1")
+    return alone.select("row.*").unionByName(best.select("row.*"))

@@ -181,6 +181,19 @@ def test_exact_copies(spark, sf001, documents, odd, empty, support):
     assert exact_dedup.group_copies(empty, support).count() == exact_dedup.drop_copies(empty, support).count() == 0
 
 
+def test_only_copied_texts_are_shuffled_whole(spark):
+    rows = spark.range(3000).selectExpr("id AS doc_id", "concat('text ', if(id < 2900, id, id div 2)) AS text")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many copies to broadcast
+    try:
+        kept = exact_dedup.drop_copies(rows)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert {r.doc_id for r in kept.collect()} == {*range(1450), *range(1500, 2900), *range(2901, 3000, 2)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize("block_rows", [7, 50_000])
 def test_shards(spark, sf001, documents, odd, empty, block_rows):
     for docs, n in ((spark.read.parquet(f"{sf001}/documents.parquet"), 40), (odd, 3)):
