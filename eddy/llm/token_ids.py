@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 SLICE_CHARS = 1 << 20
 #: Words remembered before the older half of them is given up, at some 200 bytes each.
-MOST_WORDS = 1_500_000
+MOST_WORDS = 600_000
 #: Latin letters, then ASCII marks other than the apostrophe; the letters' lower-case forms are single characters of the same kind.
 PLAIN = re.compile("([A-Za-zÀ-ÖØ-Þß-öø-ÿ]+)([!-&(-/:-@[-`{-~]*)")
 LETTERS = "".join(c for c in map(chr, range(0x100)) if PLAIN.fullmatch(c) and c == c.lower())
