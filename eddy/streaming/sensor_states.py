@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from eddy.functions.time import duration_us, micros
-from eddy.streaming.stateful import InOrderProcessor
+from eddy.streaming.stateful import InOrderProcessor, group_of
 
 DEFAULT_DELAY = "48 hours"
 
@@ -28,7 +28,7 @@ class ExpiringJumpProcessor(InOrderProcessor):
     silent sensor keeps nothing.
     """
 
-    fields = [("ts_us", pa.int64()), ("seq", pa.int64()), ("temperature", pa.float64())]
+    fields = [("ts_us", pa.int64()), ("id", pa.string()), ("seq", pa.int64()), ("temperature", pa.float64())]
     state_name = "last"
     id_type = "string"
     remembered = "ts_us long, temperature double"
@@ -53,8 +53,9 @@ class ExpiringJumpProcessor(InOrderProcessor):
 
 def expiring_jumps(readings: DataFrame, threshold: float = 1.7, memory: str = "1 hour", delay: str = DEFAULT_DELAY) -> DataFrame:
     """Live jump alerts; a sensor's first reading after ``memory`` of silence is compared with 0.0."""
-    rows = readings.where(F.col("temperature").isNotNull()).select("sensor_id", "ts", micros("ts").alias("ts_us"), "seq", "temperature")
-    found = rows.withWatermark("ts", delay).groupBy("sensor_id").transformWithStateInPandas(
+    rows = readings.where(F.col("temperature").isNotNull()).select(
+        group_of("sensor_id"), F.col("sensor_id").alias("id"), "ts", micros("ts").alias("ts_us"), "seq", "temperature")
+    found = rows.withWatermark("ts", delay).groupBy("key_group").transformWithStateInPandas(
         ExpiringJumpProcessor(threshold, duration_us(memory)),
         "sensor_id string, seq long, ts_us long, temperature double, diff double", "Append", "EventTime")
     return found.select("sensor_id", "seq", F.timestamp_micros("ts_us").alias("ts"), "temperature", "diff")
@@ -109,7 +110,7 @@ def top_changes(readings: DataFrame, n: int = 2) -> DataFrame:
 class EarlyCountProcessor(InOrderProcessor):
     """Per sensor: the readings so far of its open window, at every step of event time until the window's end."""
 
-    fields = [("ts_us", pa.int64())]
+    fields = [("ts_us", pa.int64()), ("id", pa.string())]
     order = ["ts_us"]
     state_name = "open"
     id_type = "string"
@@ -146,8 +147,8 @@ def early_counts(readings: DataFrame, size: str = "5 seconds", every: str = "1 s
 
     ``size`` must be a multiple of ``every``.
     """
-    rows = readings.select("sensor_id", "ts", micros("ts").alias("ts_us"))
-    found = rows.withWatermark("ts", delay).groupBy("sensor_id").transformWithStateInPandas(
+    rows = readings.select(group_of("sensor_id"), F.col("sensor_id").alias("id"), "ts", micros("ts").alias("ts_us"))
+    found = rows.withWatermark("ts", delay).groupBy("key_group").transformWithStateInPandas(
         EarlyCountProcessor(duration_us(size), duration_us(every)),
         "sensor_id string, end_us long, tick_us long, readings long", "Append", "EventTime")
     return found.select("sensor_id", F.timestamp_micros("end_us").alias("window_end"), F.timestamp_micros("tick_us").alias("tick"), "readings")

@@ -4,9 +4,9 @@ Rows reach a processor in arrival order, which is not event order.  So they
 wait in its state until the watermark has passed them; a timer on the earliest
 one then applies all that are ready, in event order, together with the
 deadlines between them.  One timer and a few reads of the state thus serve all
-rows of a micro-batch, however many seconds they span.  Orders and users are
-many and have few rows each, so they share the state and timers of a group; each
-one's own state is kept under its id.  State lives in the RocksDB state store and is
+rows of a micro-batch, however many seconds they span.  Orders, users and sensors
+are many and have few rows each in a few hours, so they share the state and timers
+of a group; each one's own state is kept under its id.  State lives in the RocksDB state store and is
 checkpointed with the query, so a restarted query resumes mid-sequence.
 """
 
@@ -51,8 +51,8 @@ def _ms_ceil(us: int) -> int:
 class InOrderProcessor(StatefulProcessor):
     """Applies rows in the order of ``order`` once the watermark has passed them.
 
-    ``fields`` are the columns kept of a row.  They begin with ``ts_us``; one named
-    ``id`` tells whose row it is if the grouping key doesn't.  Waiting rows are
+    ``fields`` are the columns kept of a row.  They begin with ``ts_us``; the one
+    named ``id`` tells whose row it is.  Waiting rows are
     kept in parts of ``PART_US``, so that later ones are left alone.  A subclass says
     how a row (:meth:`apply`) and passing time (:meth:`expire`) change the state
     of one id, a tuple of the columns ``remembered`` or None for nothing, and
@@ -118,8 +118,7 @@ class InOrderProcessor(StatefulProcessor):
         before = {s[0]: tuple(s[1:]) for s in self.states.get()} if self.states.exists() else {}
         states, wake, out = dict(before), [], []
         for rows in self._ready(done_us, wake):
-            ids = rows["id"].to_pylist() if "id" in rows.column_names else [key[0]] * len(rows)
-            for who, row in zip(ids, zip(*(rows[name].to_pylist() for name, _ in self.fields if name != "id")), strict=True):
+            for who, row in zip(rows["id"].to_pylist(), zip(*(rows[name].to_pylist() for name, _ in self.fields if name != "id")), strict=True):
                 state = states.get(who)
                 if state is not None:
                     state = self.expire(who, state, row[0], out)
@@ -299,7 +298,7 @@ def reconciliations(pays: DataFrame, receipts: DataFrame, within: str = "5 secon
 class SensorAlertProcessor(InOrderProcessor):
     """Per sensor: jump, rising and freezing alerts from readings applied in (ts, seq) order."""
 
-    fields = [("ts_us", pa.int64()), ("seq", pa.int64()), ("temperature", pa.float64())]
+    fields = [("ts_us", pa.int64()), ("id", pa.string()), ("seq", pa.int64()), ("temperature", pa.float64())]
     id_type = "string"
     remembered = "previous double, armed boolean, deadline long"
     output = ["kind", "sensor_id", "alert_us", "seq", "temperature"]
@@ -335,8 +334,8 @@ class SensorAlertProcessor(InOrderProcessor):
 
 def sensor_alerts(readings: DataFrame, watermark: str = "48 hours") -> DataFrame:
     """Continuous jump, rising and freezing alerts over a stream of sensor readings."""
-    rows = readings.select("sensor_id", "ts", micros("ts").alias("ts_us"), "seq", "temperature")
-    found = rows.withWatermark("ts", watermark).groupBy("sensor_id").transformWithStateInPandas(
+    rows = readings.select(group_of("sensor_id"), F.col("sensor_id").alias("id"), "ts", micros("ts").alias("ts_us"), "seq", "temperature")
+    found = rows.withWatermark("ts", watermark).groupBy("key_group").transformWithStateInPandas(
         SensorAlertProcessor(), "kind string, sensor_id string, alert_us long, seq long, temperature double", "Append", "EventTime")
     return found.select("kind", "sensor_id", F.timestamp_micros("alert_us").alias("alert_ts"), "seq", "temperature")
 
@@ -350,7 +349,8 @@ class GateProcessor(InOrderProcessor):
     text, which keeps nulls apart from NaN.
     """
 
-    fields = [("ts_us", pa.int64()), ("side", pa.int32()), ("seq", pa.int64()), ("until_us", pa.int64()), ("temperature", pa.string())]
+    fields = [("ts_us", pa.int64()), ("id", pa.string()), ("side", pa.int32()), ("seq", pa.int64()), ("until_us", pa.int64()),
+              ("temperature", pa.string())]
     order = ["ts_us", "side", "seq"]
     id_type = "string"
     remembered = "open_until_us long"
@@ -373,13 +373,13 @@ class GateProcessor(InOrderProcessor):
 
 def gated_readings(readings: DataFrame, switches: DataFrame, watermark: str = "48 hours") -> DataFrame:
     """Readings of a stream that pass while a switch of their sensor, from a second stream, is open."""
-    us = micros("ts")
+    us, whose = micros("ts"), [group_of("sensor_id"), F.col("sensor_id").alias("id")]
     opening = switches.where("duration_ms >= 0").select(
-        "sensor_id", "ts", us.alias("ts_us"), F.lit(0).alias("side"), "seq",
+        *whose, "ts", us.alias("ts_us"), F.lit(0).alias("side"), "seq",
         (us + F.col("duration_ms") * 1000).alias("until_us"), F.lit(None).cast("string").alias("temperature"))
-    rows = readings.select("sensor_id", "ts", us.alias("ts_us"), F.lit(1).alias("side"), "seq",
+    rows = readings.select(*whose, "ts", us.alias("ts_us"), F.lit(1).alias("side"), "seq",
                            F.lit(0).cast("long").alias("until_us"), F.col("temperature").cast("string"))
-    passed = (opening.unionByName(rows).withWatermark("ts", watermark).groupBy("sensor_id")
+    passed = (opening.unionByName(rows).withWatermark("ts", watermark).groupBy("key_group")
               .transformWithStateInPandas(GateProcessor(), "sensor_id string, seq long, ts_us long, temperature string",
                                           "Append", "EventTime"))
     return passed.select("sensor_id", "seq", F.timestamp_micros("ts_us").alias("ts"), F.col("temperature").cast("double").alias("temperature"))

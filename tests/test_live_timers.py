@@ -13,9 +13,9 @@ COLUMNS = ("order_id long, user_id long, sensor_id string, event_type string, pr
            "duration_ms long, ts timestamp, seq long")
 
 
-def waiting(spark, folder, build, **state):
-    """The state of ``build(stream, stream)`` after made-up events of one order, user and sensor, one a second."""
-    rows = [(1, 1, "s", "fail", "p", float(k % 3), 1000, T0 + dt.timedelta(seconds=k), k) for k in range(120)]
+def waiting(spark, folder, build, sensors=1, **state):
+    """The state of ``build(stream, stream)`` after made-up events of one order, one user and some sensors, one a second."""
+    rows = [(1, 1, f"s{k % sensors}", "fail", "p", float(k % 3), 1000, T0 + dt.timedelta(seconds=k), k) for k in range(120)]
     spark.createDataFrame(rows, COLUMNS).coalesce(1).write.parquet(f"{folder}/in")
     feeds = [spark.readStream.schema(COLUMNS).parquet(f"{folder}/in") for _ in range(2)]
     runner.run(build(*feeds), f"{folder}/out", f"{folder}/checkpoint")
@@ -52,3 +52,11 @@ def test_a_waiting_click_is_kept_once_for_all_its_windows(spark, tmp_path):
     runner.run(jobs.hot_items(stream).stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
     # All windows of the hour's first minute end within one span of an hour.
     assert spark.read.format("statestore").option("stateVarName", "arrived").load(f"{tmp_path}/checkpoint").count() == 1
+
+
+@pytest.mark.parametrize("build", [
+    lambda a, b: sensor_states.expiring_jumps(a),
+], ids=["jumps"])
+def test_sensors_of_a_group_wait_together(spark, tmp_path, monkeypatch, build):
+    monkeypatch.setattr(stateful, "GROUPS", 1)
+    assert waiting(spark, tmp_path, build, sensors=5, stateVarName="waiting").count() == 1
