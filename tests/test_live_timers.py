@@ -58,7 +58,8 @@ def test_a_waiting_click_is_kept_once_for_all_its_windows(spark, tmp_path):
     lambda a, b: stateful.sensor_alerts(a),
     lambda a, b: stateful.gated_readings(a, b),
     lambda a, b: sensor_states.expiring_jumps(a),
-], ids=["alerts", "gates", "jumps"])
+    lambda a, b: sensor_states.early_counts(a),
+], ids=["alerts", "gates", "jumps", "counts"])
 def test_sensors_of_a_group_wait_together(spark, tmp_path, monkeypatch, build):
     monkeypatch.setattr(stateful, "GROUPS", 1)
     assert waiting(spark, tmp_path, build, sensors=5, stateVarName="waiting").count() == 1
