@@ -23,6 +23,7 @@ from eddy.sources.ingest import parse_access_log
 from eddy.streaming.window_ranks import top_per_window
 
 DEFAULT_DELAY = "48 hours"
+VISITOR_SETS = 256  # a query can only resume with the number that it started with
 
 
 @dataclass
@@ -40,15 +41,19 @@ def hot_items(clicks: DataFrame, delay: str = DEFAULT_DELAY, size: str = "1 hour
 
 
 def unique_visitors(clicks: DataFrame, delay: str = DEFAULT_DELAY, size: str = "1 hour") -> Continuous:
-    """Exact distinct visitors per hour; (hour, visitor) state is evicted as the watermark passes."""
-    pairs = (page_views(clicks).withWatermark("ts", delay)
-             .groupBy(F.window("ts", size).alias("w"), "user_id").agg(F.count(F.lit(1)).alias("_n"))
-             .select(F.col("w.end").alias("window_end"), "user_id"))
+    """Exact distinct visitors per hour, whose state is evicted as the watermark passes.
+
+    An hour's visitors are kept in ``VISITOR_SETS`` sets, not in a state row each.
+    """
+    sets = (page_views(clicks).withWatermark("ts", delay)
+            .groupBy(F.window("ts", size).alias("w"), F.pmod(F.xxhash64("user_id"), F.lit(VISITOR_SETS)).alias("part"))
+            .agg(F.collect_set("user_id").alias("users"))
+            .select(F.col("w.end").alias("window_end"), F.size("users").alias("n")))
 
     def finish(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("window_end").agg(F.count(F.lit(1)).alias("visitors"))
+        return batch.groupBy("window_end").agg(F.sum("n").alias("visitors"))
 
-    return Continuous(pairs, finish)
+    return Continuous(sets, finish)
 
 
 def marketing_by_channel(events: DataFrame, delay: str = DEFAULT_DELAY, size: str = "5 seconds",

@@ -63,3 +63,12 @@ def test_a_waiting_click_is_kept_once_for_all_its_windows(spark, tmp_path):
 def test_sensors_of_a_group_wait_together(spark, tmp_path, monkeypatch, build):
     monkeypatch.setattr(stateful, "GROUPS", 1)
     assert waiting(spark, tmp_path, build, sensors=5, stateVarName="waiting").count() == 1
+
+
+def test_visitors_of_an_hour_share_states(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "VISITOR_SETS", 2)
+    views = spark.createDataFrame([(k, 1, 1, "pv", T0) for k in range(50)], "user_id long, item_id long, category_id int, behavior string, ts timestamp")
+    views.coalesce(1).write.parquet(f"{tmp_path}/in")
+    job = jobs.unique_visitors(spark.readStream.schema(views.schema).parquet(f"{tmp_path}/in"))
+    runner.run_batches(job.stream, job.finish, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert spark.read.format("statestore").load(f"{tmp_path}/checkpoint").count() == 2
