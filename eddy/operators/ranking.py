@@ -13,9 +13,16 @@ state row ever holds a whole catalogue.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eddy.functions.time import bucket_index, duration_us, micros
+
+ITEM_PARTS = 32
+
 
 def top_n(df: DataFrame, group: list[str], order: list[Column], n: int,
           rank_name: str = "rank") -> DataFrame:
@@ -26,6 +33,46 @@ def top_n(df: DataFrame, group: list[str], order: list[Column], n: int,
               .withColumn(rank_name, F.col(rank_name).cast("long")))
 
 
+def top_per_window(rows: DataFrame, item: str, size: str, slide: str, n: int) -> DataFrame:
+    """``window_end``, ``rank``, ``item`` and ``n`` of the ``n`` most frequent items of each sliding window.
+
+    Smaller items come first among equals.  Windows that end within one span of
+    ``size`` are counted together, for one of ``ITEM_PARTS`` parts of the items at a time, so
+    that a row is copied twice and not once for every window that it lies in; only
+    each part's best are ranked against each other.  ``size`` must be a multiple of ``slide``.
+    """
+    slide_us = duration_us(slide)
+    panes = duration_us(size) // slide_us
+
+    def best(group: pa.Table) -> pa.Table:
+        coded = group["item"].combine_chunks().dictionary_encode(null_encoding="encode")
+        by_item = pc.array_sort_indices(coded.dictionary, null_placement="at_start").to_numpy()
+        place = np.empty(len(by_item), np.int64)
+        place[by_item] = np.arange(len(by_item))
+        items, pane, rows = place[coded.indices.to_numpy()], group["pane"].to_numpy(), group["rows"].to_numpy()
+        first, ends, found, counts = group["span"][0].as_py() * panes + 1, [], [], []
+        for end in range(first, first + panes):
+            inside = (pane < end) & (pane >= end - panes)
+            count = np.bincount(items[inside], rows[inside], len(by_item)).astype(np.int64)
+            least = max(1, np.partition(count, -n)[-n]) if len(count) > n else 1
+            top = np.flatnonzero(count >= least)
+            top = top[np.argsort(-count[top], kind="stable")][:n]
+            ends.append(np.full(len(top), end))
+            found.append(top)
+            counts.append(count[top])
+        return pa.table({"end_step": np.concatenate(ends), "item": coded.dictionary.take(pa.array(by_item[np.concatenate(found)])),
+                         "n": np.concatenate(counts)})
+
+    kept = rows.groupBy(F.col(item).alias("item"), bucket_index(micros("ts"), slide_us).alias("pane")).agg(F.count(F.lit(1)).alias("rows"))
+    span = lambda pane: F.floor(pane / F.lit(panes)).cast("long")
+    spans = F.array_distinct(F.array(span(F.col("pane")), span(F.col("pane") + panes - 1)))
+    parts = kept.select("*", F.explode(spans).alias("span"), F.pmod(F.xxhash64("item"), F.lit(ITEM_PARTS)).alias("part"))
+    kind = rows.schema[item].dataType.simpleString()
+    counted = parts.groupBy("span", "part").applyInArrow(best, f"end_step long, item {kind}, n long")
+    ranked = top_n(counted, ["end_step"], [F.desc("n"), F.asc("item")], n)
+    return ranked.select(F.timestamp_micros(F.col("end_step") * slide_us).alias("window_end"), "rank", "item", "n")
+
+
 def top_n_stream(df: DataFrame, group: str, item: str, score: str, n: int,
                  buckets: int = 16, rank_name: str = "rank") -> DataFrame:
     """Top-N per ``group`` for an appended stream of (group, item, score) rows.

@@ -14,7 +14,7 @@ from eddy.operators import ranking, visitors, windows
 from eddy.session import scratch_path, session_time_zone
 from eddy.sinks.tables import stored
 from eddy.sources.tables import read_table
-from eddy.functions.time import utc_text
+from eddy.functions.time import duration_us, utc_text
 
 PAGE_VIEW = "pv"
 
@@ -26,6 +26,9 @@ def page_views(clicks: DataFrame) -> DataFrame:
 
 def rank_items(views: DataFrame, size: str = "1 hour", slide: str = "5 minutes", n: int = 3) -> DataFrame:
     """Top ``n`` items by views per sliding window: window_end, rank, item_id, views."""
+    if duration_us(size) % duration_us(slide) == 0:
+        ranked = ranking.top_per_window(views, "item_id", size, slide, n)
+        return ranked.select("window_end", "rank", F.col("item").alias("item_id"), F.col("n").alias("views"))
     counts = windows.sliding(views, "ts", size, slide, ["item_id"], [windows.Agg("views", "count")])
     ranked = ranking.top_n(counts, ["window_end"], [F.desc("views"), F.asc("item_id")], n)
     return ranked.select("window_end", "rank", "item_id", "views")

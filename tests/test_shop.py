@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from eddy.functions.hashing import bitmap_offset
 from eddy.operators import ranking, visitors, windows
 from eddy.plans import shop
 
+T0 = dt.datetime(2025, 6, 2)
+
 
 def test_hot_items_matches_duckdb(spark, sf001, duck):
     assert_same_rows(shop.hot_items(spark, sf001), duck, shop.TOP_ITEMS_PER_WINDOW_DUCKDB)
@@ -80,3 +84,18 @@ def test_running_visitors_counts_ties_together(spark):
     df = spark.createDataFrame(rows, "user_id long, ts timestamp")
     out = rows_of_spark(visitors.running_bitmap_visitors(df, "ts", "user_id"))
     assert [r[3] for r in out] == [2, 2, 2, 3]
+
+
+def test_top_per_window_equals_a_plain_count(spark):
+    rng = random.Random(5)
+    rows = [(rng.choice([None, *range(40)]), T0 + dt.timedelta(seconds=rng.randrange(9000))) for _ in range(700)]
+    expected = []
+    epoch = dt.datetime(1970, 1, 1)
+    for end in range(300, 13200, 300):
+        end = T0 + dt.timedelta(seconds=end)
+        views = Counter(item for item, ts in rows if end - dt.timedelta(hours=1) <= ts < end)
+        best = sorted(views.items(), key=lambda v: (-v[1], v[0] is not None, v[0] or 0))[:3]
+        expected += [((end - epoch).total_seconds(), rank, *v) for rank, v in enumerate(best, 1)]
+    found = ranking.top_per_window(spark.createDataFrame(rows, "item long, ts timestamp"), "item", "1 hour", "5 minutes", 3)
+    found = found.select(F.unix_timestamp("window_end"), "rank", "item", "n").collect()
+    assert sorted(map(tuple, found), key=lambda r: r[:2]) == expected
