@@ -39,15 +39,15 @@ def _hashed(visits: DataFrame, visitor: str) -> DataFrame:
 def bitmap_visitors(df: DataFrame, ts: str, visitor: str, size: str = "1 hour") -> DataFrame:
     """(window_end, visitors): distinct bit offsets of the base-61 visitor hash per window.
 
-    Offsets are gathered into Spark bitmaps of 32,768 bits per (window, bucket),
-    so memory per group is bounded (4 KiB) however many views a window has, and
-    the window's count is the sum of the bucket bitmaps' bit counts.
+    A window's bitmap is kept in words of 64 bits, without the empty ones.  It
+    takes room for the visitors that it has, up to 2^23 words, and its count is
+    the sum of the words' bit counts.
     """
     size_us = duration_us(size)
     d = _hashed(_with_window(df, ts, size_us).select("_w", visitor).distinct(), visitor)
-    per_bucket = (d.groupBy("_w", F.bitmap_bucket_number("_off").alias("_b"))
-                   .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_off")).alias("_bits")))
-    g = per_bucket.groupBy("_w").agg(F.sum(F.bitmap_count("_bits")).alias("visitors"))
+    words = (d.groupBy("_w", F.shiftright("_off", 6).alias("_word"))
+              .agg(F.expr("bit_or(shiftleft(1L, CAST(_off & 63 AS INT)))").alias("_bits")))
+    g = words.groupBy("_w").agg(F.sum(F.bit_count("_bits")).alias("visitors"))
     return g.select(_end(size_us), F.col("visitors").cast("long"))
 
 

@@ -99,3 +99,11 @@ def test_top_per_window_equals_a_plain_count(spark):
     found = ranking.top_per_window(spark.createDataFrame(rows, "item long, ts timestamp"), "item", "1 hour", "5 minutes", 3)
     found = found.select(F.unix_timestamp("window_end"), "rank", "item", "n").collect()
     assert sorted(map(tuple, found), key=lambda r: r[:2]) == expected
+
+
+def test_a_visitor_bitmap_takes_only_the_words_it_needs(spark):
+    views = spark.createDataFrame([(k % 90, T0) for k in range(200)], "user_id long, ts timestamp")
+    counted = visitors.bitmap_visitors(views, "ts", "user_id")
+    assert counted.first()["visitors"] == 90
+    # Spark sorts for aggregates whose buffers have no fixed size.
+    assert "SortAggregate" not in counted._jdf.queryExecution().executedPlan().toString()
