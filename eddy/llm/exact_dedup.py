@@ -10,14 +10,13 @@ winners themselves, are shuffled by digest.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eddy.llm.key_filter import key_filter, passing
 from eddy.llm.storage import ascii_lower, written
 
 SUPPORT = 0.001
+SLOTS = 1 << 26  # bits, in at most a million words to broadcast
 
 
 def text_digest(text: Column) -> Column:
@@ -60,6 +59,21 @@ def group_copies(docs: DataFrame, support: float = SUPPORT) -> DataFrame:
     return settled.select(*names).unionByName(rest.select(*names))
 
 
+def copied_slots(digests: DataFrame) -> DataFrame:
+    """A bitmap of the digests that occur more than once, as ``word`` and its 64 ``bits``; words without any are left out.
+
+    A digest's slot is :func:`slot_of`.  Others can share it, so the bitmap only spares work before an exact step.
+    """
+    copied = digests.groupBy(F.xxhash64("digest").alias("key")).agg(F.count("*").alias("n")).filter("n > 1")
+    word, bit = slot_of(F.col("key"))
+    return copied.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+
+
+def slot_of(key: Column) -> tuple[Column, Column]:
+    slot = F.pmod(key, F.lit(SLOTS))
+    return F.shiftright(slot, 6), slot.bitwiseAND(F.lit(63)).cast("int")
+
+
 def drop_copies(docs: DataFrame, support: float = SUPPORT) -> DataFrame:
     """The rows of ``docs`` that :func:`group_copies` keeps, with all their columns.
 
@@ -69,19 +83,14 @@ def drop_copies(docs: DataFrame, support: float = SUPPORT) -> DataFrame:
     digest = text_digest(F.col("text"))
     digests = written(docs.select("doc_id", digest.alias("digest")), "text-digests")
     hot = F.broadcast(written(frequent_texts(digests, support), "frequent-texts"))
-    key = F.xxhash64("digest")
-    copied = written(digests.groupBy(key.alias("key")).agg(F.count("*").alias("n")).filter("n > 1").select("key"), "copied-texts")
-    bits = docs.sparkSession.sparkContext.broadcast(key_filter(copied, "key"))
-
-    @F.pandas_udf("boolean")
-    def may_have_copies(keys: pd.Series) -> pd.Series:
-        return pd.Series(passing(bits.value, keys.to_numpy()))
-
+    copied = F.broadcast(written(copied_slots(digests), "copied-texts"))
+    word, bit = slot_of(F.xxhash64("digest"))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("doc_id"), digest.alias("digest"))
     wins = F.col("copies").isNull() | F.col("doc_id").eqNullSafe(F.col("top_id"))
-    left = rows.join(hot, "digest", "left").filter(wins).select("row", "doc_id", "digest")
-    alone = left.filter(~may_have_copies(key))
+    left = rows.join(hot, "digest", "left").filter(wins).withColumn("word", word).join(copied, "word", "left")
+    may_have_copies = F.coalesce(F.getbit("bits", bit) == 1, F.lit(False))
+    alone = left.filter(~may_have_copies)
     # Of rows that repeat with the same doc_id, any one stays.
     order = Window.partitionBy("digest").orderBy(F.desc_nulls_last("doc_id"))
-    best = left.filter(may_have_copies(key)).withColumn("place", F.row_number().over(order)).filter("place = 1")
+    best = left.filter(may_have_copies).select("row", "doc_id", "digest").withColumn("place", F.row_number().over(order)).filter("place = 1")
     return alone.select("row.*").unionByName(best.select("row.*"))

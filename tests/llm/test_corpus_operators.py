@@ -192,6 +192,7 @@ def test_only_copied_texts_are_shuffled_whole(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" not in plan
+    assert "Python" not in plan and "Arrow" not in plan
 
 
 @pytest.mark.parametrize("block_rows", [7, 50_000])
