@@ -23,36 +23,53 @@ from pyspark.sql.streaming import StreamingQuery
 from eddy.functions.time import duration_us
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_PARTS = "spark.sql.shuffle.partitions"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @contextmanager
-def _state_store(spark: SparkSession) -> Iterator[None]:
-    """Start queries with the state store that per-key timers need; the session's own setting is put back."""
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+def _state_store(spark: SparkSession, tasks: int | None = None) -> Iterator[None]:
+    """Start queries with the state store that per-key timers need, in ``tasks`` parts; the session's own settings are put back."""
+    settings = {STATE_STORE: ROCKSDB} | ({STATE_PARTS: str(tasks)} if tasks else {})
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def start(stream: DataFrame, sink: str, checkpoint: str, output_mode: str = "append",
-          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start ``stream`` into a Parquet folder ``sink`` with its checkpoint."""
+          available_now: bool = True, processing_time: str | None = None, tasks: int | None = None) -> StreamingQuery:
+    """Start ``stream`` into a Parquet folder ``sink`` with its checkpoint.
+
+    ``tasks`` is how many tasks keep the state, by default the session's number of
+    shuffle partitions.  A resumed query keeps the number that it started with.
+    """
     w = stream.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint) \
               .outputMode(output_mode)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "10 seconds")
-    with _state_store(stream.sparkSession):
+    with _state_store(stream.sparkSession, tasks):
         return w.start()
 
 
-def run(stream: DataFrame, sink: str, checkpoint: str, output_mode: str = "append") -> None:
+def run(stream: DataFrame, sink: str, checkpoint: str, output_mode: str = "append", tasks: int | None = None) -> None:
     """Process everything available now into ``sink`` and wait for it."""
-    start(stream, sink, checkpoint, output_mode).awaitTermination()
+    start(stream, sink, checkpoint, output_mode, tasks=tasks).awaitTermination()
+
+
+def run_grouped(stream: DataFrame, sink: str, checkpoint: str) -> None:
+    """:func:`run` for the processors of :mod:`eddy.streaming.stateful`, with a task for each core.
+
+    Each task starts a Python worker and opens a state store in every micro-batch,
+    which takes longer than its rows if there are many tasks.
+    """
+    run(stream, sink, checkpoint, tasks=stream.sparkSession.sparkContext.defaultParallelism)
 
 
 def run_by_clock(stream: DataFrame, sink: str, checkpoint: str, wait: str, every: str = "1 second") -> None:

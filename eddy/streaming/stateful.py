@@ -25,7 +25,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from eddy.functions.time import duration_us, micros
 
 PART_US = 6 * 3_600_000_000
-GROUPS = 1024  # a query can only resume with the number that it started with
+GROUPS = 256  # a query can only resume with the number that it started with
 
 
 def group_of(key: str) -> Column:

@@ -13,12 +13,12 @@ COLUMNS = ("order_id long, user_id long, sensor_id string, event_type string, pr
            "duration_ms long, ts timestamp, seq long")
 
 
-def waiting(spark, folder, build, sensors=1, **state):
+def waiting(spark, folder, build, sensors=1, run=runner.run, **state):
     """The state of ``build(stream, stream)`` after made-up events of one order, one user and some sensors, one a second."""
     rows = [(1, 1, f"s{k % sensors}", "fail", "p", float(k % 3), 1000, T0 + dt.timedelta(seconds=k), k) for k in range(120)]
     spark.createDataFrame(rows, COLUMNS).coalesce(1).write.parquet(f"{folder}/in")
     feeds = [spark.readStream.schema(COLUMNS).parquet(f"{folder}/in") for _ in range(2)]
-    runner.run(build(*feeds), f"{folder}/out", f"{folder}/checkpoint")
+    run(build(*feeds), f"{folder}/out", f"{folder}/checkpoint")
     return spark.read.format("statestore").options(**state).load(f"{folder}/checkpoint")
 
 
@@ -72,3 +72,12 @@ def test_visitors_of_an_hour_share_states(spark, tmp_path, monkeypatch):
     job = jobs.unique_visitors(spark.readStream.schema(views.schema).parquet(f"{tmp_path}/in"))
     runner.run_batches(job.stream, job.finish, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
     assert spark.read.format("statestore").load(f"{tmp_path}/checkpoint").count() == 2
+
+
+def test_grouped_states_are_kept_by_a_task_for_each_core(spark, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    assert int(before) != spark.sparkContext.defaultParallelism
+    waiting(spark, tmp_path, lambda a, b: stateful.sensor_alerts(a), run=runner.run_grouped, readRegisteredTimers="true")
+    parts = [p for p in (tmp_path / "checkpoint" / "state" / "0").iterdir() if p.name.isdigit()]
+    assert len(parts) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
