@@ -79,7 +79,7 @@ def test_a_silent_sensor_is_forgotten(spark, tmp_path, readings):
     got = run_in_parts(spark, tmp_path, {"sensor_readings": [*readings, END_OF_READINGS]}, sensor_states.expiring_jumps, parts=2)
     assert sorted((r.seq, r["diff"]) for r in got.collect() if r.sensor_id != "end") == sorted(expected)
     left = spark.read.format("statestore").option("stateVarName", "last").load(f"{tmp_path}/checkpoint")
-    assert left.where("key.sensor_id <> 'end'").count() == 0
+    assert left.where("list_element.id <> 'end'").count() == 0
 
 
 def test_changes_fold_to_the_highest_two_after_every_part(spark, tmp_path, readings):
@@ -112,7 +112,7 @@ def test_early_counts_of_open_windows(spark, tmp_path, readings):
     got = run_in_parts(spark, tmp_path, {"sensor_readings": [*readings, END_OF_READINGS]}, sensor_states.early_counts, parts=2)
     assert sorted((r.sensor_id, r.tick, r.readings) for r in got.collect() if r.sensor_id != "end") == sorted(expected)
     left = spark.read.format("statestore").option("stateVarName", "open").load(f"{tmp_path}/checkpoint")
-    assert left.where("key.sensor_id <> 'end'").count() == 0
+    assert left.where("list_element.id <> 'end'").count() == 0
 
 
 def test_every_reading_gets_one_notice_across_a_stop(spark, tmp_path, readings):
