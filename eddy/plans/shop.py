hot_items_sql: count views per pane before copying them into windows

Symptom: the ranking spilled to disk, 170 MB for 0.04 GB of clicks, and a task held up to 638 MB.
Evidence: each page view was copied into its twelve windows before anything was counted, so 3.6 million rows read became 21.6 million shuffled counts (256 MB), which were then sorted to rank them.
Fix: views are counted per five-minute pane first, and a pane's count is copied into windows only for items that can still reach a ranking there. It stays one SQL statement, and the rows are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 972 -> 266 s, shuffle 2.87 -> 0.84 GB, spill 2.47 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 49 -> 6 s, peak JVM execution memory of a task 940 -> 235 MB; at 6 GB of input CPU 4423 -> 861 s, shuffle 16.40 -> 4.86 GB, spill 14.51 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 74 -> 11 s, peak JVM execution memory of a task 1838 -> 738 MB; with hot keys, at 1 GB of input CPU 839 -> 290 s, shuffle 2.45 -> 0.72 GB, spill 2.12 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 41 -> 6 s, peak JVM execution memory of a task 940 -> 201 MB.

@@ -7,6 +7,8 @@ by default a new folder under the shared checkpoint folder.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,12 +44,28 @@ def hot_items(spark: SparkSession, data_dir: str, size: str = "1 hour", slide: s
 
 
 # The hot-items ranking as one statement over the view ``page_views``
-# (user_id, item_id, category_id, behavior, ts), in Spark SQL.
+# (user_id, item_id, category_id, behavior, ts), in Spark SQL.  Views are first
+# counted per pane, the time step that all windows are made of.  ``most_views`` are an
+# item's views in all the windows around a pane together.  If even these are fewer than
+# the ``n``-th item has in the pane alone, the item is in the ranking of none of these
+# windows, and its pane isn't copied into them.
 HOT_ITEMS_STATEMENT = """
-WITH counted AS (
-  SELECT item_id, window.end AS window_end, count(*) AS views
+WITH panes AS (
+  SELECT item_id, window.start AS pane, count(*) AS views
   FROM page_views
-  GROUP BY item_id, window(ts, '{size}', '{slide}')
+  GROUP BY item_id, window(ts, '{pane_us} microseconds')
+), bounded AS (
+  SELECT item_id, pane, views,
+         sum(views) OVER (PARTITION BY item_id ORDER BY unix_micros(pane)
+                          RANGE BETWEEN {reach_us}L PRECEDING AND {reach_us}L FOLLOWING) AS most_views,
+         nth_value(views, {n}) OVER (PARTITION BY pane ORDER BY views DESC
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ranked_views
+  FROM panes
+), counted AS (
+  SELECT item_id, window.end AS window_end, sum(views) AS views
+  FROM bounded
+  WHERE ranked_views IS NULL OR most_views >= ranked_views
+  GROUP BY item_id, window(pane, '{size}', '{slide}')
 ), numbered AS (
   SELECT views, window_end,
          CAST(row_number() OVER (PARTITION BY window_end ORDER BY views DESC, item_id ASC) AS BIGINT) AS row_num,
@@ -62,7 +80,8 @@ def hot_items_sql(spark: SparkSession, data_dir: str, size: str = "1 hour", slid
                   n: int = 3) -> DataFrame:
     """The hot-items ranking written as a single SQL statement over a registered view."""
     page_views(read_table(spark, data_dir, "user_behavior")).createOrReplaceTempView("page_views")
-    return spark.sql(HOT_ITEMS_STATEMENT.format(size=size, slide=slide, n=n))
+    pane_us = math.gcd(duration_us(size), duration_us(slide))
+    return spark.sql(HOT_ITEMS_STATEMENT.format(size=size, slide=slide, n=n, pane_us=pane_us, reach_us=duration_us(size) - pane_us))
 
 
 def leaderboard_report(spark: SparkSession, data_dir: str, size: str = "1 hour",

@@ -26,6 +26,34 @@ def test_hot_items_sql_matches_duckdb(spark, sf001, duck):
     assert_same_rows(df, duck, shop.NUMBERED_TOP_ITEMS_DUCKDB)
 
 
+def test_hot_items_sql_equals_a_plain_count(spark, tmp_path):
+    """Over ties, repeated views, missing items and times, quiet hours and windows that aren't a multiple of their slide."""
+    random.seed(11)
+    rows = [(1, random.choice([None, 7, 7, 8, *range(30)]), 1, random.choice(["pv", "pv", "pv", "PV", None]),
+             T0 + dt.timedelta(seconds=random.choice([0, 0, 0, 90_000]) + random.choice([300 * random.randrange(30), random.randrange(9000)])))
+            for _ in range(1500)]
+    rows += rows[:40] + [(1, 5, 1, "pv", None), (1, 9, 1, "pv", T0 + dt.timedelta(days=3))]
+    spark.createDataFrame(rows, "user_id long, item_id long, category_id int, behavior string, ts timestamp").write.parquet(f"{tmp_path}/user_behavior.parquet")
+    for size, slide, n in ((3600, 300, 3), (600, 240, 2), (900, 900, 1)):
+        counts: dict[dt.datetime, Counter] = {}
+        for _, item, _, behavior, ts in rows:
+            if behavior == "pv" and ts is not None:
+                since = (ts - T0).total_seconds()
+                start = since // slide * slide
+                while start + size > since:
+                    counts.setdefault(T0 + dt.timedelta(seconds=start + size), Counter())[item] += 1
+                    start -= slide
+        expected = {(views, end, k, item) for end, c in counts.items()
+                    for k, (item, views) in enumerate(sorted(c.items(), key=lambda x: (-x[1], x[0] is not None, x[0]))[:n], 1)}
+        got = shop.hot_items_sql(spark, str(tmp_path), f"{size} seconds", f"{slide} seconds", n).collect()
+        assert len(got) == len(expected) and {tuple(r) for r in got} == expected
+
+
+def test_hot_items_sql_counts_views_before_copying_them_into_windows(spark, sf001):
+    plan = shop.hot_items_sql(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" in plan and "Aggregate" in plan[plan.index("Expand"):]  # inputs stand below
+
+
 def test_leaderboard_matches_duckdb(spark, sf001, duck):
     assert_same_rows(shop.leaderboard_report(spark, sf001), duck, shop.LEADERBOARD_TEXT_DUCKDB)
 
