clock_notices_stream: keep waiting readings of many sensors together, as Arrow data

Symptom: the job took 1793 CPU seconds a GB, of which 1108 were spent in Python.
Evidence: each sensor had its own state and timer in every micro-batch, and each waiting value was converted, pickled and unpickled on its own on the way into the state and back.
Fix: sensors share 256 states, as in the other sensor jobs, and their readings wait in the Arrow parts in which they arrive. Python holds one part at a time instead of all new readings of a sensor. Checkpoints of the earlier form can't be resumed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1606 -> 996 s, shuffle 0.30 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.19 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 42 -> 50 MB; at 6 GB of input CPU 5660 -> 2516 s, shuffle 1.82 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 6.82 -> 6.78 GB, longest task 60 -> 24 s, peak JVM execution memory of a task 235 -> 336 MB; with hot keys, at 1 GB of input CPU 1610 -> 1134 s, shuffle 0.31 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.19 GB, longest task 45 -> 12 s, peak JVM execution memory of a task 168 -> 201 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from eddy.functions.time import duration_us, micros
-from eddy.streaming.stateful import InOrderProcessor, group_of
+from eddy.streaming.stateful import InOrderProcessor, group_of, packed, unpacked
 
 DEFAULT_DELAY = "48 hours"
 
@@ -155,40 +155,34 @@ def early_counts(readings: DataFrame, size: str = "5 seconds", every: str = "1 s
 
 
 class NoticeProcessor(StatefulProcessor):
-    """Per sensor: every reading at once, and a notice of it ``wait_ms`` later by the engine's clock.
+    """Per group of sensors: every reading at once, and a notice of it ``wait_ms`` later by the engine's clock.
 
-    Readings of one micro-batch wait together for one timer.  Temperatures are
-    kept as text, which tells nulls from NaN.
+    Readings of one micro-batch wait together for one timer, in the parts in which
+    they came, so that no more than one part is held in memory.
     """
 
+    output = ["seq", "kind", "sensor_id", "ts_us", "temperature", "missing", "emitted_ms"]
+
     def __init__(self, wait_ms: int):
         self.wait_ms = wait_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.due = handle.getMapState("due", "at_ms long", "seq array<long>, ts_us array<long>, temperature array<string>")
-
-    def _rows(self, kind: str, key: tuple, columns: list[list], now_ms: int) -> pd.DataFrame:
-        seq, ts_us, temperature = columns
-        return pd.DataFrame({"seq": seq, "kind": kind, "sensor_id": key[0], "ts": pd.to_datetime(ts_us, unit="us", utc=True),
-                             "temperature": pd.Series(temperature, dtype=object), "emitted_at": pd.Timestamp(now_ms, unit="ms", tz="UTC")})
+        self.due = handle.getMapState("due", "at_ms long, part long", "readings binary")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         now = timerValues.getCurrentProcessingTimeInMs()
-        columns: list[list] = [[], [], []]
-        for frame in rows:
-            temperature = frame["temperature"].astype(object).where(frame["temperature"].notna(), None)
-            for kept, new in zip(columns, (frame["seq"], frame["ts_us"], temperature), strict=True):
-                kept += new.tolist()
-        self.due.updateValue((now + self.wait_ms,), tuple(columns))
         self.handle.registerTimer(now + self.wait_ms)
-        yield self._rows("reading", key, columns, now)
+        for part, readings in enumerate(rows):
+            self.due.updateValue((now + self.wait_ms, part), (packed(pa.Table.from_pandas(readings, preserve_index=False)),))
+            yield readings.assign(kind="reading", emitted_ms=now)[self.output]
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        at = (expiredTimerInfo.getExpiryTimeInMs(),)
-        columns = [list(c) for c in self.due.getValue(at)]
-        self.due.removeKey(at)
-        yield self._rows("notice", key, columns, timerValues.getCurrentProcessingTimeInMs())
+        now, at, part = timerValues.getCurrentProcessingTimeInMs(), expiredTimerInfo.getExpiryTimeInMs(), 0
+        while kept := self.due.getValue((at, part)):
+            self.due.removeKey((at, part))
+            yield unpacked(kept[0]).to_pandas().assign(kind="notice", emitted_ms=now)[self.output]
+            part += 1
 
     def close(self) -> None:
         pass
@@ -199,8 +193,12 @@ def clock_notices(readings: DataFrame, wait: str = "10 seconds") -> DataFrame:
 
     Run it with :func:`eddy.streaming.runner.run_by_clock`, which stays until all notices are given.
     """
-    rows = readings.select("sensor_id", "seq", micros("ts").alias("ts_us"), F.col("temperature").cast("string").alias("temperature"))
-    out = rows.groupBy("sensor_id").transformWithStateInPandas(
+    # In pandas a missing temperature and NaN are the same, so ``missing`` tells them apart.
+    rows = readings.select(group_of("sensor_id"), "sensor_id", "seq", micros("ts").alias("ts_us"), "temperature",
+                           F.col("temperature").isNull().alias("missing"))
+    out = rows.groupBy("key_group").transformWithStateInPandas(
         NoticeProcessor(duration_us(wait) // 1000),
-        "seq long, kind string, sensor_id string, ts timestamp, temperature string, emitted_at timestamp", "Append", "ProcessingTime")
-    return out.withColumn("temperature", F.col("temperature").cast("double"))
+        "seq long, kind string, sensor_id string, ts_us long, temperature double, missing boolean, emitted_ms long", "Append", "ProcessingTime")
+    return out.select("seq", "kind", "sensor_id", F.timestamp_micros("ts_us").alias("ts"),
+                      F.when(~F.col("missing"), F.coalesce("temperature", F.lit(float("nan")))).alias("temperature"),
+                      F.timestamp_millis("emitted_ms").alias("emitted_at"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 
 import pytest
@@ -127,6 +128,20 @@ def test_every_reading_gets_one_notice_across_a_stop(spark, tmp_path, readings):
         assert b.emitted_at - a.emitted_at >= dt.timedelta(seconds=3)
 
 
+def test_notices_of_many_sensors_wait_together(spark, tmp_path):
+    """Sensors share states; a missing sensor or temperature stays missing, and NaN stays NaN."""
+    values = [None, math.nan, -0.0, 21.5]
+    rows = [{"sensor_id": f"s{k}" if k else None, "ts": T0 + dt.timedelta(microseconds=k), "seq": k, "temperature": values[k % 4], "ingest_ts": T0} for k in range(600)]
+    waits = iter(["0 seconds", "3 seconds"])
+    got = run_in_parts(spark, tmp_path, {"sensor_readings": rows}, lambda s: sensor_states.clock_notices(s, "3 seconds"), parts=2,
+                       run=lambda stream, sink, checkpoint: runner.run_by_clock(stream, sink, checkpoint, next(waits))).collect()
+    fields = lambda r: (r["seq"], r["sensor_id"], r["ts"], repr(r["temperature"]))
+    for kind in ("reading", "notice"):
+        assert sorted(fields(r) for r in got if r.kind == kind) == [fields(r) for r in rows]
+    waiting = spark.read.format("statestore").option("stateVarName", "due").option("batchId", 0).load(f"{tmp_path}/checkpoint").count()
+    assert 0 < waiting < 256  # there are 300 sensors in the first part
+
+
 def test_one_statement_over_live_and_complete_files(spark, tmp_path):
     lines = [["a,1000,1.5", "a,9999,2", "b,-1,-3.25", "a,10000,1"], ["a,1,1", " a,1,1", "a, 1,1", "a,1,1.", "a,1", "a,1,1,1", ",1,1", "a,9223372036854775807,1", "x\ry,5,1", ""]]
     for k, part in enumerate(lines):
