payment_interval_join_stream: keep the join's state in one store per task

Symptom: the live join spent most of its CPU time on its state, and on the smallest tables it already took 0.36 GB of disk, at which the measuring tool stopped it.
Evidence: each task kept four state stores, saved their files whole after every micro-batch, and looked each key up once more at every write only to count the state's rows.
Fix: runner.JOIN_STATE, passed to run or start, sets Spark's join state format with one store, saves only changes, and drops the count, so a query's progress no longer tells its number of state rows. Pairs are the same.
Effect: at 1 GB of input CPU 1356 -> 620 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2791 -> 1624 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 2.31 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1265 -> 627 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -26,11 +26,18 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 STATE_PARTS = "spark.sql.shuffle.partitions"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# For joins of two streams, whose state has a row for each waiting input row.
+JOIN_STATE = {
+    "spark.sql.streaming.join.stateFormatVersion": "3",  # a task has one store instead of four
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",  # a micro-batch saves what it changed, not whole files
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",  # no lookup at every write only to count the state's rows
+}
+
 
 @contextmanager
-def _state_store(spark: SparkSession, tasks: int | None = None) -> Iterator[None]:
+def _state_store(spark: SparkSession, tasks: int | None = None, state: dict[str, str] | None = None) -> Iterator[None]:
     """Start queries with the state store that per-key timers need, in ``tasks`` parts; the session's own settings are put back."""
-    settings = {STATE_STORE: ROCKSDB} | ({STATE_PARTS: str(tasks)} if tasks else {})
+    settings = {STATE_STORE: ROCKSDB} | ({STATE_PARTS: str(tasks)} if tasks else {}) | (state or {})
     before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
@@ -45,22 +52,25 @@ def _state_store(spark: SparkSession, tasks: int | None = None) -> Iterator[None
 
 
 def start(stream: DataFrame, sink: str, checkpoint: str, output_mode: str = "append",
-          available_now: bool = True, processing_time: str | None = None, tasks: int | None = None) -> StreamingQuery:
+          available_now: bool = True, processing_time: str | None = None, tasks: int | None = None,
+          state: dict[str, str] | None = None) -> StreamingQuery:
     """Start ``stream`` into a Parquet folder ``sink`` with its checkpoint.
 
     ``tasks`` is how many tasks keep the state, by default the session's number of
     shuffle partitions.  A resumed query keeps the number that it started with.
+    ``state`` has further settings of the state store, such as ``JOIN_STATE``.
     """
     w = stream.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint) \
               .outputMode(output_mode)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "10 seconds")
-    with _state_store(stream.sparkSession, tasks):
+    with _state_store(stream.sparkSession, tasks, state):
         return w.start()
 
 
-def run(stream: DataFrame, sink: str, checkpoint: str, output_mode: str = "append", tasks: int | None = None) -> None:
+def run(stream: DataFrame, sink: str, checkpoint: str, output_mode: str = "append", tasks: int | None = None,
+        state: dict[str, str] | None = None) -> None:
     """Process everything available now into ``sink`` and wait for it."""
-    start(stream, sink, checkpoint, output_mode, tasks=tasks).awaitTermination()
+    start(stream, sink, checkpoint, output_mode, tasks=tasks, state=state).awaitTermination()
 
 
 def run_grouped(stream: DataFrame, sink: str, checkpoint: str) -> None:

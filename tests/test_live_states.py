@@ -69,6 +69,26 @@ def test_live_pairs_equal_the_batch_join(spark, tmp_path):
     assert sorted((r.a, r.b, r.window_end) for r in got.collect()) == sorted((r.a, r.b, r.window_end) for r in both.collect())
 
 
+def test_live_pairs_with_one_store_per_task(spark, tmp_path):
+    """Repeated rows, missing providers, times and orders give the same pairs; the session's settings stay."""
+    orders = [{"order_id": k % 5 or None, "event_type": "pay", "ts": T0 + dt.timedelta(seconds=k // 2) if k % 7 else None, "seq": k} for k in range(40)]
+    receipts = [{"order_id": k % 5 or None, "provider": None if k % 3 else "cardnet", "ts": T0 + dt.timedelta(seconds=k // 2), "seq": k} for k in range(40)]
+    stores = []
+
+    def run(stream, sink, checkpoint):
+        before = {name: spark.conf.get(name, None) for name in runner.JOIN_STATE}
+        query = runner.start(stream, sink, checkpoint, state=runner.JOIN_STATE)
+        assert {name: spark.conf.get(name, None) for name in runner.JOIN_STATE} == before
+        query.awaitTermination()
+        stores.extend(s["numStateStoreInstances"] / s["numShufflePartitions"] for p in query.recentProgress for s in p["stateOperators"])
+
+    got = run_in_parts(spark, tmp_path, {"order_events": orders, "payments": receipts}, joins.payment_pairs, parts=2, run=run)
+    expected = sorted((o["seq"], r["seq"], r["provider"] or "") for o in orders for r in receipts
+                      if o["order_id"] and o["order_id"] == r["order_id"] and o["ts"] and abs(o["ts"] - r["ts"]) <= dt.timedelta(seconds=5))
+    assert sorted((r.order_seq, r.payment_seq, r.provider or "") for r in got.collect()) == expected
+    assert set(stores) == {1}
+
+
 def test_a_silent_sensor_is_forgotten(spark, tmp_path, readings):
     expected, last = [], {}
     for r in sorted((r for r in readings if r["temperature"] is not None), key=lambda r: (r["ts"], r["seq"])):
